@@ -8,9 +8,11 @@ partial aggregate, so a hot key never holds its raw values in one place.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,6 +21,10 @@ from clickpulse.operators.distinct import device_areas
 from clickpulse.operators.orders import order_day
 from clickpulse.operators.visitors import valid_entries
 
+# Ship this module's pandas functions with each task, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def approx_distinct_areas(log: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-null areas per device: ``(mid, ar_difcount)``."""

@@ -92,6 +92,16 @@ SELECT seq, c ->> '$.mid' AS mid, c ->> '$.uid' AS uid, c ->> '$.vc' AS vc, c ->
        c ->> '$.is_new' AS is_new, strftime(epoch_ms(ts), '%Y%m%d') AS day
 FROM j
 """
+# Feed records kept by the ingest rules, one per seq, with the fields the
+# visitor and view jobs read.
+FEED_RECORDS_SQL = f"""
+SELECT DISTINCT ON (seq) CAST(v ->> '$.seq' AS BIGINT) AS seq, CAST(v ->> '$.ts' AS BIGINT) AS ts,
+       v ->> '$.common.mid' AS mid,
+       coalesce(json_type(v, '$.page') = 'OBJECT', false) AS has_page,
+       coalesce(json_type(v, '$.start') = 'OBJECT' AND len(json_keys(v, '$.start')) > 0, false) AS has_start,
+       v ->> '$.page.last_page_id' AS last_page_id
+FROM (SELECT {_TRIMMED} AS v FROM log_lines WHERE value IS NOT NULL AND {_FEED_OK})
+"""
 AREA_COUNT_JOB_SQL = f"""
 SELECT mid, count(DISTINCT ar) AS ar_difcount FROM ({COMMON_TABLE_JOB_SQL}) WHERE mid IS NOT NULL GROUP BY mid
 """

@@ -13,9 +13,11 @@ keeps it off-heap); jobs whose result cannot change under copies skip it.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
@@ -28,6 +30,10 @@ from clickpulse.sources.sinks import KeyedResultTable
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 from clickpulse.streaming.uv_state import RunningUvTable
 
+# Ship this module's pandas functions with each task, so executors need not
+# have the package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
@@ -192,9 +198,6 @@ def stream_tumbling_count_salted(
     return spark.read.parquet(f"{folder}/table")
 
 
-REPAIRED_SCHEMA = "seq long, ts long, mid string, is_new string"
-
-
 def _keep_first_flag(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per device: the first flagged record ever seen keeps ``"1"``, later ones get ``"0"``.
 
@@ -207,27 +210,28 @@ def _keep_first_flag(key, chunks: Iterator[pd.DataFrame], state: GroupState) ->
     if not state.exists:
         rows.iloc[0, rows.columns.get_loc("is_new")] = "1"
         state.update((int(rows.iloc[0]["ts"]), int(rows.iloc[0]["seq"])))
-    yield rows[["seq", "ts", "mid", "is_new"]]
+    yield rows
 
 
 def repair_new_visitor_stream(records: DataFrame) -> DataFrame:
-    """Repair ``is_new`` on a stream of ``(seq, ts, mid, is_new)`` records, one per ``seq``.
+    """Repair ``is_new`` on a stream of records with ``seq, ts, mid, is_new``, one per ``seq``.
 
-    Only flagged records pass through per-device state; the rest are
-    unioned back unchanged, so the hot device's unflagged records never
-    gather in one task.
+    Other columns pass through. Only flagged records go through per-device
+    state; the rest are unioned back unchanged, so the hot device's
+    unflagged records never gather in one task.
     """
     flagged = records.where(F.col("is_new") == "1").groupBy("mid").applyInPandasWithState(
-        _keep_first_flag, REPAIRED_SCHEMA, "ts long, seq long", "append", GroupStateTimeout.NoTimeout
+        _keep_first_flag, records.schema, "ts long, seq long", "append", GroupStateTimeout.NoTimeout
     )
     rest = records.where(F.col("is_new").isNull() | (F.col("is_new") != "1"))
-    return rest.select("seq", "ts", "mid", "is_new").unionByName(flagged)
+    return rest.unionByName(flagged)
 
 
 def stream_fix_new_visitor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Repaired new-visitor flags over a stream, appended to a table: ``(seq, mid, ts, is_new)``."""
     log = log_stream(spark, base_dir)
     recs = valid_stream_records(log, "ts", F.col("common.mid").alias("mid"), F.col("common.is_new").alias("is_new"))
+    recs = recs.select("seq", "ts", "mid", "is_new")
     folder = _folder(spark, "stream_fix_new_visitor", out_dir)
     writer = (
         repair_new_visitor_stream(recs).writeStream.format("parquet").outputMode("append")

@@ -61,15 +61,16 @@ class RunningUvTable:
         return rows.orderBy(F.col(BATCH_COL).desc()).limit(1).first()
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of ``(mid, day, ts, seq)`` first-visit changes into the tables."""
-        spark = changed.sparkSession
-        changed = changed.select("mid", "day", "ts", "seq").persist()
-        try:
-            self._fold(spark, changed, batch_id)
-        finally:
-            changed.unpersist()
+        """Fold one micro-batch of ``(mid, day, ts, seq)`` first-visit changes into the tables.
 
-    def _fold(self, spark: SparkSession, changed: DataFrame, batch_id: int) -> None:
+        The micro-batch is written once; everything else reads the written
+        files, so the batch is never recomputed.
+        """
+        spark = changed.sparkSession
+        folder = f"{self.firsts_path}/{BATCH_COL}={batch_id}"
+        changed.select("mid", "ts", "seq", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
+        written = self._read(spark, self.firsts_path, FIRSTS_SCHEMA)
+        changed = written.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
         days = [r.day for r in changed.select("day").distinct().collect()]
         if not days:
             return
@@ -81,7 +82,6 @@ class RunningUvTable:
             fresh = changed.join(known, ["mid", "day"], "left").where(F.col("_known").isNull()).count()
         last_in_batch = changed.orderBy(F.col("ts").desc(), F.col("seq").desc()).first()
         total = self._total_before(spark, batch_id)
-        changed.write.mode("overwrite").partitionBy("day").parquet(f"{self.firsts_path}/{BATCH_COL}={batch_id}")
 
         uv = fresh + (total.uv if total else 0)
         best = (last_in_batch.mid, last_in_batch.day, last_in_batch.ts, last_in_batch.seq)
