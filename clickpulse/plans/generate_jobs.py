@@ -1,0 +1,51 @@
+"""Load-test generation jobs sized from the stored tables.
+
+The generators scale to any size; these jobs size them from the stored
+tables, so a test environment gets synthetic data of the same volume and
+time span as its real log and order feed.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from clickpulse.functions.columns import is_valid_record, utc_day
+from clickpulse.sources.generate import gen_app_log, gen_order_info, gen_user_info, log_json_lines
+from clickpulse.sources.tables import app_log, order_info, user_info
+
+
+def _log_shape(spark: SparkSession, base_dir: str) -> tuple[int, str, int]:
+    """Sessions (launch or entry records), first day and number of days of the stored log."""
+    log = app_log(spark, base_dir).where(is_valid_record())
+    entry = F.col("start").isNotNull() | (F.coalesce(F.col("page.last_page_id"), F.lit("")) == "")
+    row = log.agg(
+        F.countDistinct(F.when(entry, F.col("seq"))).alias("sessions"),
+        F.min(utc_day("ts")).alias("first_day"),
+        F.countDistinct(utc_day("ts")).alias("days"),
+    ).first()
+    first = row.first_day or "20210101"
+    return max(int(row.sessions or 0), 1), f"{first[:4]}-{first[4:6]}-{first[6:]}", max(int(row.days or 0), 1)
+
+
+def app_log_gen_job(spark: SparkSession, base_dir: str, hot_percent: int = 80, seed: int = 42) -> DataFrame:
+    """A generated, skewed app log with as many sessions and days as the stored log."""
+    sessions, start, days = _log_shape(spark, base_dir)
+    return gen_app_log(spark, sessions, seed=seed, hot_percent=hot_percent, start=start, days=days)
+
+
+def app_log_gen_json_job(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """The generated app log as JSON feed lines ``(line_id, value)``."""
+    return log_json_lines(app_log_gen_job(spark, base_dir, seed=seed))
+
+
+def order_gen_job(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Generated orders with as many rows as the stored order table, buyers among its users."""
+    rows = order_info(spark, base_dir).count()
+    users = max(user_info(spark, base_dir).count(), 1)
+    return gen_order_info(spark, rows, seed=seed, users=users)
+
+
+def user_gen_job(spark: SparkSession, base_dir: str, seed: int = 42) -> DataFrame:
+    """Generated user profiles with as many rows as the stored user table."""
+    return gen_user_info(spark, user_info(spark, base_dir).count(), seed=seed)

@@ -1,0 +1,68 @@
+"""Generated data is repeatable under any partitioning and follows its rules."""
+
+from __future__ import annotations
+
+from helpers import spark_rows
+from pyspark.sql import functions as F
+
+from clickpulse.sources.feed import parse_feed
+from clickpulse.sources.generate import gen_app_log, gen_order_info, gen_user_info, log_json_lines
+
+
+def test_app_log_repeatable_across_partitionings(spark):
+    a = gen_app_log(spark, 300, seed=7, partitions=1)
+    b = gen_app_log(spark, 300, seed=7, partitions=5)
+    assert spark_rows(a) == spark_rows(b)
+    c = gen_app_log(spark, 300, seed=8, partitions=1)
+    assert spark_rows(a) != spark_rows(c)
+
+
+def test_app_log_session_rules(spark):
+    log = gen_app_log(spark, 2000, seed=1, devices=1000, days=2)
+    log = log.withColumn("sid", F.floor(F.col("seq") / 16))
+    per = log.groupBy("sid").agg(
+        F.count(F.when(F.col("start").isNotNull(), 1)).alias("launches"),
+        F.count(F.when(F.col("page").isNotNull(), 1)).alias("pages"),
+        F.count(F.when(F.col("page").isNotNull() & F.col("page.last_page_id").isNull(), 1)).alias("firsts"),
+        F.countDistinct("common").alias("commons"),
+        F.min("ts").alias("t0"),
+    ).collect()
+    assert len(per) == 2000
+    for r in per:
+        assert r.launches == 1 and 1 <= r.pages <= 9 and r.firsts == 1 and r.commons == 1
+    hot = log.where(F.col("start").isNotNull() & (F.col("common.mid") == "mid_500")).count()
+    assert 0.75 * 2000 < hot < 0.85 * 2000
+    errs = log.where(F.col("err").isNotNull()).count() / log.count()
+    assert 0.015 < errs < 0.05
+    days = log.select(F.floor(F.col("ts") / 86_400_000)).distinct().count()
+    assert days >= 2
+
+
+def test_app_log_page_times_add_up(spark):
+    log = gen_app_log(spark, 200, seed=3).where(F.col("page").isNotNull())
+    rows = sorted(log.select("seq", "ts", "page.during_time").collect())
+    by_session = {}
+    for r in rows:
+        by_session.setdefault(r.seq // 16, []).append(r)
+    for recs in by_session.values():
+        for prev, cur in zip(recs, recs[1:]):
+            assert cur.ts == prev.ts + prev.during_time
+
+
+def test_json_lines_round_trip(spark):
+    log = gen_app_log(spark, 300, seed=5)
+    parsed = parse_feed(log_json_lines(log))
+    assert parsed.where("reason IS NOT NULL").count() == 0
+    back = parsed.select(*log.columns)
+    assert spark_rows(back) == spark_rows(log)
+
+
+def test_orders_and_users(spark):
+    orders = gen_order_info(spark, 1000, seed=2, users=50, partitions=3)
+    assert spark_rows(orders) == spark_rows(gen_order_info(spark, 1000, seed=2, users=50, partitions=1))
+    stats = orders.agg(F.min("id"), F.max("id"), F.min("user_id"), F.max("user_id"),
+                       F.min("total_amount"), F.max("total_amount")).first()
+    assert tuple(stats)[:4] == (1, 1000, 1, 50)
+    assert 1 <= stats[4] and stats[5] <= 1000
+    users = gen_user_info(spark, 100, seed=2)
+    assert users.where("id <> user_id OR age < 1 OR age > 100 OR sex NOT IN (0, 1)").count() == 0
