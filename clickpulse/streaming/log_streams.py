@@ -239,3 +239,125 @@ def stream_fix_new_visitor(spark: SparkSession, base_dir: str, out_dir: str | No
     )
     run_until_caught_up(writer)
     return spark.read.parquet(f"{folder}/table").select("seq", "mid", "ts", "is_new")
+
+
+IDLE_STATE_SCHEMA = "cnt long, since_ts long, last_ts long"
+IDLE_OUTPUT_SCHEMA = "mid string, cnt long, since_ts long"
+
+
+def _idle_counter(idle_ms: int):
+    """Per device: a running record count that restarts after more than ``idle_ms`` without input.
+
+    Records of a micro-batch are taken in ``(ts, seq)`` order; a record whose
+    time is more than ``idle_ms`` after the device's latest time restarts
+    the count. The state times out once the watermark passes the latest
+    time plus ``idle_ms``, after which the device starts afresh.
+    """
+
+    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "seq"], kind="stable")
+        cnt, since, last = state.get if state.exists else (0, None, None)
+        ts = rows["ts"].to_numpy()
+        prev = ts[:-1]
+        if last is not None:
+            prev = pd.concat([pd.Series([last]), pd.Series(prev)]).to_numpy()
+            restarts = (ts - prev) > idle_ms
+        else:
+            restarts = pd.concat([pd.Series([True]), pd.Series((ts[1:] - ts[:-1]) > idle_ms)]).to_numpy()
+        if restarts.any():
+            first = int(restarts.nonzero()[0].max())
+            cnt, since = len(ts) - first, int(ts[first])
+        else:
+            cnt = cnt + len(ts)
+        last = int(max(ts.max(), last if last is not None else ts.max()))
+        state.update((int(cnt), int(since), last))
+        state.setTimeoutTimestamp(last + idle_ms + 1)
+        yield pd.DataFrame({"mid": [key[0]], "cnt": [int(cnt)], "since_ts": [int(since)]})
+
+    return step
+
+
+def stream_idle_expiry_count(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, idle_ms: int = 86_400_000,
+    delay: str = "1 day",
+) -> DataFrame:
+    """Running per-device record counts over a stream, cleared after a day without input.
+
+    Output ``(mid, cnt, since_ts)`` per device, upserted as records arrive.
+    """
+    log = log_stream(spark, base_dir)
+    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts").withColumn("event_time", _event_time())
+    counted = recs.withWatermark("event_time", delay).groupBy("mid").applyInPandasWithState(
+        _idle_counter(idle_ms), IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    )
+    return upsert_stream(counted, ["mid"], _folder(spark, "stream_idle_expiry_count", out_dir)).read(spark)
+
+
+PANE_STATE_SCHEMA = "starts array<long>, counts array<long>"
+ROLLING_OUTPUT_SCHEMA = "start_ms long, end_ms long, cnt long"
+
+
+def _rolling_panes(n: int, pane_ms: int):
+    """Sums over the last ``n`` panes, kept as a bounded list in one state row."""
+
+    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        panes = pd.concat(list(chunks), ignore_index=True).sort_values("pane_start")
+        starts, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
+        out = []
+        for start, cnt in zip(panes["pane_start"].tolist(), panes["cnt"].tolist()):
+            starts.append(int(start))
+            counts.append(int(cnt))
+            if len(starts) > n:
+                starts, counts = starts[-n:], counts[-n:]
+            if len(starts) == n:
+                out.append((starts[0], starts[-1] + pane_ms, sum(counts)))
+        state.update((starts, counts))
+        yield pd.DataFrame(out, columns=["start_ms", "end_ms", "cnt"])
+
+    return step
+
+
+def stream_rolling_pane_sum(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 3_600, pane_ms: int = 1_000,
+    delay: str = "10 minutes",
+) -> DataFrame:
+    """Sliding sums over the last ``n`` one-second page-view panes, maintained over a stream.
+
+    A first query counts page views per pane and appends each pane once the
+    watermark closes it; a second query streams the closed panes through a
+    single bounded state row holding the last ``n`` panes. Output
+    ``(window_start, window_end, cnt)`` with UTC text bounds.
+    """
+    from clickpulse.functions.columns import utc_text
+    from clickpulse.streaming.runner import stream_folder
+
+    folder = _folder(spark, "stream_rolling_pane_sum", out_dir)
+    log = log_stream(spark, base_dir)
+    pages = valid_stream_records(log.where(is_page_record()), "ts").withColumn("event_time", _event_time())
+    panes = (
+        pages.withWatermark("event_time", delay)
+        .groupBy(F.window("event_time", f"{pane_ms} milliseconds").alias("w"))
+        .agg(F.count(F.lit(1)).alias("cnt"))
+        .select(F.unix_millis(F.col("w.start")).alias("pane_start"), "cnt")
+    )
+    writer = (
+        panes.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{folder}/panes").option("checkpointLocation", f"{folder}/checkpoint/panes")
+    )
+    run_until_caught_up(writer)
+    closed = stream_folder(spark, f"{folder}/panes", "pane_start long, cnt long")
+    rolling = closed.withColumn("k", F.lit("all")).groupBy("k").applyInPandasWithState(
+        _rolling_panes(n, pane_ms), ROLLING_OUTPUT_SCHEMA, PANE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+    writer = (
+        rolling.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{folder}/rolling").option("checkpointLocation", f"{folder}/checkpoint/rolling")
+    )
+    run_until_caught_up(writer)
+    out = spark.read.parquet(f"{folder}/rolling")
+    return out.select(
+        utc_text("start_ms").alias("window_start"), utc_text("end_ms").alias("window_end"), "cnt"
+    )

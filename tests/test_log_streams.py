@@ -55,3 +55,22 @@ def test_stream_daily_first_visit_one_per_device_day(spark, tmp_path):
     assert out.count() == out.select("mid", "day").distinct().count()
     keys = {(r.mid, r.day) for r in batch.daily_first_visit(spark, base).collect()}
     assert {(r.mid, r.day) for r in out.collect()} <= keys
+
+
+def test_stream_idle_expiry_count_matches_batch(spark, tmp_path):
+    base = str(data_root() / "sf0.001")
+    got = s.stream_idle_expiry_count(spark, base, out_dir=str(tmp_path))
+    assert spark_rows(got) == spark_rows(batch.count_with_idle_expiry(spark, base))
+
+
+def test_stream_rolling_pane_sum_small_n(spark, tmp_path):
+    from clickpulse.operators import counts, windows
+    from clickpulse.sources.tables import app_log
+
+    base = str(data_root() / "sf0.001")
+    got = s.stream_rolling_pane_sum(spark, base, out_dir=str(tmp_path), n=60)
+    pages = counts.valid_pages(app_log(spark, base), "ts")
+    want = windows.rolling_pane_sum(windows.pane_starts(pages, 1_000), n=60)
+    # Panes still open at the end of the stream are not emitted yet.
+    assert not (spark_rows(got) - spark_rows(want))
+    assert len(spark_rows(got)) > 0.9 * len(spark_rows(want))
