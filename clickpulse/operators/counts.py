@@ -54,7 +54,7 @@ def action_counts(log: DataFrame) -> DataFrame:
         F.posexplode("actions").alias("pos", "action"),
     )
     acts = acts.select("seq", "pos", "day", "page_id", F.col("action.action_id").alias("action_id"))
-    acts = acts.where(F.col("action_id").isNotNull()).dropDuplicates(["seq", "pos"])
+    acts = acts.where(F.col("action_id").isNotNull()).distinct()
     return acts.groupBy("day", "page_id", "action_id").agg(F.count(F.lit(1)).alias("cnt"))
 
 
@@ -74,7 +74,7 @@ def display_counts(log: DataFrame) -> DataFrame:
         F.col("d.display_type").alias("display_type"),
         F.col("d.item_type").alias("item_type"),
         F.col("d.item").alias("item"),
-    ).dropDuplicates(["seq", "pos"])
+    ).distinct()
     return shown.groupBy("day", "display_type", "item_type").agg(
         F.count(F.lit(1)).alias("cnt"), F.countDistinct("item").alias("items")
     )

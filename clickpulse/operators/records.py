@@ -21,8 +21,15 @@ from clickpulse.schemas import COMMON_FIELDS, COMMON_TABLE_COLUMNS, LOG_COLUMNS
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
-    """Keep one row per ``seq``; rows sharing a ``seq`` are copies of one record."""
-    return df.dropDuplicates(["seq"])
+    """Keep one row per ``seq``; rows sharing a ``seq`` are identical copies of one record.
+
+    Because copies are identical, removing duplicate rows removes them. This
+    plans as a hash aggregate with map-side combining (copies that land in
+    the same input partition vanish before the shuffle) instead of the
+    sort-based aggregate ``dropDuplicates(["seq"])`` needs for its
+    ``first()`` values.
+    """
+    return df.distinct()
 
 
 def valid_records(log: DataFrame, *columns: str | F.Column) -> DataFrame:

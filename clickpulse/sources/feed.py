@@ -53,10 +53,12 @@ def parse_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     """Parse feed lines into log columns plus ``reason`` (null for valid lines).
 
     All input columns are kept. Log columns of invalid lines may be partly
-    filled and must not be used. Each line is parsed once.
+    filled and must not be used. Each line is parsed once: the variant comes
+    out of a one-element generator, so a later filter on ``reason`` cannot be
+    pushed below the parse and repeat it (which measured 2.5 times slower).
     """
     text = F.regexp_replace(F.col(value_col), r"^\s+|\s+$", "")
-    parsed = lines.withColumn("_v", F.try_parse_json(text))
+    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(text))).alias("_v"))
     exprs = _bind(F.col("_v"), value_col)
     return parsed.select(*lines.columns, *[e.alias(n) for n, e in exprs.items()])
 

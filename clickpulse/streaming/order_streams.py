@@ -11,7 +11,7 @@ from clickpulse.functions.columns import draw_between
 from clickpulse.schemas import ORDER_INFO_SCHEMA
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import order_info, user_info
-from clickpulse.streaming.runner import run_until_caught_up, stream_table
+from clickpulse.streaming.runner import prefer_rocksdb_state, run_until_caught_up, stream_table
 
 
 def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -82,6 +82,7 @@ def order_info_rate_stream(
     rows = order_info(spark, base_dir).count()
     users = max(user_info(spark, base_dir).count(), 1)
     folder = _folder(spark, "order_info_rate_stream", out_dir)
+    prefer_rocksdb_state(spark)
     query = (
         rate_orders(spark, rows_per_second, users=users).writeStream.format("parquet").outputMode("append")
         .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")

@@ -37,8 +37,24 @@ def stream_folder(spark: SparkSession, path: str, schema, max_files_per_trigger:
     return reader.parquet(path)
 
 
+_STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(spark: SparkSession) -> None:
+    """Use the RocksDB state store unless the session already chose a provider.
+
+    Deduplication and per-key state grow with the data; RocksDB keeps them
+    off the JVM heap and commits incrementally. A restarted query keeps the
+    provider recorded in its checkpoint.
+    """
+    if spark.conf.get(_STATE_PROVIDER_KEY, None) is None:
+        spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
+
+
 def run_until_caught_up(writer: DataStreamWriter, timeout_s: float = 900) -> None:
     """Process everything available now, then stop; raise if the query failed or hung."""
+    prefer_rocksdb_state(SparkSession.active())
     query = writer.trigger(availableNow=True).start()
     try:
         finished = query.awaitTermination(timeout_s)
