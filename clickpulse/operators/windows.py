@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import utc_text, window_floor
 from clickpulse.operators.counts import valid_pages
 from clickpulse.operators.records import valid_records
-from clickpulse.operators.sequence import number_rows
+from clickpulse.operators.sequence import lag_within_key, number_rows
 
 SECOND_MS = 1_000
 HOUR_S = 3_600
@@ -155,14 +155,26 @@ def rolling_pane_sum_timed(log: DataFrame, size_s: int = HOUR_S) -> DataFrame:
 def count_with_idle_expiry(log: DataFrame, idle_ms: int = DAY_MS) -> DataFrame:
     """A running record count per device that restarts after more than ``idle_ms`` idle.
 
-    Output ``(mid, cnt, since_ts)`` for the current run of each device. A
-    session window with gap ``idle_ms + 1`` merges records whose gap is at
-    most ``idle_ms``; Spark merges sessions inside each partition before the
-    shuffle, so a hot device arrives as a few partial sessions.
+    Output ``(mid, cnt, since_ts)`` for the current run of each device. In
+    ``(mid, ts, seq)`` order a record restarts the count when it is the
+    device's first or follows its predecessor by more than ``idle_ms``. With
+    every record numbered in that order, the current run holds the records
+    from the device's last restart to its last record, so only per-device
+    aggregates are needed. The lag and the numbering are range-partitioned,
+    which splits a hot device over many tasks.
     """
     recs = valid_records(log, F.col("common.mid").alias("mid"), "ts")
-    sessions = recs.groupBy(
-        "mid", F.session_window(F.timestamp_millis("ts"), f"{idle_ms + 1} milliseconds").alias("w")
-    ).agg(F.count(F.lit(1)).alias("cnt"), F.min("ts").alias("since_ts"))
-    latest = sessions.groupBy("mid").agg(F.max_by(F.struct("cnt", "since_ts"), "since_ts").alias("s"))
-    return latest.select("mid", F.col("s.cnt").alias("cnt"), F.col("s.since_ts").alias("since_ts"))
+    with_prev = lag_within_key(recs, "mid", ["ts", "seq"], "ts", "prev_ts")
+    marked = with_prev.withColumn(
+        "restart", ~F.col("has_prev") | ((F.col("ts") - F.col("prev_ts")) > idle_ms)
+    ).select("mid", "ts", "seq", "restart")
+    numbered = number_rows(marked, ["mid", "ts", "seq"], pos_col="pos")
+    restart_pos = F.when(F.col("restart"), F.col("pos"))
+    per_device = numbered.groupBy("mid").agg(
+        F.max("pos").alias("last_pos"),
+        F.max(restart_pos).alias("restart_pos"),
+        F.max_by(F.when(F.col("restart"), F.col("ts")), restart_pos).alias("since_ts"),
+    )
+    return per_device.select(
+        "mid", (F.col("last_pos") - F.col("restart_pos") + 1).alias("cnt"), "since_ts"
+    )

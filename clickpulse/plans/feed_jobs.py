@@ -21,7 +21,7 @@ from clickpulse.sources.feed import (
     valid_feed_records,
 )
 from clickpulse.sources.sinks import KeyedResultTable, bind_by_position, write_table
-from clickpulse.sources.tables import log_lines
+from clickpulse.sources.tables import log_lines, spread_for_cpu
 
 COMMON_TABLE_VIEW = "common_table"
 
@@ -116,6 +116,10 @@ SELECT day, mid, count(*) AS mid_count FROM ({COMMON_TABLE_JOB_SQL}) WHERE mid I
 """
 
 
+def _feed(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread_for_cpu(log_lines(spark, base_dir))
+
+
 def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
 
@@ -143,7 +147,7 @@ def ingest_log(lines: DataFrame, log_path: str, quarantine_path: str, fail_fast:
 def log_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse and validate the feed, drop redelivered copies and write the log table."""
     log_path, bad_path = _out(spark, "log", out_dir), _out(spark, "quarantine", out_dir)
-    ingest_log(log_lines(spark, base_dir), log_path, bad_path)
+    ingest_log(_feed(spark, base_dir), log_path, bad_path)
     return spark.read.parquet(log_path)
 
 
@@ -152,7 +156,7 @@ def log_quarantine_job(
 ) -> DataFrame:
     """Write the feed lines that cannot become log records, each with a reason."""
     log_path, bad_path = _out(spark, "log", out_dir), _out(spark, "quarantine", out_dir)
-    ingest_log(log_lines(spark, base_dir), log_path, bad_path, fail_fast=fail_fast)
+    ingest_log(_feed(spark, base_dir), log_path, bad_path, fail_fast=fail_fast)
     if fail_fast:
         return spark.read.parquet(log_path).limit(0)
     return spark.read.parquet(bad_path)
@@ -170,14 +174,14 @@ def build_common_table(lines: DataFrame, path: str) -> DataFrame:
 
 def common_table_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The feed's flat common table: seq, the nine context fields and the day."""
-    return build_common_table(log_lines(spark, base_dir), _out(spark, "common_table", out_dir))
+    return build_common_table(_feed(spark, base_dir), _out(spark, "common_table", out_dir))
 
 
 def _sql_demo(
     spark: SparkSession, base_dir: str, query: str, sink: list[tuple[str, str]], keys: list[str], name: str,
     out_dir: str | None,
 ) -> DataFrame:
-    build_common_table(log_lines(spark, base_dir), _out(spark, "common_table", out_dir))
+    build_common_table(_feed(spark, base_dir), _out(spark, "common_table", out_dir))
     result = bind_by_position(spark.sql(query), sink)
     table = KeyedResultTable(_out(spark, name, out_dir), keys)
     table.upsert(result, version=0)

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import approx, counts, orders
-from clickpulse.sources.tables import order_info, read_table, user_info
+from clickpulse.sources.tables import order_info, read_table, spread_for_cpu, user_info
 
 _ORDERS = "(SELECT DISTINCT ON (id) * FROM order_info) o"
 _ORDER_DAY = "strftime(create_time AT TIME ZONE 'UTC', '%Y%m%d')"
@@ -95,7 +95,7 @@ SELECT word, count(*) AS cnt FROM (
 
 def document_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The word count over the shared documents' text, split on single spaces."""
-    return counts.word_count(read_table(spark, base_dir, "documents"), text_col="text")
+    return counts.word_count(spread_for_cpu(read_table(spark, base_dir, "documents").select("text")), text_col="text")
 
 
 TEXT_WORD_COUNT_SQL = """
@@ -107,4 +107,4 @@ SELECT word, count(*) AS cnt FROM (
 
 def text_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The word count over the app's free-text feedback lines."""
-    return counts.word_count(read_table(spark, base_dir, "text_lines"), text_col="value")
+    return counts.word_count(spread_for_cpu(read_table(spark, base_dir, "text_lines").select("value")), text_col="value")

@@ -35,3 +35,17 @@ def user_info(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def text_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "text_lines")
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread a batch input over at least the cluster's default parallelism.
+
+    A small table stored as one row group is read by a single task; before
+    CPU-heavy per-row work such as JSON parsing, a round-robin repartition
+    lets every core share it. Inputs that already have enough partitions
+    (any large table) are returned unchanged, so no shuffle is added there.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.isStreaming or df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)
