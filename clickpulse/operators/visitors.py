@@ -132,3 +132,20 @@ def daily_unique_devices_by_channel(log: DataFrame) -> DataFrame:
     """Distinct visiting devices per day and install channel: ``(day, ch, devices)``."""
     entries = valid_entries(log).where(F.col("ch").isNotNull())
     return entries.groupBy("day", "ch").agg(F.countDistinct("mid").alias("devices"))
+
+
+def device_retention(log: DataFrame, offsets: tuple[int, ...] = (1, 3, 7)) -> DataFrame:
+    """Devices first seen on each day and how many visit again exactly N days later.
+
+    Output ``(day, new_devices, returned_<N>d ...)`` per first-visit day. A
+    visit is a valid entry page; a device's first day is its earliest
+    visit day. Work is on distinct device-days, so a hot device contributes
+    one row per day and the join by device cannot skew.
+    """
+    visits = valid_entries(log).select("mid", "day").distinct()
+    first = visits.groupBy("mid").agg(F.min("day").alias("first_day"))
+    gap = F.datediff(F.to_date("day", "yyyyMMdd"), F.to_date("first_day", "yyyyMMdd"))
+    joined = visits.join(first, "mid").withColumn("gap", gap)
+    aggs = [F.count(F.when(F.col("gap") == 0, 1)).alias("new_devices")]
+    aggs += [F.count(F.when(F.col("gap") == n, 1)).alias(f"returned_{n}d") for n in offsets]
+    return joined.groupBy(F.col("first_day").alias("day")).agg(*aggs)

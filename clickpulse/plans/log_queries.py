@@ -153,6 +153,29 @@ def top_devices_by_views(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.top_devices_by_views(app_log(spark, base_dir), k=10)
 
 
+SKU_DAILY_ACTIVITY_SQL = f"""
+WITH v AS (SELECT seq, {_DAY} AS day, page, displays, actions FROM {_V} WHERE {_PAGE}),
+e AS (
+  SELECT day, unnest(string_split(page.item, ',')) AS sku_id, 'view' AS kind FROM v
+  WHERE page.item_type IN ('sku_id', 'sku_ids') AND page.item IS NOT NULL
+  UNION ALL
+  SELECT day, d.item, 'impression' FROM (SELECT day, unnest(displays) AS d FROM v) WHERE d.item_type = 'sku_id'
+  UNION ALL
+  SELECT day, a.item, 'cart_add' FROM (SELECT day, unnest(actions) AS a FROM v)
+  WHERE a.action_id = 'cart_add' AND a.item_type = 'sku_id'
+)
+SELECT day, sku_id, count(*) FILTER (WHERE kind = 'view') AS page_views,
+       count(*) FILTER (WHERE kind = 'impression') AS impressions,
+       count(*) FILTER (WHERE kind = 'cart_add') AS cart_adds
+FROM e WHERE sku_id IS NOT NULL AND sku_id <> '' GROUP BY 1, 2
+"""
+
+
+def sku_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page views, impressions and cart adds per SKU and day."""
+    return counts.sku_daily_activity(app_log(spark, base_dir))
+
+
 # --- distinct counts -------------------------------------------------------------
 
 DISTINCT_AREAS_SQL = f"SELECT common.mid AS mid, count(DISTINCT common.ar) AS ar_difcount FROM {_V} GROUP BY 1"
@@ -286,6 +309,23 @@ def daily_unique_devices_by_channel(spark: SparkSession, base_dir: str) -> DataF
     return visitors.daily_unique_devices_by_channel(app_log(spark, base_dir))
 
 
+DEVICE_RETENTION_SQL = f"""
+WITH v AS (SELECT DISTINCT common.mid AS mid, {_DAY} AS day FROM {_V} WHERE {_ENTRY}),
+f AS (SELECT mid, min(day) AS first_day FROM v GROUP BY mid),
+j AS (SELECT f.first_day, date_diff('day', strptime(f.first_day, '%Y%m%d'), strptime(v.day, '%Y%m%d')) AS gap
+      FROM v JOIN f USING (mid))
+SELECT first_day AS day, count(*) FILTER (WHERE gap = 0) AS new_devices,
+       count(*) FILTER (WHERE gap = 1) AS returned_1d, count(*) FILTER (WHERE gap = 3) AS returned_3d,
+       count(*) FILTER (WHERE gap = 7) AS returned_7d
+FROM j GROUP BY 1
+"""
+
+
+def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Devices first seen per day and how many return exactly 1, 3 and 7 days later."""
+    return visitors.device_retention(app_log(spark, base_dir))
+
+
 # --- windows ------------------------------------------------------------------------
 
 TUMBLING_COUNT_SQL = f"""

@@ -27,6 +27,7 @@ from clickpulse.operators.distinct import WANDOUJIA_CHANNEL, WEB_CHANNEL
 from clickpulse.schemas import LOG_DDL
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import KeyedResultTable
+from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 from clickpulse.streaming.uv_state import RunningUvTable
 
@@ -143,10 +144,6 @@ def stream_uv_total(spark: SparkSession, base_dir: str, out_dir: str | None = No
     return run_uv_totals(first_visit_changes(entries), folder).read(spark)
 
 
-def _event_time(ms: str = "ts"):
-    return F.timestamp_millis(F.col(ms))
-
-
 def stream_daily_first_visit(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, delay: str = "1 day"
 ) -> DataFrame:
@@ -159,9 +156,9 @@ def stream_daily_first_visit(
     """
     log = log_stream(spark, base_dir)
     entries = log.where(is_valid_record() & is_entry_page()).select(
-        "seq", "ts", F.col("common.mid").alias("mid"), utc_day("ts").alias("day"), _event_time().alias("event_time")
+        "seq", "ts", F.col("common.mid").alias("mid"), utc_day("ts").alias("day")
     )
-    kept = entries.withWatermark("event_time", delay).dropDuplicatesWithinWatermark(["mid", "day"])
+    kept = with_event_time(entries, "ts", delay=delay).dropDuplicatesWithinWatermark(["mid", "day"])
     folder = _folder(spark, "stream_daily_first_visit", out_dir)
     writer = (
         kept.select("seq", "mid", "day", "ts").writeStream.format("parquet").outputMode("append")
@@ -182,9 +179,9 @@ def stream_tumbling_count_salted(
     each device and window yields one final row. Output ``(mid, cnt, window_end)``.
     """
     log = log_stream(spark, base_dir)
-    pages = valid_stream_records(
-        log.where(is_page_record()), F.col("common.mid").alias("mid"), _event_time().alias("event_time")
-    ).withWatermark("event_time", delay)
+    pages = with_event_time(
+        valid_stream_records(log.where(is_page_record()), F.col("common.mid").alias("mid"), "ts"), "ts", delay=delay
+    )
     salted = pages.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
     partial = salted.groupBy(F.window("event_time", size).alias("w"), "mid", "salt").agg(F.count(F.lit(1)).alias("n"))
     merged = partial.groupBy("w", "mid").agg(F.sum("n").alias("cnt"))
@@ -289,8 +286,8 @@ def stream_idle_expiry_count(
     Output ``(mid, cnt, since_ts)`` per device, upserted as records arrive.
     """
     log = log_stream(spark, base_dir)
-    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts").withColumn("event_time", _event_time())
-    counted = recs.withWatermark("event_time", delay).groupBy("mid").applyInPandasWithState(
+    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts")
+    counted = with_event_time(recs, "ts", delay=delay).groupBy("mid").applyInPandasWithState(
         _idle_counter(idle_ms), IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
     )
     return upsert_stream(counted, ["mid"], _folder(spark, "stream_idle_expiry_count", out_dir)).read(spark)
@@ -336,10 +333,9 @@ def stream_rolling_pane_sum(
 
     folder = _folder(spark, "stream_rolling_pane_sum", out_dir)
     log = log_stream(spark, base_dir)
-    pages = valid_stream_records(log.where(is_page_record()), "ts").withColumn("event_time", _event_time())
+    pages = with_event_time(valid_stream_records(log.where(is_page_record()), "ts"), "ts", delay=delay)
     panes = (
-        pages.withWatermark("event_time", delay)
-        .groupBy(F.window("event_time", f"{pane_ms} milliseconds").alias("w"))
+        pages.groupBy(F.window("event_time", f"{pane_ms} milliseconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.unix_millis(F.col("w.start")).alias("pane_start"), "cnt")
     )

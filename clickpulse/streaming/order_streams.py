@@ -11,6 +11,7 @@ from clickpulse.functions.columns import draw_between
 from clickpulse.schemas import ORDER_INFO_SCHEMA
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import order_info, user_info
+from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import prefer_rocksdb_state, run_until_caught_up, stream_table
 
 
@@ -24,7 +25,7 @@ def minute_counts_with_watermark(orders: DataFrame, delay: str = "0 seconds") ->
     Copies of an order are dropped while the watermark still covers them;
     rows whose minute has already closed are dropped by the watermark.
     """
-    timed = orders.withWatermark("create_time", delay).dropDuplicatesWithinWatermark(["id"])
+    timed = with_event_time(orders, "create_time", "create_time", delay).dropDuplicatesWithinWatermark(["id"])
     counts = timed.groupBy(F.window("create_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     )
@@ -65,9 +66,8 @@ def rate_orders(
         (F.col("value") + 1).alias("id"),
         draw_between(seed, "order_user", F.col("value") + 1, 1, users).alias("user_id"),
         (draw_between(seed, "amount", F.col("value") + 1, 100, 100_000) / 100).cast("double").alias("total_amount"),
-        F.current_timestamp().alias("create_time"),
     )
-    return orders.withWatermark("create_time", "0 seconds")
+    return with_event_time(orders, F.current_timestamp(), "create_time", "0 seconds")
 
 
 def order_info_rate_stream(

@@ -66,3 +66,27 @@ def test_orders_and_users(spark):
     assert 1 <= stats[4] and stats[5] <= 1000
     users = gen_user_info(spark, 100, seed=2)
     assert users.where("id <> user_id OR age < 1 OR age > 100 OR sex NOT IN (0, 1)").count() == 0
+
+
+def test_rate_app_log_matches_batch_rows(spark, tmp_path):
+    import time
+
+    from clickpulse.sources.generate import rate_app_log
+
+    query = (
+        rate_app_log(spark, 50, seed=9).writeStream.format("parquet")
+        .option("path", str(tmp_path / "out")).option("checkpointLocation", str(tmp_path / "ckpt"))
+        .trigger(processingTime="1 second").start()
+    )
+    try:
+        deadline = time.monotonic() + 120
+        while time.monotonic() < deadline and sum(p["numInputRows"] for p in query.recentProgress) < 50:
+            time.sleep(0.5)
+    finally:
+        query.stop()
+    streamed = spark.read.parquet(str(tmp_path / "out"))
+    n_sessions = streamed.select(F.floor(F.col("seq") / 16)).distinct().count()
+    assert n_sessions > 0
+    batch = gen_app_log(spark, n_sessions, seed=9).where(F.floor(F.col("seq") / 16) < n_sessions)
+    got = streamed.where(F.floor(F.col("seq") / 16) < n_sessions)
+    assert spark_rows(got.select(*batch.columns)) == spark_rows(batch)

@@ -38,6 +38,8 @@ EXACT = [
     "rolling_hour_uv",
     "count_with_idle_expiry",
     "late_arrivals",
+    "sku_daily_activity",
+    "device_retention",
 ]
 
 # Queries that must equal another query's reference result.
