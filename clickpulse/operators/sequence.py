@@ -122,10 +122,13 @@ def lag_within_key(
     out_col: str,
     has_prev_col: str = "has_prev",
     partitions: int | None = None,
+    pos_col: str | None = None,
 ) -> DataFrame:
     """Add the previous row's ``value_col`` for the same ``key`` in ``order_cols`` order.
 
-    Also adds ``has_prev_col``, false on each key's first row. A hot key is
+    Also adds ``has_prev_col``, false on each key's first row, and with
+    ``pos_col`` the row's 1-based position in the total ``(key, order_cols)``
+    order, from the same ranged rows. A hot key is
     split across several ranges by its order columns; only the first row of
     a range can have its predecessor in an earlier range, and that
     predecessor is the last row of the previous non-empty range.
@@ -134,13 +137,16 @@ def lag_within_key(
     summary = rng.groupBy(_PART).agg(
         F.max_by(key, _LOCAL).alias("_last_key"),
         F.max_by(value_col, _LOCAL).alias("_last_value"),
+        F.count(F.lit(1)).alias("_n"),
     )
     prev = Window.orderBy(_PART)
+    earlier = prev.rowsBetween(Window.unboundedPreceding, -1)
     boundary = F.broadcast(
         summary.select(
             _PART,
             F.lag("_last_key").over(prev).alias("_prev_key"),
             F.lag("_last_value").over(prev).alias("_prev_value"),
+            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
         )
     )
     within = Window.partitionBy(_PART, key).orderBy(_LOCAL)
@@ -156,4 +162,8 @@ def lag_within_key(
         )
         .withColumn(has_prev_col, ~F.col("_first_here") | F.coalesce(F.col("_cont"), F.lit(False)))
     )
-    return out.select(*df.columns, out_col, has_prev_col)
+    extra = []
+    if pos_col:
+        out = out.withColumn(pos_col, F.col("_n_before") + F.col(_LOCAL) + 1)
+        extra = [pos_col]
+    return out.select(*df.columns, out_col, has_prev_col, *extra)

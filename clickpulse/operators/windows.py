@@ -160,15 +160,13 @@ def count_with_idle_expiry(log: DataFrame, idle_ms: int = DAY_MS) -> DataFrame:
     device's first or follows its predecessor by more than ``idle_ms``. With
     every record numbered in that order, the current run holds the records
     from the device's last restart to its last record, so only per-device
-    aggregates are needed. The lag and the numbering are range-partitioned,
-    which splits a hot device over many tasks.
+    aggregates are needed. The lag and the numbering come from one
+    range-partitioned pass, which splits a hot device over many tasks.
     """
     recs = valid_records(log, F.col("common.mid").alias("mid"), "ts")
-    with_prev = lag_within_key(recs, "mid", ["ts", "seq"], "ts", "prev_ts")
-    marked = with_prev.withColumn(
+    numbered = lag_within_key(recs, "mid", ["ts", "seq"], "ts", "prev_ts", pos_col="pos").withColumn(
         "restart", ~F.col("has_prev") | ((F.col("ts") - F.col("prev_ts")) > idle_ms)
-    ).select("mid", "ts", "seq", "restart")
-    numbered = number_rows(marked, ["mid", "ts", "seq"], pos_col="pos")
+    )
     restart_pos = F.when(F.col("restart"), F.col("pos"))
     per_device = numbered.groupBy("mid").agg(
         F.max("pos").alias("last_pos"),
