@@ -9,7 +9,6 @@ run both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from clickpulse.operators import approx, arrivals, counts, distinct, records, visitors, windows
 from clickpulse.session import scratch_path
