@@ -52,7 +52,9 @@ def fix_new_visitor(log: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) ->
     Per device only the first record flagged ``"1"`` keeps it; later ``"1"``
     become ``"0"``; other values pass unchanged. Only flagged rows are
     joined, and the join is keyed by ``seq``, so a hot device does not
-    concentrate in one task.
+    concentrate in one task. The flag filters are pushed below the copy
+    removal, so the unflagged majority is deduplicated once and never
+    joined, while the few flagged rows are read once more for the join.
     """
     records = valid_records(
         log, F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new")
