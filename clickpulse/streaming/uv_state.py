@@ -87,10 +87,9 @@ class RunningUvTable:
         best = (last_in_batch.mid, last_in_batch.day, last_in_batch.ts, last_in_batch.seq)
         if total is not None:
             held = (total.mid, total.day, total.ts, total.seq)
-            moved = changed.where(
-                (F.col("mid") == held[0]) & (F.col("day") == held[1])
-                & (F.struct("ts", "seq") < F.struct(F.lit(held[2]), F.lit(held[3])))
-            ).count()
+            held_ts, held_seq = F.lit(held[2]).cast("bigint"), F.lit(held[3]).cast("bigint")
+            earlier = (F.col("ts") < held_ts) | ((F.col("ts") == held_ts) & (F.col("seq") < held_seq))
+            moved = changed.where((F.col("mid") == held[0]) & (F.col("day") == held[1]) & earlier).count()
             if moved:
                 top = self._latest_firsts(spark, batch_id + 1, None)
                 row = top.orderBy(F.col("ts").desc(), F.col("seq").desc()).first()

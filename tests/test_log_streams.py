@@ -74,3 +74,27 @@ def test_stream_rolling_pane_sum_small_n(spark, tmp_path):
     # Panes still open at the end of the stream are not emitted yet.
     assert not (spark_rows(got) - spark_rows(want))
     assert len(spark_rows(got)) > 0.9 * len(spark_rows(want))
+
+
+@pytest.mark.parametrize("name", ["sf0.001", "odd"])
+def test_uv_total_over_many_out_of_order_batches(spark, tmp_path, name):
+    from pyspark.sql import functions as F
+
+    base = str(data_root() / name)
+    # The log split into files by seq modulo 5, so every batch mixes early and
+    # late records and later batches move earlier first visits.
+    log = spark.read.parquet(f"{base}/app_log.parquet")
+    staged = tmp_path / "src"
+    for part in range(5):
+        log.where(F.pmod("seq", F.lit(5)) == part).coalesce(1).write.mode("append").parquet(
+            str(staged / "app_log.parquet")
+        )
+    folder = str(tmp_path / "job")
+    entries = s.log_stream(spark, str(staged), max_files_per_trigger=1)
+    entries = entries.where(s.is_valid_record() & s.is_entry_page()).select(
+        "seq", "ts", F.col("common.mid").alias("mid"), s.utc_day("ts").alias("day")
+    )
+    table = s.run_uv_totals(s.first_visit_changes(entries), folder)
+    assert spark_rows(table.read(spark)) == spark_rows(batch.uv_total(spark, base))
+    firsts = table.first_visits(spark).select("mid", "day", "seq", "ts")
+    assert spark_rows(firsts) == spark_rows(batch.daily_first_visit(spark, base))
