@@ -62,42 +62,50 @@ def valid_stream_records(log: DataFrame, *columns) -> DataFrame:
     return log.where(is_valid_record()).select("seq", *columns).dropDuplicates(["seq"])
 
 
-def stream_page_count_by_mid(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_page_count_by_mid(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Page views per device, upserted per device as the log streams in."""
-    log = log_stream(spark, base_dir)
+    log = log_stream(spark, base_dir, max_files_per_trigger)
     pages = valid_stream_records(log.where(is_page_record()), F.col("common.mid").alias("mid"))
     result = pages.groupBy("mid").agg(F.count(F.lit(1)).alias("cnt"))
     return upsert_stream(result, ["mid"], _folder(spark, "stream_page_count_by_mid", out_dir)).read(spark)
 
 
-def stream_count_by_day_mid(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_count_by_day_mid(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Valid records per day and device, upserted per key as the log streams in."""
-    log = log_stream(spark, base_dir)
+    log = log_stream(spark, base_dir, max_files_per_trigger)
     recs = valid_stream_records(log, utc_day("ts").alias("day"), F.col("common.mid").alias("mid"))
     result = recs.groupBy("day", "mid").agg(F.count(F.lit(1)).alias("mid_count"))
     return upsert_stream(result, ["day", "mid"], _folder(spark, "stream_count_by_day_mid", out_dir)).read(spark)
 
 
-def stream_distinct_areas(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_distinct_areas(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Exact distinct areas per device over a stream.
 
     State is keyed by ``(mid, ar)`` pairs, so a hot device's areas are
     spread over many state rows instead of one growing set.
     """
-    log = log_stream(spark, base_dir)
+    log = log_stream(spark, base_dir, max_files_per_trigger)
     pairs = log.where(is_valid_record()).select(F.col("common.mid").alias("mid"), F.col("common.ar").alias("ar"))
     result = pairs.dropDuplicates(["mid", "ar"]).groupBy("mid").agg(F.count("ar").alias("ar_difcount"))
     return upsert_stream(result, ["mid"], _folder(spark, "stream_distinct_areas", out_dir)).read(spark)
 
 
-def stream_distinct_areas_case(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_distinct_areas_case(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """Distinct areas per device overall, on web and on wandoujia, over a stream.
 
     Each record is tagged with the scopes it counts in (all, and web or
     wandoujia); deduplicating ``(mid, scope, ar)`` makes plain counts exact
     distinct counts.
     """
-    log = log_stream(spark, base_dir)
+    log = log_stream(spark, base_dir, max_files_per_trigger)
     recs = log.where(is_valid_record()).select(
         F.col("common.mid").alias("mid"), F.col("common.ch").alias("ch"), F.col("common.ar").alias("ar")
     )
@@ -134,9 +142,11 @@ def run_uv_totals(changes: DataFrame, folder: str, timeout_s: float = 900) -> Ru
     return table
 
 
-def stream_uv_total(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_uv_total(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
     """The running daily-visit total over the log replayed as a stream; no late row is dropped."""
-    log = log_stream(spark, base_dir)
+    log = log_stream(spark, base_dir, max_files_per_trigger)
     entries = log.where(is_valid_record() & is_entry_page()).select(
         "seq", "ts", F.col("common.mid").alias("mid"), utc_day("ts").alias("day")
     )

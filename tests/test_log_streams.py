@@ -98,3 +98,20 @@ def test_uv_total_over_many_out_of_order_batches(spark, tmp_path, name):
     assert spark_rows(table.read(spark)) == spark_rows(batch.uv_total(spark, base))
     firsts = table.first_visits(spark).select("mid", "day", "seq", "ts")
     assert spark_rows(firsts) == spark_rows(batch.daily_first_visit(spark, base))
+
+
+@pytest.mark.parametrize("job", ["stream_page_count_by_mid", "stream_count_by_day_mid", "stream_distinct_areas_case"])
+def test_keyed_streams_across_batches_with_split_copies(spark, tmp_path, job):
+    from pyspark.sql import functions as F
+
+    base = str(data_root() / "odd")
+    # Rows dealt round-robin into four files, so copies of a record usually
+    # arrive in different micro-batches.
+    log = spark.read.parquet(f"{base}/app_log.parquet").withColumn("_n", F.monotonically_increasing_id())
+    staged = tmp_path / "src"
+    for part in range(4):
+        log.where(F.pmod("_n", F.lit(4)) == part).drop("_n").coalesce(1).write.mode("append").parquet(
+            str(staged / "app_log.parquet")
+        )
+    got = getattr(s, job)(spark, str(staged), out_dir=str(tmp_path / "job"), max_files_per_trigger=1)
+    assert spark_rows(got) == spark_rows(getattr(batch, PAIRS[job])(spark, base))
