@@ -42,7 +42,7 @@ EXACT = [
     "device_retention",
 ]
 
-# Queries that must equal another query's reference result.
+# Queries whose rows must equal another query's SQL result.
 SAME_AS = {
     "distinct_areas_filter": "distinct_areas_case",
     "distinct_areas_split": "distinct_areas",
