@@ -10,17 +10,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import is_valid_record, utc_day
+from clickpulse.functions.columns import is_entry_page, is_valid_record, utc_day
 from clickpulse.sources.generate import gen_app_log, gen_order_info, gen_user_info, log_json_lines
 from clickpulse.sources.tables import app_log, order_info, user_info
 
 
 def _log_shape(spark: SparkSession, base_dir: str) -> tuple[int, str, int]:
-    """Sessions (launch or entry records), first day and number of days of the stored log."""
+    """Sessions (entry pages), first day and number of days of the stored log."""
     log = app_log(spark, base_dir).where(is_valid_record())
-    entry = F.col("start").isNotNull() | (F.coalesce(F.col("page.last_page_id"), F.lit("")) == "")
     row = log.agg(
-        F.countDistinct(F.when(entry, F.col("seq"))).alias("sessions"),
+        F.countDistinct(F.when(is_entry_page(), F.col("seq"))).alias("sessions"),
         F.min(utc_day("ts")).alias("first_day"),
         F.countDistinct(utc_day("ts")).alias("days"),
     ).first()
