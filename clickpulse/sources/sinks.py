@@ -24,6 +24,24 @@ def bind_by_position(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataF
     return df.select(*[F.col(f"`{src}`").cast(t).alias(name) for src, (name, t) in zip(df.columns, columns)])
 
 
+def insert_into(df: DataFrame, columns: Sequence[tuple[str, str]], path: str, checkpoint: str | None = None):
+    """Append ``df`` to the Parquet table at ``path``, binding columns by position.
+
+    Works on batch and streaming DataFrames; a stream needs ``checkpoint``
+    and returns its started query.
+    """
+    bound = bind_by_position(df, columns)
+    if bound.isStreaming:
+        if checkpoint is None:
+            raise ValueError("a streaming insert needs a checkpoint folder")
+        return (
+            bound.writeStream.format("parquet").outputMode("append")
+            .option("path", path).option("checkpointLocation", checkpoint).start()
+        )
+    bound.write.mode("append").parquet(path)
+    return None
+
+
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write ``df`` as a Parquet table, replacing any earlier run's output."""
     writer = df.write.mode("overwrite")
