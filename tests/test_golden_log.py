@@ -91,3 +91,24 @@ def test_ten_second_windows(log):
             ("mid_2", BASE_MS + 20_000): 1, ("mid-3", BASE_MS + 20_000): 1, ("mid_1", BASE_MS + 86_410_000): 1}
     for op in (windows.tumbling_count, lambda df, s: windows.tumbling_count_salted(df, s, salts=3)):
         assert {(r.mid, r.window_end): r.cnt for r in op(log, 10_000).collect()} == want
+
+
+def test_panes_and_rolling_sums(log):
+    pages = counts.valid_pages(log, "ts")
+    panes = {(r.pane_start - BASE_MS) // 1000: r.cnt for r in windows.pane_starts(pages, 1_000).collect()}
+    assert panes == {0: 2, 9: 1, 10: 1, 12: 1, 15: 1, 19: 1, 86_400: 1}
+    rolled = windows.rolling_pane_sum_ms(windows.pane_starts(pages, 1_000), n=3)
+    got = sorted(((r.start_ms - BASE_MS) // 1000, (r.end_ms - BASE_MS) // 1000, r.cnt) for r in rolled.collect())
+    assert got == [(0, 11, 4), (9, 13, 3), (10, 16, 3), (12, 20, 3), (15, 86_401, 3)]
+
+
+def test_idle_expiry(log):
+    got = {r.mid: (r.cnt, r.since_ts) for r in windows.count_with_idle_expiry(log).collect()}
+    # mid_1's largest gap is 86,381 s, within a day, so its count never restarts.
+    assert got == {"mid_1": (6, BASE_MS), "mid_2": (2, BASE_MS + 9_000), "mid-3": (1, BASE_MS + 15_000),
+                   "mid_4": (1, BASE_MS + 86_401_000)}
+    short = {r.mid: (r.cnt, r.since_ts) for r in windows.count_with_idle_expiry(log, idle_ms=9_000).collect()}
+    # With a 9 s idle limit, mid_1's current run begins at offset 86,400.
+    assert short["mid_1"] == (1, BASE_MS + 86_400_000)
+    # mid_2's entries at offsets 9 and 12 are 3 s apart, so its run holds both.
+    assert short["mid_2"] == (2, BASE_MS + 9_000)
