@@ -141,6 +141,16 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
+    """``docs`` with only the least ``doc_id`` of each group of near copies.
+
+    Of repeated rows one stays; rows without a ``doc_id`` are left out.
+    """
+    groups = near_copy_groups(docs, shingle, max_bits)
+    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
+    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+
+
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """Groups of near-equal documents: three-word shingles, at most three differing bits."""
     return near_copy_groups(read_table(spark, base_dir, "documents"))
