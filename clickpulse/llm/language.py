@@ -7,7 +7,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.sources.tables import read_table
@@ -26,9 +26,9 @@ class Centroids(NamedTuple):
     floor: np.ndarray
 
 
-def _letters(column: str):
+def _letters(text: Column) -> Column:
     """A text in lower case with everything between letters as one space."""
-    return F.lower(F.regexp_replace(F.coalesce(column, F.lit("")), r"[^\p{L}\p{M}]+", " "))
+    return F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " "))
 
 
 def _counts(text: str) -> np.ndarray:
@@ -76,7 +76,7 @@ def train_centroids(labelled: DataFrame, per_language: int = 500, clusters: int
     counted = F.pandas_udf(lambda texts: texts.map(_counts), "array<float>")
     rows = (
         usable.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", "lang", counted(_letters("text")).alias("counts"))
+        .select("doc_id", "lang", counted(_letters(F.col("text"))).alias("counts"))
         .toPandas()
         .sort_values("doc_id")
     )
@@ -95,13 +95,13 @@ def train_centroids(labelled: DataFrame, per_language: int = 500, clusters: int
     return Centroids(languages, np.concatenate(centres).astype(np.float32), idf, np.array(floors, np.float32))
 
 
-def identify_language(docs: DataFrame, model: Centroids) -> DataFrame:
-    """``docs`` with ``lang_pred``, ``score`` and ``accepted``.
+def language_of(text: Column, model: Centroids) -> Column:
+    """The fields ``lang``, ``score`` and ``accepted`` for a text.
 
     A text gets the language of the centroid nearest by cosine, which is the
     score; ``accepted`` is false when even that lies under the language's floor.
     Null texts and texts without a letter are ``und`` with score 0, and not
-    accepted; so are all texts if the model knows no language. Every row stays.
+    accepted; nor is any text if the model knows no language.
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -116,13 +116,10 @@ def identify_language(docs: DataFrame, model: Centroids) -> DataFrame:
             accepted = scores > np.append(model.floor, 1.0)[picked]
             yield pd.DataFrame({"lang": names[picked], "score": scores.clip(0, 1), "accepted": accepted})
 
-    predict = F.pandas_udf(run, "lang string, score double, accepted boolean")
-    return docs.withColumn("found", predict(_letters("text"))).select(
-        *docs.columns, F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
-    )
+    return F.pandas_udf(run, "lang string, score double, accepted boolean")(_letters(text))
 
 
-def held_out(doc_id: str = "doc_id"):
+def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept from training: a quarter of all, by checksum of the id."""
     return F.pmod(F.crc32(F.col(doc_id).cast("string")), F.lit(4)) == 2
 
@@ -131,5 +128,7 @@ def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """Predicted language of every document, learned from the three quarters not held out."""
     docs = read_table(spark, base_dir, "documents")
     model = train_centroids(docs.filter(~held_out()))
-    named = identify_language(docs.select("doc_id", "text"), model)
-    return named.select("doc_id", held_out().alias("held_out"), "lang_pred", "score", "accepted")
+    named = docs.select("doc_id", language_of(F.col("text"), model).alias("found"))
+    return named.select(
+        "doc_id", held_out().alias("held_out"), F.col("found.lang").alias("lang_pred"), "found.score", "found.accepted"
+    )

@@ -88,21 +88,21 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     reported; further columns are ignored.
     """
 
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         ranking = NoticeRanking(notices)
         for lines in batches:
-            found = [ranking.best(x) for x in lines["line"]]
-            kept = lines[[x is not None for x in found]].copy()
-            kept[["license", "saved", "differences"]] = pd.DataFrame([x for x in found if x], index=kept.index, columns=["l", "s", "d"])
-            yield kept
+            found = [ranking.best(x) or (None, None, None) for x in lines]
+            yield pd.DataFrame(found, columns=["license", "saved", "differences"]).astype({"differences": "Int32"})
 
+    best = F.pandas_udf(run, "license string, saved double, differences int").asNondeterministic()
     lines = docs.filter(F.col("text").rlike(CUES)).select(
         "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
     )
     return (
         lines.filter(F.col("line").rlike(CUES))
-        .mapInPandas(run, "doc_id long, line_no int, line string, license string, saved double, differences int")
-        .select("doc_id", "line_no", "license", "saved", "differences", "line")
+        .withColumn("found", best("line"))
+        .filter("found.license is not null")
+        .select("doc_id", "line_no", "found.*", "line")
     )
 
 

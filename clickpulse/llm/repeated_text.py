@@ -228,21 +228,20 @@ def remove_repeated_passages(docs: DataFrame, length: int = 400) -> DataFrame:
         .agg(F.collect_set(F.struct((F.col("at") + F.col("low")).alias("a"), (F.col("at") + F.col("high") + length).alias("b"))).alias("ranges"))
     )
 
-    def rest(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame([_without(*row) for row in batch.itertuples(index=False)], columns=names)
+    def rest(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.DataFrame:
+        names = ["n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
+        return pd.DataFrame([_without(*row) for row in zip(texts, starts, ends, strict=True)], columns=names)
 
-    names = ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "kept"]
-    schema = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary"
+    rest = F.pandas_udf(rest, "n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept binary")
     return (
         docs.withColumn("key", _key())
         .join(ranges, "key", "left")
-        .select("doc_id", F.encode("text", "UTF-8").alias("text"), "ranges.a", "ranges.b")
-        .mapInPandas(rest, schema)
+        .select("doc_id", rest(F.encode("text", "UTF-8"), "ranges.a", "ranges.b").alias("rest"))
+        .select("doc_id", "rest.*")
     )
 
 
-def _without(doc_id: int, text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple:
+def _without(text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) -> tuple:
     """A text's digest row once the given ranges are taken out."""
     kept, at, removed, spans = [], 0, 0, 0
     for a, b in sorted(zip(starts, ends, strict=True)) if starts is not None else []:
@@ -253,7 +252,7 @@ def _without(doc_id: int, text: bytes, starts: np.ndarray | None, ends: np.ndarr
         removed += max(0, b - at)
         at = max(at, b)
     left = b"".join([*kept, text[at:]])
-    return doc_id, len(text), removed, spans, hashlib.sha256(left).hexdigest(), left
+    return len(text), removed, spans, hashlib.sha256(left).hexdigest(), left
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -174,6 +174,16 @@ def _keyed(rows: DataFrame, parts: int) -> DataFrame:
     )
 
 
+def _named(rows: DataFrame, *columns: str) -> DataFrame:
+    """Rows under their ``doc_id`` and ``copy`` again."""
+    unnamed = F.col("key_copy") < 0
+    return rows.select(
+        F.when(~unnamed, F.col("key")).alias("doc_id"),
+        F.when(unnamed, -1 - F.col("key_copy")).otherwise(F.col("key_copy")).alias("copy"),
+        *columns,
+    )
+
+
 def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int = 2) -> TokenStore:
     """Encode ``(doc_id, text)`` into id files in ascending ``doc_id`` order, and index them.
 
@@ -235,10 +245,11 @@ def locate(store: TokenStore, keys: DataFrame) -> DataFrame:
         known = (at >= 0) & (slots["check"][at] == _mixed(ids, copies, -1) >> np.uint64(32))
         found = slots[at[known]]
         columns = {name: found[name].astype(np.int64) for name in ("shard", "offset", "n_tokens")}
-        return rows.loc[known, ["doc_id", "copy"]].assign(**columns)
+        return rows.loc[known, ["key", "key_copy"]].assign(**columns)
 
-    schema = "doc_id long, copy long, shard long, offset long, n_tokens long"
-    return _keyed(keys.select("doc_id", "copy"), store.parts).groupBy("part").applyInPandas(look_up, schema)
+    keyed = _keyed(keys.select("doc_id", "copy"), store.parts).drop("doc_id", "copy")
+    schema = "key long, key_copy long, shard long, offset long, n_tokens long"
+    return _named(keyed.groupBy("part").applyInPandas(look_up, schema), "shard", "offset", "n_tokens")
 
 
 def checksums(store: TokenStore, places: DataFrame) -> DataFrame:
@@ -252,11 +263,14 @@ def checksums(store: TokenStore, places: DataFrame) -> DataFrame:
             for offset, n in zip(rows["offset"], rows["n_tokens"], strict=True):
                 file.seek(4 * offset)
                 found.append(zlib.crc32(file.read(4 * n)))
-        return rows[["doc_id", "n_tokens"]].assign(start=rows["before"] + rows["offset"], ids_crc32=found)
-
-    placed = places.join(F.broadcast(store.shards.select("shard", "file", "before")), "shard")
-    schema = "doc_id long, start long, n_tokens long, ids_crc32 long"
-    return placed.groupBy("file").applyInPandas(lambda rows: read(rows)[schema.replace(" long", "").split(", ")], schema)
+        start = rows["before"] + rows["offset"]
+        return rows[["key", "key_copy", "n_tokens"]].assign(start=start, ids_crc32=found)
+
+    placed = _keyed(places, store.parts).drop("doc_id", "copy")
+    placed = placed.join(F.broadcast(store.shards.select("shard", "file", "before")), "shard")
+    schema = "key long, key_copy long, n_tokens long, start long, ids_crc32 long"
+    found = _named(placed.groupBy("file").applyInPandas(read, schema), "start", "n_tokens", "ids_crc32")
+    return found.select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def stored_documents(docs: DataFrame, tokenizer_file: str | None = None) -> DataFrame:

@@ -28,11 +28,11 @@ RECORD_SCHEMA = (
 )
 
 
-def _id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def _id(page_id: str | None) -> str:
+    return f"<urn:page:{page_id or 'none'}>"
 
 
-def _record(page_id: int, url: str | None, html: str | None, refers_to: int | None, date: str) -> bytes:
+def _record(page_id: str | None, url: str | None, html: str | None, refers_to: str | None, date: str) -> bytes:
     """One record as a gzip member; a revisit keeps the HTTP head but not the payload."""
     payload = (html or "").encode("utf-8", "surrogatepass")
     digest = base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -73,7 +73,8 @@ def write_warc(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1
 
     Of equal payloads of at least ``min_bytes`` the page with the least id is a
     response and the others are revisits that refer to it. A null page counts as
-    empty, a null URL is left out, ``date`` is the time of capture.
+    empty, a null URL is left out, ``date`` is the time of capture. Repeated rows
+    of a page are all of its type; a page without id refers to none.
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -83,12 +84,14 @@ def write_warc(pages: DataFrame, folder: str, min_bytes: int = 0, date: str = "1
         with store.open_output_stream(f"{path}/{name}", compression=None) as out:
             for batch in batches:
                 for page_id, url, html, refers_to in batch.itertuples(index=False):
-                    refers_to = None if pd.isna(refers_to) else int(refers_to)
                     size += out.write(_record(page_id, url, html, refers_to, date))
                     records += 1
         yield pd.DataFrame({"file": [name], "bytes": [size], "records": [records]})
 
-    rows = pages.join(first_captures(pages, min_bytes), "page_id", "left").select("page_id", "url", "html", "refers_to")
+    pages = pages.select("page_id", "url", "html")
+    rows = pages.join(first_captures(pages, min_bytes), "page_id", "left").select(
+        F.col("page_id").cast("string"), "url", "html", F.col("refers_to").cast("string")
+    )
     return written_once(pages.sparkSession, rows.mapInPandas(run, FILES_SCHEMA), "warc-files")
 
 
@@ -142,7 +145,11 @@ def _parsed(record: bytes) -> tuple:
     digest, kind = fields["WARC-Payload-Digest"].removeprefix("sha1:"), fields["WARC-Type"]
     if kind == "response" and digest != base64.b32encode(hashlib.sha1(payload).digest()).decode():
         raise ValueError(f"damaged payload in record {fields['WARC-Record-ID']}")
-    number = lambda name: int(fields[name].strip("<>").rpartition(":")[2]) if name in fields else None
+
+    def number(name: str) -> int | None:
+        last = fields.get(name, "").strip("<>").rpartition(":")[2]
+        return int(last) if last not in ("", "none") else None
+
     url = unquote(fields["WARC-Target-URI"]) if "WARC-Target-URI" in fields else None
     body = payload if kind == "response" else None
     return number("WARC-Record-ID"), url, kind, number("WARC-Refers-To"), size, digest, body

@@ -17,7 +17,7 @@ from clickpulse.sources.tables import read_table, table_path
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose text is near enough to a language learned from the labelled ones."""
     model = language.train_centroids(docs)
-    return language.identify_language(docs, model).filter("accepted").select(*docs.columns)
+    return docs.filter(language.language_of(F.col("text"), model)["accepted"])
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +36,9 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
     taken = source_mix.taken_words(source_mix.sized_documents(docs)).filter("taken > 0")
     times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
     times = times.filter("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))
-    each = F.explode(F.sequence(F.lit(1), F.col("times")))
-    return docs.join(times, "doc_id").select(*docs.columns, each.alias("_time")).select(*docs.columns)
+    number = "_".join(docs.columns) + "_number"
+    each = F.explode(F.sequence(F.lit(1), times["times"])).alias(number)
+    return docs.join(times, "doc_id").select(*[docs[c] for c in docs.columns], each).drop(number)
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
