@@ -24,7 +24,7 @@ from clickpulse.sources.tables import read_table
 #: Keys in a part of the index, about; a part is built and looked up in memory.
 PART_KEYS = 200_000
 #: Words whose ids a worker remembers; the common ones come first.
-REMEMBERED = 600_000
+REMEMBERED = 1_000_000
 SLOT = np.dtype([("check", "<u4"), ("shard", "<u4"), ("offset", "<u8"), ("n_tokens", "<u8")])
 
 
@@ -32,6 +32,7 @@ class TokenStore(NamedTuple):
     """A folder of id files and index parts; ``documents`` and ``shards`` say what lies where."""
 
     folder: str
+    id_type: str
     parts: int
     documents: DataFrame
     shards: DataFrame
@@ -41,51 +42,65 @@ class UnevenSpace(Exception):
     """White space that can't be cut into words without changing ids."""
 
 
-class _Words(dict):
-    """Packed ids of words, encoded when first asked for."""
-
-    def __init__(self, tokenizer: Tokenizer, before: str) -> None:
-        super().__init__()
-        self.tokenizer, self.before = tokenizer, before
-
-    def __missing__(self, word: str) -> bytes:
-        if not word or word[0].isspace():
-            raise UnevenSpace
-        packed = pack(self.tokenizer.encode(self.before + word, add_special_tokens=False).ids)
-        if len(self) < REMEMBERED:
-            self[word] = packed
-        return packed
-
-
-def pack(ids: list[int]) -> bytes:
-    """Ids as little-endian unsigned 32-bit integers."""
-    return np.array(ids, "<u4").tobytes()
-
-
 class Encoder:
     """Gives a byte-level tokenizer's ids for whole texts, remembering them for each word.
 
     Such a tokenizer always parts words at a single space, which begins the next
     word, and at a single line end. Texts with other white space before a word
-    are given to it whole.
+    are given to it whole. Ids are packed into two bytes each if the vocabulary
+    allows it, else into four, little-endian.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True
-        self.first, self.later = _Words(self.tokenizer, ""), _Words(self.tokenizer, " ")
-        self.line_end = pack(self.tokenizer.encode("\n", add_special_tokens=False).ids)
+        size = self.tokenizer.get_vocab_size()
+        self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        space = self.tokenizer.id_to_token(self.ids_of(" ")[0])
+        self.spaced = np.array([(self.tokenizer.id_to_token(i) or "").startswith(space) for i in range(size)])
+        self.words: dict[str, bytes] = {}
+        self.line_end = self.pack(self.ids_of("\n"))
+
+    def ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def pack(self, ids: list[int]) -> bytes:
+        return np.array(ids, self.type).tobytes()
+
+    def _learned(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of new words, each after a space; in one text, ids that begin with a space part them."""
+        if any(not word or word[0].isspace() for word in words):
+            raise UnevenSpace
+        ids = np.array(self.ids_of(" " + " ".join(words)), self.type)
+        packed, starts = ids.tobytes(), np.flatnonzero(self.spaced[ids]) * self.type.itemsize
+        ends = [*starts[1:].tolist(), len(packed)]
+        learned = {w: packed[a:b] for w, a, b in zip(words, starts.tolist(), ends, strict=True)}
+        if len(self.words) < REMEMBERED:
+            self.words |= learned
+        return learned
+
+    def _line(self, line: str) -> bytes:
+        first, *later = line.split(" ")
+        if not first or first[0].isspace():
+            raise UnevenSpace
+        found = list(map(self.words.get, later))
+        if None in found:
+            learned = self._learned({word for word, ids in zip(later, found, strict=True) if ids is None})
+            found = [ids or learned[word] for word, ids in zip(later, found, strict=True)]
+        key = "\n" + first
+        if key not in self.words:
+            ids = self.pack(self.ids_of(first))
+            if len(self.words) >= REMEMBERED:
+                return ids + b"".join(found)
+            self.words[key] = ids
+        return self.words[key] + b"".join(found)
 
     def encode(self, text: str) -> bytes:
         """The packed ids of a text."""
         try:
-            lines = []
-            for line in text.split("\n"):
-                first, *later = line.split(" ")
-                lines.append(self.first[first] + b"".join([self.later[word] for word in later]))
-            return self.line_end.join(lines)
+            return self.line_end.join([self._line(line) for line in text.split("\n")])
         except UnevenSpace:
-            return pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
+            return self.pack(self.ids_of(text))
 
 
 @cache
@@ -141,7 +156,8 @@ def _write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
     """Write one id file per range of ``doc_id``; returns where each document lies in which."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
-        encoder, end = _encoder(tokenizer_file), pack([end_id])
+        encoder = _encoder(tokenizer_file)
+        end, width = encoder.pack([end_id]), encoder.type.itemsize
         store, path = open_folder(folder)
         store.create_dir(path, recursive=True)
         name, offset, key = f"{uuid.uuid4().hex}.ids", 0, (object(), 0)
@@ -152,8 +168,8 @@ def _write_shards(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int
                     ids = encoder.encode(text) + end if text else end
                     key = (doc_id, key[1] + 1 if doc_id == key[0] else 0)
                     out.write(ids)
-                    rows.append((*key, name, offset, len(ids) // 4))
-                    offset += len(ids) // 4
+                    rows.append((*key, name, offset, len(ids) // width))
+                    offset += len(ids) // width
                 yield pa.RecordBatch.from_pylist([dict(zip(names, r, strict=True)) for r in rows], schema=schema)
 
     names = ["doc_id", "copy", "file", "offset", "n_tokens"]
@@ -223,7 +239,7 @@ def write_token_store(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
 
     keyed = _keyed(documents.join(F.broadcast(shards.select("file", "shard")), "file"), parts)
     written_once(docs.sparkSession, keyed.groupBy("part").applyInPandas(build, "part long"), "token-index")
-    return TokenStore(folder, parts, documents, shards)
+    return TokenStore(folder, _encoder(tokenizer_file).type.str, parts, documents, shards)
 
 
 def locate(store: TokenStore, keys: DataFrame) -> DataFrame:
@@ -253,16 +269,20 @@ def locate(store: TokenStore, keys: DataFrame) -> DataFrame:
 
 
 def checksums(store: TokenStore, places: DataFrame) -> DataFrame:
-    """Each located document's ids read from its file: first id's number, count and CRC-32."""
-    folder = store.folder
+    """Each located document's ids read from its file: first id's number, count and CRC-32.
+
+    The checksum is that of the ids as little-endian unsigned 32-bit integers.
+    """
+    folder, stored = store.folder, np.dtype(store.id_type)
 
     def read(rows: pd.DataFrame) -> pd.DataFrame:
         files, path = open_folder(folder)
         rows, found = rows.sort_values("offset"), []
         with files.open_input_file(f"{path}/{rows['file'].iloc[0]}") as file:
             for offset, n in zip(rows["offset"], rows["n_tokens"], strict=True):
-                file.seek(4 * offset)
-                found.append(zlib.crc32(file.read(4 * n)))
+                file.seek(stored.itemsize * offset)
+                ids = np.frombuffer(file.read(stored.itemsize * n), stored)
+                found.append(zlib.crc32(ids.astype("<u4").tobytes()))
         start = rows["before"] + rows["offset"]
         return rows[["key", "key_copy", "n_tokens"]].assign(start=start, ids_crc32=found)
 
