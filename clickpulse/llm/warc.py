@@ -192,7 +192,7 @@ def read_warc(files: DataFrame, folder: str, range_bytes: int = 32 << 20) -> Dat
 
 
 def _frame(rows: list[tuple], names: list[str]) -> pd.DataFrame:
-    frame = pd.DataFrame(rows, columns=names)
+    frame = pd.DataFrame(rows, columns=names, dtype=object)
     return frame.astype({"page_id": "Int64", "refers_to": "Int64", "payload_bytes": "Int64"})
 
 
