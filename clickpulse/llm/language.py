@@ -61,30 +61,31 @@ def _clusters(rows: np.ndarray, n: int, rounds: int = 10) -> np.ndarray:
     return centres[size >= len(rows) / 10]
 
 
-def train_centroids(labelled: DataFrame, per_language: int = 500, clusters: int = 4) -> Centroids:
+def train_centroids(labelled: DataFrame, per_language: int = 300, clusters: int = 4) -> Centroids:
     """Fit centroids on at most ``per_language`` texts of each language in ``(doc_id, text, lang)``.
 
     The texts are those with the least hash of ``doc_id``, so reruns agree; rows
-    without language or letters are left out. Only their fixed-size counts reach
-    the driver. A language's floor is half the cosine that nearly all its texts reach.
+    without language or letters are left out. Their ids are
+    broadcast, and only their fixed-size counts reach the driver: both are bounded
+    by ``per_language`` times the number of languages. A language's floor is half the cosine that nearly all its texts reach.
     """
     order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
     usable = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     chosen = (
         usable.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= per_language)
     )
-    counted = F.pandas_udf(lambda texts: texts.map(_counts), "array<float>")
+    weighed = F.pandas_udf(lambda texts: texts.map(lambda t: np.log1p(_counts(t)).astype(np.float16).tobytes()), "binary")
     rows = (
-        usable.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi")
-        .select("doc_id", "lang", counted(_letters(F.col("text"))).alias("counts"))
+        usable.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
+        .select("doc_id", "lang", weighed(_letters(F.col("text"))).alias("weights"))
         .toPandas()
         .sort_values("doc_id")
     )
     if rows.empty:
         return Centroids([], np.zeros((0, CELLS), np.float32), np.ones(CELLS, np.float32), np.zeros(0, np.float32))
-    counts = np.stack(rows["counts"].to_list())
-    idf = np.log((1 + len(rows)) / (1 + (counts > 0).sum(axis=0))).astype(np.float32) + 1
-    vectors = _unit(np.log1p(counts) * idf)
+    vectors = np.frombuffer(b"".join(rows["weights"]), np.float16).reshape(-1, CELLS).astype(np.float32)
+    idf = np.log((1 + len(rows)) / (1 + (vectors > 0).sum(axis=0))).astype(np.float32) + 1
+    vectors = _unit(vectors * idf)
     languages, centres, floors = [], [], []
     for language in sorted(rows["lang"].unique()):
         own = vectors[(rows["lang"] == language).to_numpy()]
