@@ -66,18 +66,3 @@ def space_words(text: str | Column) -> Column:
     """
     pieces = F.split(_col(text), " ")
     return F.filter(pieces, lambda w: w != F.lit(""))
-
-
-def hash_draw(seed: int, field: str, key: str | Column) -> Column:
-    """A repeatable 32-bit unsigned draw from ``md5(seed:field:key)``.
-
-    It depends only on its inputs, never on partitioning, so generated data
-    is the same under any cluster layout.
-    """
-    digest = F.md5(F.concat_ws(":", F.lit(str(seed)), F.lit(field), _col(key).cast("string")))
-    return F.conv(F.substring(digest, 1, 8), 16, 10).cast("bigint")
-
-
-def draw_between(seed: int, field: str, key: str | Column, lo: int, hi: int) -> Column:
-    """A repeatable integer uniform over ``[lo, hi]``."""
-    return F.lit(lo) + F.pmod(hash_draw(seed, field, key), F.lit(hi - lo + 1))

@@ -50,22 +50,17 @@ def fix_new_visitor(log: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) ->
     """Repair the client's new-visitor flag: ``(seq, mid, ts, is_new)`` per valid record.
 
     Per device only the first record flagged ``"1"`` keeps it; later ``"1"``
-    become ``"0"``; other values pass unchanged. Only flagged rows are
-    joined, and the join is keyed by ``seq``, so a hot device does not
-    concentrate in one task. The flag filters are pushed below the copy
-    removal, so the unflagged majority is deduplicated once and never
-    joined, while the few flagged rows are read once more for the join.
+    become ``"0"``; other values pass unchanged. The record that keeps its flag
+    is added once more with a mark; grouping equal records then removes copies
+    and finds the mark in one shuffle, whose keys spread a hot device.
     """
-    records = valid_records(
-        log, F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new")
-    )
-    flagged = records.where(F.col("is_new") == "1")
-    unflagged = records.where(F.col("is_new").isNull() | (F.col("is_new") != "1"))
-    keep = first_flags(records, order_by).select("seq", F.lit(True).alias("keep"))
-    repaired = flagged.join(keep, "seq", "left").select(
-        "seq", "mid", "ts", F.when(F.col("keep"), F.lit("1")).otherwise(F.lit("0")).alias("is_new")
+    records = log.where(is_valid_record()).select(
+        "seq", F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new")
     )
-    return unflagged.select("seq", "mid", "ts", "is_new").unionByName(repaired)
+    marked = first_flags(records, order_by).select("seq", "mid", "ts", F.lit("1").alias("is_new"), F.lit(True).alias("keep"))
+    once = records.withColumn("keep", F.lit(False)).unionByName(marked).groupBy("seq", "mid", "ts", "is_new")
+    repaired = F.when((F.col("is_new") == "1") & ~F.col("keep"), "0").otherwise(F.col("is_new"))
+    return once.agg(F.max("keep").alias("keep")).select("seq", "mid", "ts", repaired.alias("is_new"))
 
 
 def new_devices_per_day(log: DataFrame, order_by: Sequence[str] = DEFAULT_ORDER) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Jobs over the raw JSON feed: ingest, quarantine, the common table and its SQL demos.
+"""Jobs over the raw JSON feed: quarantine, the common table and its SQL demos.
 
 Each job reads ``log_lines`` from ``base_dir``, writes its tables under a
 fresh folder inside the session's shared checkpoint folder (or under
@@ -7,7 +7,6 @@ fresh folder inside the session's shared checkpoint folder (or under
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators.records import flatten_common, one_per_seq
@@ -18,7 +17,6 @@ from clickpulse.sources.feed import (
     ingest_feed,
     parse_feed,
     quarantined_lines,
-    valid_feed_records,
 )
 from clickpulse.sources.sinks import KeyedResultTable, bind_by_position, write_table
 from clickpulse.sources.tables import log_lines, spread_for_cpu
@@ -124,42 +122,17 @@ def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
 
 
-def ingest_log(lines: DataFrame, log_path: str, quarantine_path: str, fail_fast: bool = False) -> None:
-    """Validate feed lines; write one record per ``seq`` and the quarantined lines.
-
-    Both outputs are replaced on a rerun. With ``fail_fast`` the first
-    invalid line stops the job.
-    """
-    parsed = parse_feed(lines)
-    if fail_fast:
-        parsed = fail_on_invalid(parsed)
-    # Parsing is the expensive step; keep it for the second output. A lost
-    # cached block is recomputed from the (deterministic) lineage.
-    parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        write_table(one_per_seq(valid_feed_records(parsed)), log_path)
-        if not fail_fast:
-            write_table(quarantined_lines(parsed), quarantine_path)
-    finally:
-        parsed.unpersist()
-
-
-def log_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Parse and validate the feed, drop redelivered copies and write the log table."""
-    log_path, bad_path = _out(spark, "log", out_dir), _out(spark, "quarantine", out_dir)
-    ingest_log(_feed(spark, base_dir), log_path, bad_path)
-    return spark.read.parquet(log_path)
-
-
 def log_quarantine_job(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, fail_fast: bool = False
 ) -> DataFrame:
-    """Write the feed lines that cannot become log records, each with a reason."""
-    log_path, bad_path = _out(spark, "log", out_dir), _out(spark, "quarantine", out_dir)
-    ingest_log(_feed(spark, base_dir), log_path, bad_path, fail_fast=fail_fast)
-    if fail_fast:
-        return spark.read.parquet(log_path).limit(0)
-    return spark.read.parquet(bad_path)
+    """Write the feed lines that cannot become log records, each with a reason.
+
+    With ``fail_fast`` the first such line stops the job instead.
+    """
+    parsed = parse_feed(_feed(spark, base_dir))
+    path = _out(spark, "quarantine", out_dir)
+    write_table(quarantined_lines(fail_on_invalid(parsed) if fail_fast else parsed), path)
+    return spark.read.parquet(path)
 
 
 def build_common_table(lines: DataFrame, path: str) -> DataFrame:

@@ -58,7 +58,10 @@ def parse_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
     pushed below the parse and repeat it (which measured 2.5 times slower).
     """
     text = F.regexp_replace(F.col(value_col), r"^\s+|\s+$", "")
-    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(text))).alias("_v"))
+    # The parser stops after the first value. So the line is parsed as a list with its own
+    # hash behind it, which is only found there if the line is one value and nothing more.
+    listed = F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]"))
+    parsed = lines.select("*", F.explode(F.array(F.try_parse_json(listed))).alias("_v"))
     exprs = _bind(F.col("_v"), value_col)
     return parsed.select(*lines.columns, *[e.alias(n) for n, e in exprs.items()])
 
@@ -66,15 +69,15 @@ def parse_feed(lines: DataFrame, value_col: str = "value") -> DataFrame:
 def _bind(v: Column, value_col: str) -> dict[str, Column]:
     """The field and reason expressions over an already parsed variant column ``v``."""
     text = F.regexp_replace(F.col(value_col), r"^\s+|\s+$", "")
-    top = F.schema_of_variant(v)
-    seq_t, ts_t = _type_of(v, "$.seq"), _type_of(v, "$.ts")
-    common_t, page_t, start_t = _type_of(v, "$.common"), _type_of(v, "$.page"), _type_of(v, "$.start")
+    whole = F.try_variant_get(v, "$[1]", "bigint").eqNullSafe(F.xxhash64(text))
+    top, seq_t, ts_t = _type_of(v, "$[0]"), _type_of(v, "$[0].seq"), _type_of(v, "$[0].ts")
+    common_t, page_t, start_t = _type_of(v, "$[0].common"), _type_of(v, "$[0].page"), _type_of(v, "$[0].start")
     has_start = _is_object(start_t) & (start_t != "OBJECT<>")
     has_page = _is_object(page_t)
     reason = (
         F.when(F.col(value_col).isNull(), REASON_NULL)
         .when(text == "", REASON_BLANK)
-        .when(v.isNull(), REASON_NOT_JSON)
+        .when(~whole, REASON_NOT_JSON)
         .when(~_is_object(top), REASON_NOT_OBJECT)
         .when(~F.coalesce(seq_t.isin(_INTEGER_TYPES), F.lit(False)), REASON_SEQ)
         .when(~F.coalesce(ts_t.isin(_INTEGER_TYPES), F.lit(False)), REASON_TS)
@@ -82,15 +85,15 @@ def _bind(v: Column, value_col: str) -> dict[str, Column]:
         .when(~(has_page | has_start), REASON_KIND)
     )
     return {
-        "seq": F.try_variant_get(v, "$.seq", "bigint"),
-        "ts": F.try_variant_get(v, "$.ts", "bigint"),
-        "common": F.try_variant_get(v, "$.common", COMMON_DDL),
-        "page": F.when(has_page, F.try_variant_get(v, "$.page", PAGE_DDL)),
-        "err": F.try_variant_get(v, "$.err", ERR_DDL),
-        "notice": F.try_variant_get(v, "$.notice", NOTICE_DDL),
-        "start": F.when(has_start, F.try_variant_get(v, "$.start", START_DDL)),
-        "displays": F.try_variant_get(v, "$.displays", DISPLAYS_DDL),
-        "actions": F.try_variant_get(v, "$.actions", ACTIONS_DDL),
+        "seq": F.try_variant_get(v, "$[0].seq", "bigint"),
+        "ts": F.try_variant_get(v, "$[0].ts", "bigint"),
+        "common": F.try_variant_get(v, "$[0].common", COMMON_DDL),
+        "page": F.when(has_page, F.try_variant_get(v, "$[0].page", PAGE_DDL)),
+        "err": F.try_variant_get(v, "$[0].err", ERR_DDL),
+        "notice": F.try_variant_get(v, "$[0].notice", NOTICE_DDL),
+        "start": F.when(has_start, F.try_variant_get(v, "$[0].start", START_DDL)),
+        "displays": F.try_variant_get(v, "$[0].displays", DISPLAYS_DDL),
+        "actions": F.try_variant_get(v, "$[0].actions", ACTIONS_DDL),
         "reason": reason,
     }
 

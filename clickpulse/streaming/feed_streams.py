@@ -19,6 +19,7 @@ from clickpulse.plans.feed_jobs import FEED_RECORDS_SQL
 from clickpulse.schemas import FEED_SCHEMA
 from clickpulse.session import scratch_path
 from clickpulse.sources.feed import parse_feed, quarantined_lines, valid_feed_records
+from clickpulse.sources.tables import log_lines
 from clickpulse.streaming.log_streams import (
     first_visit_changes,
     repair_new_visitor_stream,
@@ -118,15 +119,35 @@ def uv_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> Da
     return run_uv_job(feed_stream(spark, base_dir), folder).read(spark)
 
 
-def log_ingest_stream(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Stream the feed into an append-only log table, one record per ``seq``, and quarantine the rest."""
-    folder = _folder(spark, "log_ingest_stream", out_dir)
+def log_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Stream the feed into an append-only log table, one record per ``seq``, and quarantine the rest.
+
+    Run again with the same ``out_dir``, it appends only what new lines bring.
+    """
+    folder = _folder(spark, "log_ingest_job", out_dir)
     records, bad = feed_records_stream(feed_stream(spark, base_dir))
     _append(bad, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine")
     _append(records, f"{folder}/log", f"{folder}/checkpoint/log")
     return spark.read.parquet(f"{folder}/log")
 
 
+def uv_job_restart(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The visitor job stopped halfway and restarted with one more filter; ends with the same total.
+
+    The first run sees the feed up to about its median ``line_id``. The second
+    resumes from the same checkpoints over the rest, with a filter on the parsed
+    lines that the first didn't have and that keeps every row.
+    """
+    folder = _folder(spark, "uv_job_restart", out_dir)
+    lines = log_lines(spark, base_dir)
+    median = F.lit(lines.select(F.percentile_approx("line_id", 0.5)).first()[0])
+    staged = f"{folder}/feed"
+    lines.where(F.col("line_id") <= median).write.mode("append").parquet(staged)
+    run_uv_job(feed_folder_stream(spark, staged), folder)
+    lines.where(F.col("line_id") > median).write.mode("append").parquet(staged)
+    return run_uv_job(feed_folder_stream(spark, staged), folder, keep=F.col("line_id").isNotNull()).read(spark)
+
+
 def _page_records(spark: SparkSession, base_dir: str) -> DataFrame:
     records, _ = feed_records_stream(feed_stream(spark, base_dir))
     pages = records.where(is_page_record() & F.col("common.mid").isNotNull())

@@ -45,7 +45,7 @@ def log_stream(spark: SparkSession, base_dir: str, max_files_per_trigger: int |
     return stream_table(spark, base_dir, "app_log", LOG_DDL, max_files_per_trigger)
 
 
-def upsert_stream(result: DataFrame, keys: list[str], folder: str, timeout_s: float = 900) -> KeyedResultTable:
+def upsert_stream(result: DataFrame, keys: list[str], folder: str, timeout_s: float | None = None) -> KeyedResultTable:
     """Run an update-mode streaming result into a keyed table until caught up."""
     table = KeyedResultTable(f"{folder}/table", keys)
     writer = (
@@ -130,7 +130,7 @@ def first_visit_changes(entries: DataFrame) -> DataFrame:
     return first.select("mid", "day", F.col("f.ts").alias("ts"), F.col("f.seq").alias("seq"))
 
 
-def run_uv_totals(changes: DataFrame, folder: str, timeout_s: float = 900) -> RunningUvTable:
+def run_uv_totals(changes: DataFrame, folder: str, timeout_s: float | None = None) -> RunningUvTable:
     """Fold a stream of first-visit changes into the running total until caught up."""
     table = RunningUvTable(f"{folder}/uv")
     writer = (

@@ -1,18 +1,14 @@
-"""Structured Streaming jobs over orders: event-time minute counts and a rate-driven generator."""
+"""Structured Streaming jobs over orders: event-time minute counts."""
 
 from __future__ import annotations
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.functions.columns import draw_between
 from clickpulse.schemas import ORDER_INFO_SCHEMA
 from clickpulse.session import scratch_path
-from clickpulse.sources.tables import order_info, user_info
 from clickpulse.streaming.event_time import with_event_time
-from clickpulse.streaming.runner import prefer_rocksdb_state, run_until_caught_up, stream_table
+from clickpulse.streaming.runner import run_until_caught_up, stream_table
 
 
 def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
@@ -46,61 +42,3 @@ def orders_event_time_stream(
     )
     run_until_caught_up(writer)
     return spark.read.parquet(f"{folder}/table")
-
-
-def rate_orders(
-    spark: SparkSession, rows_per_second: int, seed: int = 42, users: int = 1_000_000, partitions: int = 1
-) -> DataFrame:
-    """An endless stream of generated orders at a fixed rate.
-
-    ``create_time`` is the current time when the row is produced, declared
-    as event time with a zero-delay watermark.
-    """
-    ticks = (
-        spark.readStream.format("rate")
-        .option("rowsPerSecond", rows_per_second)
-        .option("numPartitions", partitions)
-        .load()
-    )
-    orders = ticks.select(
-        (F.col("value") + 1).alias("id"),
-        draw_between(seed, "order_user", F.col("value") + 1, 1, users).alias("user_id"),
-        (draw_between(seed, "amount", F.col("value") + 1, 100, 100_000) / 100).cast("double").alias("total_amount"),
-    )
-    return with_event_time(orders, F.current_timestamp(), "create_time", "0 seconds")
-
-
-def order_info_rate_stream(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, rows_per_second: int = 20_000,
-    timeout_s: float = 600,
-) -> DataFrame:
-    """Generate as many orders as the stored order table holds, at a fixed rate, into a table.
-
-    Buyers are drawn among the stored users. The stream runs until that
-    many orders have been written, then stops.
-    """
-    rows = order_info(spark, base_dir).count()
-    users = max(user_info(spark, base_dir).count(), 1)
-    folder = _folder(spark, "order_info_rate_stream", out_dir)
-    prefer_rocksdb_state(spark)
-    query = (
-        rate_orders(spark, rows_per_second, users=users).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")
-        .trigger(processingTime="1 second").start()
-    )
-    deadline = time.monotonic() + timeout_s
-    per_batch: dict[int, int] = {}
-    try:
-        while time.monotonic() < deadline:
-            if query.exception() is not None:
-                raise query.exception()
-            for progress in query.recentProgress:
-                per_batch[progress["batchId"]] = progress["numInputRows"]
-            if sum(per_batch.values()) >= rows:
-                break
-            time.sleep(0.5)
-        else:
-            raise TimeoutError(f"rate stream did not reach {rows} orders in {timeout_s} s")
-    finally:
-        query.stop()
-    return spark.read.parquet(f"{folder}/table").where(F.col("id") <= rows)

@@ -52,13 +52,16 @@ def prefer_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(_STATE_PROVIDER_KEY, _ROCKSDB_PROVIDER)
 
 
-def run_until_caught_up(writer: DataStreamWriter, timeout_s: float = 900) -> None:
-    """Process everything available now, then stop; raise if the query failed or hung."""
+def run_until_caught_up(writer: DataStreamWriter, timeout_s: float | None = None) -> None:
+    """Process everything available now, then stop; raise if the query failed.
+
+    With ``timeout_s`` a query that takes longer is stopped with an error.
+    """
     prefer_rocksdb_state(SparkSession.active())
     query = writer.trigger(availableNow=True).start()
     try:
         finished = query.awaitTermination(timeout_s)
-        if not finished:
+        if timeout_s is not None and not finished:
             raise TimeoutError(f"streaming query {query.name or query.id} did not finish in {timeout_s} s")
     finally:
         query.stop()

@@ -103,8 +103,10 @@ class RunningUvTable:
         out.write.mode("overwrite").parquet(f"{self.total_path}/{BATCH_COL}={batch_id}")
 
     def read(self, spark: SparkSession) -> DataFrame:
-        """The current total: ``(tag, mid, uv)``."""
-        rows = spark.read.schema(TOTAL_SCHEMA).parquet(self.total_path)
+        """The current total ``(tag, mid, uv)``: 0 and no device before the first visit."""
+        rows = self._read(spark, self.total_path, TOTAL_SCHEMA)
+        if rows is None:
+            return spark.createDataFrame([(UV_TAG, None, 0)], "tag string, mid string, uv bigint")
         latest = rows.where(F.col(BATCH_COL) == rows.select(F.max(BATCH_COL)).scalar())
         return latest.select(*TOTAL_COLUMNS)
 

@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_root
-from helpers import assert_same
+from helpers import assert_same, spark_rows
+from pyspark.sql import functions as F
 
 from clickpulse.plans import feed_jobs as fj
 from clickpulse.sources.feed import parse_feed
+from clickpulse.streaming import feed_streams as fs
 
 DIRS = ["sf0.001", "odd"]
 
@@ -15,7 +17,7 @@ DIRS = ["sf0.001", "odd"]
 @pytest.mark.parametrize("name", DIRS)
 def test_ingest_keeps_valid_records_once(spark, tmp_path, name):
     base = str(data_root() / name)
-    log = fj.log_ingest_job(spark, base, out_dir=str(tmp_path))
+    log = fs.log_ingest_job(spark, base, out_dir=str(tmp_path))
     assert log.count() == log.select("seq").distinct().count()
     assert_same(log.select("seq"), base, fj.FEED_RECORD_KEYS_SQL)
 
@@ -63,6 +65,8 @@ def test_fault_lines(spark):
         (12, '{"seq":7,"ts":6,"common":{"mid":"caf\\u00e9","x":1},"start":{"entry":"icon"},"extra":[1]}'),
         (13, '\t{"seq":8,"ts":7,"common":{"mid":"d"},"page":null,"start":{"entry":"icon"}}\r\n'),
     ]
+    good = '{"seq":9,"ts":5,"common":{"mid":"a"},"page":{"page_id":"home"}}'
+    rows += [(20 + i, good + more) for i, more in enumerate([" trailing", good, "}", "," + good, ",1]", "]"])]
     df = spark.createDataFrame(rows, "line_id long, value string")
     parsed = {r.line_id: r for r in parse_feed(df).collect()}
     valid = sorted(k for k, r in parsed.items() if r.reason is None)
@@ -77,7 +81,24 @@ def test_fail_fast_stops(spark, tmp_path):
 
     # A made-up feed with one broken line.
     df = spark.createDataFrame([(1, "{bad")], "line_id long, value string")
-    from clickpulse.plans.feed_jobs import ingest_log
-
+    df.write.parquet(str(tmp_path / "log_lines.parquet"))
     with pytest.raises(PySparkException):
-        ingest_log(df, str(tmp_path / "l"), str(tmp_path / "q"), fail_fast=True)
+        fj.log_quarantine_job(spark, str(tmp_path), str(tmp_path / "out"), fail_fast=True)
+
+
+def test_log_rows_survive_a_trip_through_json(spark):
+    log = spark.read.parquet(str(data_root() / "sf0.001" / "app_log.parquet")).where(
+        "ts IS NOT NULL AND common IS NOT NULL AND (page IS NOT NULL OR start IS NOT NULL)"
+    ).limit(500)
+    lines = log.select(F.col("seq").alias("line_id"), F.to_json(F.struct(*log.columns)).alias("value"))
+    assert spark_rows(parse_feed(lines).where("reason IS NULL").select(*log.columns)) == spark_rows(log)
+
+
+def test_ingest_resumes_without_writing_a_record_twice(spark, tmp_path):
+    lines = spark.read.parquet(str(data_root() / "sf0.001" / "log_lines.parquet"))
+    feed, out = str(tmp_path / "log_lines.parquet"), str(tmp_path / "out")
+    lines.where("line_id % 2 = 0").write.parquet(feed)
+    fs.log_ingest_job(spark, str(tmp_path), out)
+    lines.where("line_id % 3 > 0 OR line_id % 2 = 1").write.mode("append").parquet(feed)
+    log = fs.log_ingest_job(spark, str(tmp_path), out)
+    assert_same(log.select("seq"), str(data_root() / "sf0.001"), fj.FEED_RECORD_KEYS_SQL)

@@ -7,14 +7,15 @@ from conftest import data_root
 from helpers import spark_rows
 
 from clickpulse.operators import counts, visitors, windows
-from clickpulse.plans import feed_jobs, order_queries
+from clickpulse.plans import order_queries
 from clickpulse.streaming import feed_streams as fs
+from clickpulse.streaming.runner import run_until_caught_up
 
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def ingested(request, spark, tmp_path_factory):
     base = str(data_root() / request.param)
-    log = feed_jobs.log_ingest_job(spark, base, out_dir=str(tmp_path_factory.mktemp("ingest")))
+    log = fs.log_ingest_job(spark, base, out_dir=str(tmp_path_factory.mktemp("ingest")))
     return base, log
 
 
@@ -37,10 +38,19 @@ def test_device_window_views_job(spark, tmp_path, ingested):
     assert spark_rows(got) == spark_rows(windows.tumbling_count(log, 10_000))
 
 
-def test_log_ingest_stream(spark, tmp_path, ingested):
-    base, log = ingested
-    got = fs.log_ingest_stream(spark, base, out_dir=str(tmp_path))
-    assert spark_rows(got) == spark_rows(log)
+def test_no_entries_give_a_total_of_zero(spark, tmp_path):
+    # A made-up feed with a launch but no page.
+    line = '{"seq":1,"ts":5,"common":{"mid":"a"},"start":{"entry":"icon"}}'
+    lines = spark.createDataFrame([(1, line)], "line_id long, value string")
+    lines.write.parquet(str(tmp_path / "log_lines.parquet"))
+    assert list(map(tuple, fs.uv_job(spark, str(tmp_path), str(tmp_path / "out")).collect())) == [("uv", None, 0)]
+
+
+def test_optional_time_limit_stops_a_stream(spark, tmp_path):
+    base = str(data_root() / "sf0.001")
+    writer = fs.feed_stream(spark, base).writeStream.format("noop").option("checkpointLocation", str(tmp_path))
+    with pytest.raises(TimeoutError):
+        run_until_caught_up(writer, timeout_s=0.001)
 
 
 def test_word_count_job(spark, tmp_path):
@@ -49,10 +59,10 @@ def test_word_count_job(spark, tmp_path):
     assert spark_rows(got) == spark_rows(order_queries.text_word_count(spark, base))
 
 
-@pytest.mark.parametrize("job", ["uv_job", "device_views_job", "device_window_views_job", "word_count_job"])
+@pytest.mark.parametrize("job", ["uv_job", "uv_job_restart", "device_views_job", "device_window_views_job", "word_count_job"])
 def test_feed_stream_reference_sql(spark, tmp_path, job):
     from helpers import assert_same
 
     base = str(data_root() / "odd")
     out = getattr(fs, job)(spark, base, out_dir=str(tmp_path))
-    assert_same(out, base, getattr(fs, f"{job.upper()}_SQL"))
+    assert_same(out, base, getattr(fs, f"{job.removesuffix('_restart').upper()}_SQL"))
