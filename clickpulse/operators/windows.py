@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from clickpulse.functions.columns import utc_text, window_floor
 from clickpulse.operators.counts import valid_pages
 from clickpulse.operators.records import valid_records
-from clickpulse.operators.sequence import lag_within_key, number_rows
+from clickpulse.operators.sequence import number_rows
 
 SECOND_MS = 1_000
 HOUR_S = 3_600
@@ -155,24 +155,16 @@ def rolling_pane_sum_timed(log: DataFrame, size_s: int = HOUR_S) -> DataFrame:
 def count_with_idle_expiry(log: DataFrame, idle_ms: int = DAY_MS) -> DataFrame:
     """A running record count per device that restarts after more than ``idle_ms`` idle.
 
-    Output ``(mid, cnt, since_ts)`` for the current run of each device. In
-    ``(mid, ts, seq)`` order a record restarts the count when it is the
-    device's first or follows its predecessor by more than ``idle_ms``. With
-    every record numbered in that order, the current run holds the records
-    from the device's last restart to its last record, so only per-device
-    aggregates are needed. The lag and the numbering come from one
-    range-partitioned pass, which splits a hot device over many tasks.
+    Output ``(mid, cnt, since_ts)`` for the current run of each device. Records
+    less than ``idle_ms`` apart never restart a count, so they are first counted
+    per device and stretch of that length; restarts lie between stretches.
     """
     recs = valid_records(log, F.col("common.mid").alias("mid"), "ts")
-    numbered = lag_within_key(recs, "mid", ["ts", "seq"], "ts", "prev_ts", pos_col="pos").withColumn(
-        "restart", ~F.col("has_prev") | ((F.col("ts") - F.col("prev_ts")) > idle_ms)
-    )
-    restart_pos = F.when(F.col("restart"), F.col("pos"))
-    per_device = numbered.groupBy("mid").agg(
-        F.max("pos").alias("last_pos"),
-        F.max(restart_pos).alias("restart_pos"),
-        F.max_by(F.when(F.col("restart"), F.col("ts")), restart_pos).alias("since_ts"),
-    )
-    return per_device.select(
-        "mid", (F.col("last_pos") - F.col("restart_pos") + 1).alias("cnt"), "since_ts"
-    )
+    stretches = recs.groupBy("mid", F.floor(F.col("ts") / idle_ms).alias("stretch")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")
+    )
+    device = Window.partitionBy("mid")
+    before = F.lag("last").over(device.orderBy("stretch"))
+    marked = stretches.withColumn("restart", F.when(before.isNull() | (F.col("first") - before > idle_ms), F.col("first")))
+    current = marked.withColumn("since_ts", F.max("restart").over(device)).where(F.col("first") >= F.col("since_ts"))
+    return current.groupBy("mid", "since_ts").agg(F.sum("n").alias("cnt")).select("mid", "cnt", "since_ts")
