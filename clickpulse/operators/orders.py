@@ -7,7 +7,7 @@ profile join: the join then sees one row per user and cannot skew.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import utc_day
@@ -91,3 +91,47 @@ def orders_event_time(orders: DataFrame) -> DataFrame:
     return kept.groupBy(F.window("create_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "amount")
+
+
+def orders_by_source(orders: DataFrame, log: DataFrame, block_minutes: int = 10) -> DataFrame:
+    """``(day, source_type, orders, buyers, amount)``: orders by what last led their buyer to a product.
+
+    An order is credited to the source of its buyer's last product view at or
+    before it, however long ago; without one, or without a buyer, to null.
+    Views and orders meet in blocks of time of one buyer, so a busy buyer is
+    spread over many tasks; only the last view of each block passes to later ones.
+    """
+    views = log.where(
+        F.col("start").isNull() & F.col("ts").isNotNull() & F.col("common.uid").isNotNull()
+        & F.col("page.source_type").isNotNull()
+    )
+    views = views.select(
+        F.col("common.uid").alias("buyer"),
+        (F.col("ts") * 1000).alias("at"),
+        F.struct("ts", "seq", F.col("page.source_type").alias("source_type")).alias("view"),
+    )
+    once = one_per_order(orders, "user_id", "total_amount", "create_time").withColumn("order_day", order_day())
+    bought = once.where(F.col("user_id").isNotNull()).select(
+        F.col("user_id").cast("string").alias("buyer"), F.unix_micros("create_time").alias("at"),
+        F.struct("order_day", "user_id", "total_amount").alias("bought"),
+    )
+    block = F.floor(F.col("at") / (block_minutes * 60_000_000)).alias("block")
+    both = views.join(bought.select("buyer").distinct(), "buyer", "left_semi").unionByName(bought, allowMissingColumns=True)
+    both = both.select("*", block)
+    # Without a frame of rows, the window takes in everything at the same time too.
+    so_far = Window.partitionBy("buyer", "block").orderBy("at")
+    earlier_blocks = Window.partitionBy("buyer").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = both.groupBy("buyer", "block").agg(F.max("view").alias("view"))
+    carried = carried.select("buyer", "block", F.max("view").over(earlier_blocks).alias("carried"))
+    seen = both.withColumn("seen", F.max("view").over(so_far)).where(F.col("bought").isNotNull())
+    credited = seen.join(carried, ["buyer", "block"]).select(
+        "bought.*", F.coalesce("seen", "carried")["source_type"].alias("source_type")
+    )
+    unknown = once.where(F.col("user_id").isNull()).select(
+        "order_day", "user_id", "total_amount", F.lit(None).cast("string").alias("source_type")
+    )
+    return credited.unionByName(unknown).groupBy(F.col("order_day").alias("day"), "source_type").agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.countDistinct("user_id").alias("buyers"),
+        F.sum("total_amount").alias("amount"),
+    )

@@ -83,3 +83,28 @@ def common_with_day(log: DataFrame, view_name: str | None = "common_table") -> D
     if view_name:
         table.createOrReplaceTempView(view_name)
     return table
+
+
+def split_log(log: DataFrame) -> dict[str, DataFrame]:
+    """The log's launches, pages, impressions, actions and errors, each as rows of their own.
+
+    Each row has its record's ``seq``, ``ts``, ``common`` and ``day`` and, under
+    the name of its kind, the object itself. Every kind reads only its own
+    column besides these; copies of a record count once, equal list elements all.
+    """
+
+    def rows(kind: str, column: str, kept: F.Column) -> DataFrame:
+        records = log.where(kept).select("seq", "ts", "common", utc_day("ts").alias("day"), F.col(column).alias(kind))
+        return one_per_seq(records)
+
+    def elements(kind: str, column: str) -> DataFrame:
+        each = rows(kind, column, F.size(column) > 0)
+        return each.withColumn(kind, F.explode(kind)).where(F.col(kind).isNotNull())
+
+    return {
+        "start": rows("start", "start", F.col("start").isNotNull()),
+        "page": rows("page", "page", is_page_record()),
+        "display": elements("display", "displays"),
+        "action": elements("action", "actions"),
+        "error": rows("error", "err", F.col("err").isNotNull()),
+    }

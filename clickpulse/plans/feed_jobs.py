@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators.records import flatten_common, one_per_seq
+from clickpulse.operators.traffic import traffic_report
 from clickpulse.schemas import COMMON_TABLE_COLUMNS
 from clickpulse.session import scratch_path
 from clickpulse.sources.feed import (
@@ -97,7 +98,8 @@ SELECT DISTINCT ON (seq) CAST(v ->> '$.seq' AS BIGINT) AS seq, CAST(v ->> '$.ts'
        v ->> '$.common.mid' AS mid,
        coalesce(json_type(v, '$.page') = 'OBJECT', false) AS has_page,
        coalesce(json_type(v, '$.start') = 'OBJECT' AND len(json_keys(v, '$.start')) > 0, false) AS has_start,
-       v ->> '$.page.last_page_id' AS last_page_id
+       v ->> '$.page.last_page_id' AS last_page_id,
+       TRY_CAST(v ->> '$.page.during_time' AS BIGINT) AS during_time
 FROM (SELECT {_TRIMMED} AS v FROM log_lines WHERE value IS NOT NULL AND {_FEED_OK})
 """
 AREA_COUNT_JOB_SQL = f"""
@@ -178,3 +180,22 @@ def day_device_count_job(spark: SparkSession, base_dir: str, out_dir: str | None
     return _sql_demo(
         spark, base_dir, DAY_DEVICE_COUNT_QUERY, DAY_DEVICE_COUNT_SINK, ["day", "mid"], "day_device_count", out_dir
     )
+
+
+TRAFFIC_REPORT_JOB_SQL = f"""
+WITH c AS ({COMMON_TABLE_JOB_SQL}), r AS (
+  SELECT r.*, c.* EXCLUDE (seq, mid) FROM ({FEED_RECORDS_SQL}) r JOIN c ON r.seq = c.seq WHERE r.mid IS NOT NULL
+), f AS (SELECT mid, arg_min(day, (ts, seq)) AS first_day FROM r WHERE is_new = '1' GROUP BY mid)
+SELECT day, vc, ch, ar, CASE WHEN day = first_day THEN '1' ELSE '0' END AS is_new, count(DISTINCT mid) AS devices,
+       count(*) FILTER (coalesce(last_page_id, '') = '') AS entries, count(*) AS views,
+       CAST(coalesce(sum(during_time), 0) AS BIGINT) AS during_ms
+FROM r LEFT JOIN f USING (mid) WHERE has_page AND NOT has_start GROUP BY 1, 2, 3, 4, 5
+"""
+
+
+def traffic_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the feed's daily traffic per version, channel, area and new or returning device as a table."""
+    recs, _ = ingest_feed(_feed(spark, base_dir))
+    path = _out(spark, "traffic_report", out_dir)
+    write_table(traffic_report(recs), path)
+    return spark.read.parquet(path)

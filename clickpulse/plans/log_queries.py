@@ -9,8 +9,9 @@ run both and compare.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from clickpulse.operators import approx, arrivals, counts, distinct, records, visitors, windows
+from clickpulse.operators import approx, arrivals, counts, distinct, people, records, sessions, visitors, windows
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import app_log
@@ -51,9 +52,13 @@ def entry_pages(spark: SparkSession, base_dir: str) -> DataFrame:
 DEDUP_LOG_SQL = "SELECT DISTINCT ON (seq) * FROM app_log"
 
 
-def dedup_log(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Write the log once per record to a table (a rerun replaces it) and read it back."""
-    path = scratch_path(spark, "dedup_log")
+def _out(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
+
+
+def dedup_log(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the log once per record to a table and read it back; a rerun with the same ``out_dir`` replaces it."""
+    path = _out(spark, "dedup_log", out_dir)
     write_table(records.dedup_log(app_log(spark, base_dir)), path)
     return spark.read.parquet(path)
 
@@ -71,6 +76,100 @@ def common_with_day(spark: SparkSession, base_dir: str) -> DataFrame:
     return records.common_with_day(app_log(spark, base_dir), view_name="common_table")
 
 
+LOG_SPLIT_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (seq) *, {_DAY} AS day FROM app_log), k AS (
+  SELECT 'start' AS kind, day, seq FROM r WHERE start IS NOT NULL
+  UNION ALL SELECT 'page', day, seq FROM r WHERE {_PAGE}
+  UNION ALL SELECT 'display', day, seq FROM (SELECT day, seq, unnest(displays) AS e FROM r) WHERE e IS NOT NULL
+  UNION ALL SELECT 'action', day, seq FROM (SELECT day, seq, unnest(actions) AS e FROM r) WHERE e IS NOT NULL
+  UNION ALL SELECT 'error', day, seq FROM r WHERE err IS NOT NULL
+)
+SELECT kind, day, count(*) AS cnt, count(DISTINCT seq) AS records FROM k GROUP BY kind, day
+"""
+
+
+def log_split(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write launches, pages, impressions, actions and errors as tables; count their rows and records per day.
+
+    The tables are named after their kind; a rerun with the same ``out_dir`` replaces them.
+    """
+    folder = _out(spark, "log_split", out_dir)
+    written = None
+    for kind, rows in records.split_log(app_log(spark, base_dir)).items():
+        write_table(rows, f"{folder}/{kind}")
+        stored = spark.read.parquet(f"{folder}/{kind}").groupBy("day", "seq").agg(F.count("*").alias("n"))
+        daily = stored.groupBy(F.lit(kind).alias("kind"), "day").agg(F.sum("n").alias("cnt"), F.count("*").alias("records"))
+        written = daily if written is None else written.unionByName(daily)
+    return written
+
+
+# --- sessions and persons --------------------------------------------------------
+
+# Each page record with the one it follows, then with the first of its session and
+# the funnel pages reached so far.
+_SESSION_PAGES = f"""
+WITH RECURSIVE p AS (
+  SELECT DISTINCT ON (seq) seq, ts, common, page.page_id AS page_id, page.last_page_id AS last_page_id,
+         page.during_time AS during_time
+  FROM app_log WHERE {_PAGE} AND ts IS NOT NULL AND common.mid IS NOT NULL
+), linked AS (
+  SELECT p.seq, any_value(p.page_id) AS page_id, min(q.seq) AS up
+  FROM p LEFT JOIN p q ON q.common IS NOT DISTINCT FROM p.common AND q.during_time > 0
+    AND q.ts + q.during_time = p.ts AND q.page_id = p.last_page_id AND q.page_id <> ''
+  GROUP BY p.seq
+), walk AS (
+  SELECT seq, seq AS first_seq, CASE WHEN page_id = 'good_detail' THEN 1 ELSE 0 END AS reached
+  FROM linked WHERE up IS NULL
+  UNION ALL
+  SELECT l.seq, w.first_seq,
+         w.reached + CASE WHEN l.page_id = ['good_detail', 'cart', 'trade', 'payment'][w.reached + 1] THEN 1 ELSE 0 END
+  FROM walk w JOIN linked l ON l.up = w.seq
+)
+"""
+SESSION_TABLE_SQL = f"""{_SESSION_PAGES}
+SELECT first_seq, any_value(common.mid) AS mid, min(ts) AS start_ts, arg_min(coalesce(page_id, ''), ts) AS entry_page,
+       arg_max(coalesce(page_id, ''), (ts, seq)) AS exit_page, count(*) AS pages,
+       CAST(coalesce(sum(during_time), 0) AS BIGINT) AS during_ms
+FROM walk JOIN p USING (seq) GROUP BY first_seq
+"""
+SESSION_FUNNEL_SQL = f"""{_SESSION_PAGES},
+s AS (SELECT first_seq, min(ts) AS ts, max(reached) AS reached FROM walk JOIN p USING (seq) GROUP BY first_seq)
+SELECT {_DAY} AS day, count(*) AS sessions, count(*) FILTER (reached >= 1) AS good_detail,
+       count(*) FILTER (reached >= 2) AS cart, count(*) FILTER (reached >= 3) AS trade,
+       count(*) FILTER (reached >= 4) AS payment
+FROM s GROUP BY 1
+"""
+
+
+def session_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the sessions of the log as a table and read it back."""
+    path = _out(spark, "sessions", out_dir)
+    write_table(sessions.session_table(app_log(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
+def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sessions per day that reach product detail, cart, checkout and payment in that order."""
+    return sessions.session_funnel(app_log(spark, base_dir))
+
+
+PERSON_DEVICES_SQL = f"""
+WITH RECURSIVE d AS (SELECT DISTINCT common.mid AS mid, common.uid AS uid FROM {_V}),
+links AS (SELECT DISTINCT a.mid, b.mid AS other FROM d a JOIN d b ON a.uid = b.uid AND a.uid <> ''),
+reach AS (
+  SELECT DISTINCT mid, mid AS other FROM d
+  UNION
+  SELECT r.mid, l.other FROM reach r JOIN links l ON l.mid = r.other
+)
+SELECT mid, min(other) AS person FROM reach GROUP BY mid
+"""
+
+
+def person_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each device with the person that shared logins make it part of."""
+    return people.person_devices(app_log(spark, base_dir))
+
+
 # --- counts --------------------------------------------------------------------
 
 PAGE_COUNT_BY_MID_SQL = f"SELECT common.mid AS mid, count(*) AS cnt FROM {_V} WHERE {_PAGE} GROUP BY 1"

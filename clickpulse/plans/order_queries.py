@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from clickpulse.operators import approx, counts, orders
-from clickpulse.sources.tables import order_info, read_table, spread_for_cpu, user_info
+from clickpulse.sources.tables import app_log, order_info, read_table, spread_for_cpu, user_info
 
 _ORDERS = "(SELECT DISTINCT ON (id) * FROM order_info) o"
 _ORDER_DAY = "strftime(create_time AT TIME ZONE 'UTC', '%Y%m%d')"
@@ -108,3 +108,23 @@ SELECT word, count(*) AS cnt FROM (
 def text_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """The word count over the app's free-text feedback lines."""
     return counts.word_count(spread_for_cpu(read_table(spark, base_dir, "text_lines").select("value")), text_col="value")
+
+
+ORDERS_BY_SOURCE_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT common.uid AS uid, ts, seq, page.source_type AS source_type FROM app_log
+  WHERE start IS NULL AND ts IS NOT NULL AND common.uid IS NOT NULL AND page.source_type IS NOT NULL
+), credited AS (
+  SELECT o.id, arg_max(v.source_type, (v.ts, v.seq)) AS source_type
+  FROM {_ORDERS} JOIN v ON v.uid = CAST(o.user_id AS VARCHAR) AND v.ts * 1000 <= epoch_us(o.create_time)
+  GROUP BY o.id
+)
+SELECT {_ORDER_DAY} AS day, source_type, count(*) AS orders, count(DISTINCT user_id) AS buyers,
+       sum(total_amount) AS amount
+FROM {_ORDERS} LEFT JOIN credited USING (id) GROUP BY 1, 2
+"""
+
+
+def orders_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, buyers and spend per day and source of the buyer's last product view."""
+    return orders.orders_by_source(order_info(spark, base_dir), app_log(spark, base_dir))

@@ -1,10 +1,13 @@
 """Sinks: positional binding to declared columns, table writes and keyed upserts.
 
-A keyed result table is kept log-structured: every micro-batch writes its
-changed keys into its own ``_batch=<id>`` folder, replacing that folder if
-the batch is replayed after a failure, and readers take the row of the
-latest batch per key. That gives exactly-once upserts on plain Parquet,
-without a transactional table format.
+A keyed result table is a fixed set of folders. Each micro-batch writes its
+changed keys into the next of a few batch folders; after the last one, all
+rows still current are merged into one folder, and the batch folders are used
+again. Two merged folders take turns, so the older one and the batch folders
+stay whole while a merge is written, and a batch replayed after a failure gives
+the same rows. Every row carries its batch, and readers take the latest one of
+each key. That gives exactly-once upserts on plain Parquet, without a
+transactional table format, and a table that stays small however long a stream runs.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch"
+PART_COL = "_part"
 
 
 def bind_by_position(df: DataFrame, columns: Sequence[tuple[str, str]]) -> DataFrame:
@@ -51,27 +55,41 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> N
 
 
 class KeyedResultTable:
-    """An upsert sink keyed by ``keys``; use ``write_batch`` as a ``foreachBatch`` function."""
+    """An upsert sink keyed by ``keys``; use ``write_batch`` as a ``foreachBatch`` function.
 
-    def __init__(self, path: str, keys: Sequence[str]):
+    ``merge_every`` batches are merged at a time; keep it the same for one
+    ``path``. Read the table between micro-batches: a reader that meets a folder
+    just being replaced has to read again.
+    """
+
+    def __init__(self, path: str, keys: Sequence[str], merge_every: int = 10):
         self.path = path
         self.keys = list(keys)
+        self.merge_every = merge_every
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Write one micro-batch's changed rows; a replayed batch replaces its folder."""
-        batch.write.mode("overwrite").parquet(f"{self.path}/{BATCH_COL}={batch_id}")
+        """Write one micro-batch's changed rows; a replayed batch replaces its own."""
+        turn, place = divmod(batch_id, self.merge_every)
+        rows = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
+        rows.write.mode("overwrite").parquet(f"{self.path}/{PART_COL}=batch-{place}")
+        if place == self.merge_every - 1:
+            target = f"merged-{turn % 2}"
+            stored = batch.sparkSession.read.parquet(self.path).where(F.col(PART_COL) != target)
+            self._latest(stored).drop(PART_COL).write.mode("overwrite").parquet(f"{self.path}/{PART_COL}={target}")
 
     def upsert(self, df: DataFrame, version: int) -> None:
         """Upsert a batch of rows outside a stream, as version ``version``."""
         self.write_batch(df, version)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table: for each key, its row from the latest batch."""
-        rows = spark.read.parquet(self.path)
-        value_cols = [c for c in rows.columns if c != BATCH_COL]
+    def _latest(self, rows: DataFrame) -> DataFrame:
+        """For each key, its row from the latest batch; without keys, the rows of the latest batch."""
         if not self.keys:
-            latest = rows.where(F.col(BATCH_COL) == rows.select(F.max(BATCH_COL)).scalar())
-            return latest.select(*value_cols)
+            newest = F.struct(BATCH_COL, PART_COL)
+            last = rows.select(F.max(newest).alias("last")).select("last.*")
+            return rows.join(F.broadcast(last), [BATCH_COL, PART_COL], "left_semi")
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
-        ranked = rows.withColumn("_rank", F.row_number().over(newest))
-        return ranked.where(F.col("_rank") == 1).select(*value_cols)
+        return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """The current table."""
+        return self._latest(spark.read.parquet(self.path)).drop(BATCH_COL, PART_COL)

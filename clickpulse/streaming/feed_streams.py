@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import is_entry_page, is_page_record, space_words, utc_day, window_floor
-from clickpulse.plans.feed_jobs import FEED_RECORDS_SQL
+from clickpulse.plans.feed_jobs import COMMON_TABLE_JOB_SQL, FEED_RECORDS_SQL
 from clickpulse.schemas import FEED_SCHEMA
 from clickpulse.session import scratch_path
 from clickpulse.sources.feed import parse_feed, quarantined_lines, valid_feed_records
@@ -56,6 +56,14 @@ SELECT word, count(*) AS cnt FROM (
 ) WHERE word <> '' GROUP BY word
 """
 
+PROFILE_FIELDS = ["uid", "vc", "ch", "os", "ar", "md", "ba"]
+DEVICE_PROFILE_JOB_SQL = f"""
+SELECT r.mid, min(ts) AS first_ts, max(ts) AS last_ts,
+       {", ".join(f"arg_max({name}, (ts, r.seq)) AS {name}" for name in PROFILE_FIELDS)}
+FROM ({FEED_RECORDS_SQL}) r JOIN ({COMMON_TABLE_JOB_SQL}) c ON r.seq = c.seq
+WHERE r.mid IS NOT NULL GROUP BY r.mid
+"""
+
 REPAIRED_DDL = "seq bigint, ts bigint, mid string, is_new string, day string, entry boolean"
 
 
@@ -160,6 +168,29 @@ def device_views_job(spark: SparkSession, base_dir: str, out_dir: str | None = N
     return upsert_stream(result, ["mid"], _folder(spark, "device_views_job", out_dir)).read(spark)
 
 
+def device_profiles(records: DataFrame) -> DataFrame:
+    """Per device its first and last time and, field by field, the latest context that is not null."""
+    device = records.where(F.col("common.mid").isNotNull()).select("seq", "ts", "common.*")
+
+    def latest(name: str) -> Column:
+        return F.max(F.when(F.col(name).isNotNull(), F.struct("ts", "seq", name)))[name].alias(name)
+
+    return device.groupBy("mid").agg(
+        F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"), *[latest(name) for name in PROFILE_FIELDS]
+    )
+
+
+def device_profile_job(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Each device's latest known user, version, channel and area from the feed stream, upserted per device.
+
+    Copies change nothing, so none are looked for, and the state is one row per device.
+    """
+    records = valid_feed_records(parse_feed(feed_stream(spark, base_dir, max_files_per_trigger)))
+    return upsert_stream(device_profiles(records), ["mid"], _folder(spark, "device_profile_job", out_dir)).read(spark)
+
+
 def merge_salts(salted: DataFrame) -> DataFrame:
     """Sum salted partial counts ``(mid, window_end, salt, n)`` into ``(mid, cnt, window_end)``."""
     merged = salted.groupBy("mid", "window_end").agg(F.sum("n").cast("bigint").alias("cnt"))

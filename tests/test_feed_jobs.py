@@ -32,7 +32,7 @@ def test_quarantine_matches_rules(spark, tmp_path, name):
 
 @pytest.mark.parametrize("name", DIRS)
 @pytest.mark.parametrize(
-    "job", ["common_table_job", "area_count_job", "channel_area_count_job", "day_device_count_job"]
+    "job", ["common_table_job", "area_count_job", "channel_area_count_job", "day_device_count_job", "traffic_report_job"]
 )
 def test_common_table_jobs(spark, tmp_path, name, job):
     base = str(data_root() / name)

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 from conftest import data_root
-from helpers import spark_rows
+from helpers import assert_same, spark_rows
 
 from clickpulse.operators import counts, visitors, windows
 from clickpulse.plans import order_queries
@@ -59,10 +59,19 @@ def test_word_count_job(spark, tmp_path):
     assert spark_rows(got) == spark_rows(order_queries.text_word_count(spark, base))
 
 
-@pytest.mark.parametrize("job", ["uv_job", "uv_job_restart", "device_views_job", "device_window_views_job", "word_count_job"])
-def test_feed_stream_reference_sql(spark, tmp_path, job):
-    from helpers import assert_same
+def test_device_profiles_do_not_depend_on_the_order_of_lines(spark, tmp_path):
+    base = str(data_root() / "odd")
+    feed = str(tmp_path / "log_lines.parquet")
+    lines = fs.log_lines(spark, base)
+    for part in (2, 0, 1):
+        lines.where(f"line_id % 3 = {part}").coalesce(1).write.mode("append").parquet(feed)
+        # Each run resumes from the checkpoint of the one before it.
+        got = fs.device_profile_job(spark, str(tmp_path), str(tmp_path / "out"), max_files_per_trigger=1)
+    assert_same(got, base, fs.DEVICE_PROFILE_JOB_SQL)
 
+
+@pytest.mark.parametrize("job", ["uv_job", "uv_job_restart", "device_views_job", "device_window_views_job", "word_count_job", "device_profile_job"])
+def test_feed_stream_reference_sql(spark, tmp_path, job):
     base = str(data_root() / "odd")
     out = getattr(fs, job)(spark, base, out_dir=str(tmp_path))
     assert_same(out, base, getattr(fs, f"{job.removesuffix('_restart').upper()}_SQL"))

@@ -40,6 +40,10 @@ EXACT = [
     "late_arrivals",
     "sku_daily_activity",
     "device_retention",
+    "log_split",
+    "session_table",
+    "session_funnel",
+    "person_devices",
 ]
 
 # Queries whose rows must equal another query's SQL result.

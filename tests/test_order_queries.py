@@ -16,6 +16,7 @@ EXACT = [
     "orders_event_time",
     "document_word_count",
     "text_word_count",
+    "orders_by_source",
 ]
 
 

@@ -31,3 +31,19 @@ def test_keyed_table_keeps_latest_batch_per_key(spark, tmp_path):
     table.upsert(spark.createDataFrame([("a", 6)], "mid string, cnt long"), 1)
     rows = {r.mid: r.cnt for r in table.read(spark).collect()}
     assert rows == {"a": 6, "b": 1}
+
+
+@pytest.mark.parametrize("keys", [["mid"], []])
+def test_keyed_table_merges_old_batches(spark, tmp_path, keys):
+    table = KeyedResultTable(str(tmp_path / "k"), keys, merge_every=3)
+    expected = {}
+    for batch in range(14):
+        changed = {f"m{batch % 5}": batch, "hot": batch}
+        expected = expected | changed if keys else changed
+        rows = spark.createDataFrame(list(changed.items()), "mid string, cnt long").coalesce(1)
+        # Every batch is written twice, as after a failure.
+        table.write_batch(rows, batch)
+        table.write_batch(rows, batch)
+        assert {r.mid: r.cnt for r in table.read(spark).collect()} == expected
+        assert table.read(spark).count() == len(expected)
+    assert len(list((tmp_path / "k").iterdir())) == 5
