@@ -2,7 +2,7 @@
 
 The flagship visitor job runs as two chained streaming queries sharing a
 folder: the first parses and validates lines, quarantines invalid ones,
-drops redelivered copies and repairs new-visitor flags, appending repaired
+drops redelivered copies and repairs new-visitor flags, writing repaired
 records to a table; the second streams that table, keeps each device-day's
 first entry and folds changes into the running total. Both keep their
 progress and state in checkpoints, so a stopped job resumes where it left
@@ -115,8 +115,7 @@ def run_uv_job(lines: DataFrame, folder: str, keep: Column | None = None) -> Run
         utc_day("ts").alias("day"),
         is_entry_page().alias("entry"),
     )
-    _append(repair_new_visitor_stream(narrow), f"{folder}/repaired", f"{folder}/checkpoint/repaired")
-    repaired = stream_folder(spark, f"{folder}/repaired", REPAIRED_DDL)
+    repaired = stream_folder(spark, repair_new_visitor_stream(narrow, f"{folder}/flags"), REPAIRED_DDL)
     entries = repaired.where(F.col("entry") & F.col("mid").isNotNull())
     return run_uv_totals(first_visit_changes(entries), f"{folder}/visits")
 

@@ -24,9 +24,10 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from clickpulse.functions.columns import is_entry_page, is_page_record, is_valid_record, utc_day
 from clickpulse.operators.distinct import WANDOUJIA_CHANNEL, WEB_CHANNEL
+from clickpulse.operators.visitors import first_flags
 from clickpulse.schemas import LOG_DDL
 from clickpulse.session import scratch_path
-from clickpulse.sources.sinks import KeyedResultTable
+from clickpulse.sources.sinks import BATCH_COL, KeyedResultTable
 from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 from clickpulse.streaming.uv_state import RunningUvTable
@@ -205,47 +206,55 @@ def stream_tumbling_count_salted(
     return spark.read.parquet(f"{folder}/table")
 
 
-def _keep_first_flag(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per device: the first flagged record ever seen keeps ``"1"``, later ones get ``"0"``.
+class FlagRepair:
+    """A ``foreachBatch`` sink that leaves ``is_new = "1"`` on each device's first flagged record only.
 
-    Within a micro-batch records are taken in ``(ts, seq)`` order, across all
-    chunks of the key; across batches, arrival order decides. The state
-    never expires.
+    Records have ``seq, ts, mid, is_new``, one per ``seq``; other columns and
+    records without a device pass unchanged. Within a micro-batch the least
+    ``(ts, seq)`` is first, across micro-batches the earliest arrival. Three
+    tables under ``path`` hold the received records, the record that keeps the
+    flag of each device, and the repaired records. A replayed batch replaces its own.
     """
-    rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "seq"], kind="stable")
-    rows = rows.assign(is_new="0")
-    if not state.exists:
-        rows.iloc[0, rows.columns.get_loc("is_new")] = "1"
-        state.update((int(rows.iloc[0]["ts"]), int(rows.iloc[0]["seq"])))
-    yield rows
 
-
-def repair_new_visitor_stream(records: DataFrame) -> DataFrame:
-    """Repair ``is_new`` on a stream of records with ``seq, ts, mid, is_new``, one per ``seq``.
-
-    Other columns pass through. Only flagged records go through per-device
-    state; the rest are unioned back unchanged, so the hot device's
-    unflagged records never gather in one task.
-    """
-    flagged = records.where(F.col("is_new") == "1").groupBy("mid").applyInPandasWithState(
-        _keep_first_flag, records.schema, "ts long, seq long", "append", GroupStateTimeout.NoTimeout
+    def __init__(self, path: str):
+        self.received = f"{path}/received"
+        self.flagged = f"{path}/flagged"
+        self.repaired = f"{path}/repaired"
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Repair one micro-batch, which is written once and then read from its files."""
+        spark = batch.sparkSession
+        own = f"{BATCH_COL}={batch_id}"
+        batch.write.mode("overwrite").parquet(f"{self.received}/{own}")
+        records = spark.read.schema(batch.schema).parquet(f"{self.received}/{own}")
+        first = first_flags(records.where(F.col("mid").isNotNull())).select("mid", "seq")
+        if batch_id > 0:
+            earlier = spark.read.schema(f"mid string, seq bigint, {BATCH_COL} bigint").parquet(self.flagged)
+            first = first.join(earlier.where(F.col(BATCH_COL) < batch_id), "mid", "left_anti")
+        first.write.mode("overwrite").parquet(f"{self.flagged}/{own}")
+        kept = spark.read.schema("seq bigint").parquet(f"{self.flagged}/{own}").withColumn("_kept", F.lit(True))
+        loses = (F.col("is_new") == "1") & F.col("mid").isNotNull() & F.col("_kept").isNull()
+        repaired = records.join(kept, "seq", "left").withColumn("is_new", F.when(loses, "0").otherwise(F.col("is_new")))
+        repaired.select(*batch.columns).write.mode("overwrite").parquet(f"{self.repaired}/{own}")
+
+
+def repair_new_visitor_stream(records: DataFrame, folder: str) -> str:
+    """Repair the flags of a stream of records until caught up; return the path of the repaired ones."""
+    repair = FlagRepair(folder)
+    run_until_caught_up(
+        records.writeStream.foreachBatch(repair.write_batch).option("checkpointLocation", f"{folder}/checkpoint")
     )
-    rest = records.where(F.col("is_new").isNull() | (F.col("is_new") != "1"))
-    return rest.unionByName(flagged)
+    return repair.repaired
 
 
-def stream_fix_new_visitor(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Repaired new-visitor flags over a stream, appended to a table: ``(seq, mid, ts, is_new)``."""
-    log = log_stream(spark, base_dir)
-    recs = valid_stream_records(log, "ts", F.col("common.mid").alias("mid"), F.col("common.is_new").alias("is_new"))
-    recs = recs.select("seq", "ts", "mid", "is_new")
-    folder = _folder(spark, "stream_fix_new_visitor", out_dir)
-    writer = (
-        repair_new_visitor_stream(recs).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")
-    )
-    run_until_caught_up(writer)
-    return spark.read.parquet(f"{folder}/table").select("seq", "mid", "ts", "is_new")
+def stream_fix_new_visitor(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
+) -> DataFrame:
+    """Repaired new-visitor flags over a stream, written to a table: ``(seq, mid, ts, is_new)``."""
+    log = log_stream(spark, base_dir, max_files_per_trigger)
+    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new"))
+    path = repair_new_visitor_stream(recs, _folder(spark, "stream_fix_new_visitor", out_dir))
+    return spark.read.parquet(path).select("seq", "mid", "ts", "is_new")
 
 
 IDLE_STATE_SCHEMA = "cnt long, since_ts long, last_ts long"
