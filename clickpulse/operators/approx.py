@@ -1,18 +1,12 @@
 """Estimated counts with bounded memory per key.
 
-Distinct counts use HyperLogLog++ (``approx_count_distinct``), quantiles use
-Spark's mergeable percentile sketch, and hot devices are found with a
-Misra-Gries frequent-items summary built per partition. Every sketch is a
+Distinct counts use HyperLogLog sketches, quantiles Spark's mergeable
+percentile sketch and hot devices its frequent-items sketch. Every sketch is a
 partial aggregate, so a hot key never holds its raw values in one place.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +15,12 @@ from clickpulse.operators.distinct import device_areas
 from clickpulse.operators.orders import order_day
 from clickpulse.operators.visitors import valid_entries
 
-# Ship this module's pandas functions with each task, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
+def approx_distinct_areas(log: DataFrame) -> DataFrame:
+    """Estimated distinct non-null areas per device: ``(mid, ar_difcount)``.
 
-def approx_distinct_areas(log: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null areas per device: ``(mid, ar_difcount)``."""
-    return device_areas(log).groupBy("mid").agg(
-        F.approx_count_distinct("ar", rsd).alias("ar_difcount")
-    )
+    The sketch of a device with few areas takes a few bytes.
+    """
+    return device_areas(log).groupBy("mid").agg(F.hll_sketch_estimate(F.hll_sketch_agg("ar")).alias("ar_difcount"))
 
 
 def approx_daily_unique_devices(log: DataFrame, rsd: float = 0.01) -> DataFrame:
@@ -63,45 +53,19 @@ def approx_during_time_quantiles(log: DataFrame, accuracy: int = 10_000) -> Data
     )
 
 
-def _misra_gries(counters: int):
-    """A per-partition Misra-Gries summary over the ``mid`` column.
-
-    Each Arrow batch is counted exactly and merged into at most ``counters``
-    candidates by subtracting the (counters+1)-th largest count, which
-    undercounts any key by at most n / (counters + 1) for the n rows seen.
-    One extra row with a null ``mid`` carries the partition's row count.
-    """
+def approx_top_devices(log: DataFrame, share: float = 0.01, tracked: int = 20_000) -> DataFrame:
+    """Devices with at least ``share`` of all valid page views, with estimated counts: ``(mid, cnt)``.
 
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch["mid"].value_counts()
-            summary = summary.add(counts, fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = summary.nlargest(counters + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"mid": summary.index.astype(object), "cnt": summary.values.astype("int64")})
-        yield pd.concat([out, pd.DataFrame({"mid": [None], "cnt": [seen]})], ignore_index=True)
-
-    return summarize
-
-
-def approx_top_devices(log: DataFrame, share: float = 0.01, counters: int = 2_000) -> DataFrame:
-    """Devices with at least ``share`` of all valid page views, with estimated counts.
-
-    Output ``(mid, cnt)``. Per-partition summaries of ``counters`` keys are
-    summed, so each estimate is at most N / (counters + 1) below the true
-    count for N page views, and never above it. A device is reported when
-    its estimate reaches ``share * N`` minus that bound, which keeps every
-    device at or above the share and drops every device far below it.
+    One pass keeps ``tracked`` counters, whose counts are off by at most
+    3.5 / ``tracked`` of all page views. A device is reported when its count
+    comes within that bound of the share.
     """
-    pages = valid_pages(log, F.col("common.mid").alias("mid")).select("mid")
-    summaries = pages.mapInPandas(_misra_gries(counters), "mid string, cnt long")
-    merged = summaries.groupBy("mid").agg(F.sum("cnt").alias("cnt"))
-    total = merged.where(F.col("mid").isNull()).select(F.sum("cnt")).scalar()
-    bound = total / F.lit(counters + 1)
-    return merged.where(F.col("mid").isNotNull() & (F.col("cnt") >= F.lit(share) * total - bound)).select(
-        "mid", F.col("cnt").cast("bigint").alias("cnt")
+    bound = 3.5 / tracked
+    most = int(1 / (share - 2 * bound)) + 1
+    pages = valid_pages(log, F.col("common.mid").alias("mid"))
+    found = pages.agg(
+        F.call_function("approx_top_k", F.col("mid"), F.lit(most), F.lit(tracked)).alias("top"), F.count("*").alias("views")
     )
+    devices = found.select("views", F.explode("top").alias("device"))
+    reported = devices.where(F.col("device.count") >= (share - bound) * F.col("views"))
+    return reported.select(F.col("device.item").alias("mid"), F.col("device.count").alias("cnt"))

@@ -18,10 +18,10 @@ def lateness(log: DataFrame) -> DataFrame:
 
     In ``seq`` (arrival) order, lateness is the greatest ``ts`` of all
     earlier records minus the record's own ``ts``, or 0 when not positive.
-    The running maximum is range-partitioned, never a single-task window.
+    The running maximum is taken in blocks, never in a single-task window.
     """
     recs = one_per_seq(log.where(F.col("ts").isNotNull()).select("seq", "ts"))
-    marked = prefix_max_before(recs, ["seq"], "ts", "_max_before")
+    marked = prefix_max_before(recs, "seq", "ts", "_max_before")
     late = F.greatest(F.coalesce(F.col("_max_before") - F.col("ts"), F.lit(0)), F.lit(0))
     return marked.select("seq", "ts", late.alias("lateness"))
 

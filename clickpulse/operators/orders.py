@@ -80,11 +80,11 @@ def orders_event_time(orders: DataFrame) -> DataFrame:
     Orders are taken in ``id`` order; an order is dropped when its minute
     ends at or before the latest ``create_time`` of any earlier order. This
     is the exact outcome of replaying the stream one order per trigger, and
-    is computed with a range-partitioned running maximum.
+    is computed with a running maximum taken in blocks.
     """
     o = one_per_order(orders, "total_amount", "create_time")
     o = o.withColumn("_t", F.unix_micros("create_time"))
-    marked = prefix_max_before(o, ["id"], "_t", "_watermark")
+    marked = prefix_max_before(o, "id", "_t", "_watermark")
     minute_us = 60 * 1_000_000
     window_end = F.col("_t") - F.pmod(F.col("_t"), F.lit(minute_us)) + minute_us
     kept = marked.where(F.col("_watermark").isNull() | (window_end > F.col("_watermark")))

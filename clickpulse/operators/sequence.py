@@ -1,15 +1,14 @@
 """Order-dependent helpers that never gather a whole table or key in one task.
 
 A window with no partition, or partitioned by a hot key, sends every row of
-that partition to one task. These helpers instead range-partition the rows
-by the ordering (Spark samples the bounds, so even a key holding a third of
-the rows is split by its order columns), work inside each range, and then
-fix up range boundaries with a per-range summary whose size is the number
-of ranges, not the number of rows, which makes it safe to broadcast.
-
-The ranged rows are checkpointed to the shared checkpoint folder before
-they are read twice, so partition ids and row ids stay fixed even if an
-executor is lost and a stage is recomputed.
+that partition to one task. Where the order is a whole number, such as a
+record's arrival number, these helpers use a window for each block of numbers
+and pass one row per block on to later blocks.
+
+Numbering rows by any other order range-partitions them by it (Spark samples the
+bounds) and broadcasts one row per range. The ranged rows are checkpointed to the
+shared checkpoint folder before they are read twice, so partition ids and row ids
+stay fixed even if an executor is lost and a stage is recomputed.
 """
 
 from __future__ import annotations
@@ -23,6 +22,9 @@ from clickpulse.session import cut_lineage
 
 _PART = "_range_id"
 _LOCAL = "_range_pos"
+_BLOCK = "_block"
+#: Numbers in a block of rows that one task orders.
+BLOCK = 1_000_000
 
 
 def _partitions(df: DataFrame, partitions: int | None) -> int:
@@ -94,76 +96,36 @@ def number_rows(
     return out.select(*df.columns, pos_col, *([running_col] if sum_col else []))
 
 
-def prefix_max_before(
-    df: DataFrame,
-    order_cols: Sequence[str],
-    value_col: str,
-    out_col: str,
-    partitions: int | None = None,
-) -> DataFrame:
-    """Add ``out_col``: the greatest ``value_col`` among all strictly earlier rows.
+def prefix_max_before(df: DataFrame, order_col: str, value_col: str, out_col: str, block: int = BLOCK) -> DataFrame:
+    """Add ``out_col``: the greatest ``value_col`` among all rows with a lower ``order_col``.
 
-    Null for the first row. ``order_cols`` must identify rows uniquely.
+    Null for the first row. ``order_col`` is a whole number that identifies
+    rows. Rows are compared within blocks of ``block`` numbers; only the
+    greatest value of each block passes to later ones.
     """
-    rng = ranged(df, order_cols, partitions)
-    offsets = F.broadcast(_range_offsets(rng, {"_m": F.max(value_col)}))
-    within = Window.partitionBy(_PART).orderBy(_LOCAL).rowsBetween(Window.unboundedPreceding, -1)
-    out = rng.join(offsets, _PART).withColumn(
-        out_col, F.greatest(F.max(value_col).over(within), F.col("_m_max_before"))
-    )
-    return out.select(*df.columns, out_col)
+    rows = df.withColumn(_BLOCK, F.floor(F.col(order_col) / block))
+    earlier = Window.orderBy(_BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(_BLOCK).agg(F.max(value_col).alias("_most"))
+    blocks = blocks.select(_BLOCK, F.max("_most").over(earlier).alias("_most_before"))
+    within = Window.partitionBy(_BLOCK).orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    marked = rows.withColumn("_most_here", F.max(value_col).over(within)).join(blocks, _BLOCK)
+    return marked.select(*df.columns, F.greatest("_most_here", "_most_before").alias(out_col))
 
 
 def lag_within_key(
-    df: DataFrame,
-    key: str,
-    order_cols: Sequence[str],
-    value_col: str,
-    out_col: str,
-    has_prev_col: str = "has_prev",
-    partitions: int | None = None,
-    pos_col: str | None = None,
+    df: DataFrame, key: str, order_col: str, value_col: str, out_col: str, has_prev_col: str = "has_prev", block: int = BLOCK
 ) -> DataFrame:
-    """Add the previous row's ``value_col`` for the same ``key`` in ``order_cols`` order.
-
-    Also adds ``has_prev_col``, false on each key's first row, and with
-    ``pos_col`` the row's 1-based position in the total ``(key, order_cols)``
-    order, from the same ranged rows. A hot key is
-    split across several ranges by its order columns; only the first row of
-    a range can have its predecessor in an earlier range, and that
-    predecessor is the last row of the previous non-empty range.
+    """Add the previous row's ``value_col`` for the same ``key`` in ``order_col`` order.
+
+    Also adds ``has_prev_col``, false on each key's first row. ``order_col`` is a
+    whole number that identifies rows. A hot key is split into blocks of ``block``
+    numbers; the first row of a block takes the last value of the key's block before.
     """
-    rng = ranged(df, [key, *order_cols], partitions)
-    summary = rng.groupBy(_PART).agg(
-        F.max_by(key, _LOCAL).alias("_last_key"),
-        F.max_by(value_col, _LOCAL).alias("_last_value"),
-        F.count(F.lit(1)).alias("_n"),
-    )
-    prev = Window.orderBy(_PART)
-    earlier = prev.rowsBetween(Window.unboundedPreceding, -1)
-    boundary = F.broadcast(
-        summary.select(
-            _PART,
-            F.lag("_last_key").over(prev).alias("_prev_key"),
-            F.lag("_last_value").over(prev).alias("_prev_value"),
-            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_n_before"),
-        )
-    )
-    within = Window.partitionBy(_PART, key).orderBy(_LOCAL)
-    out = (
-        rng.join(boundary, _PART)
-        .withColumn("_first_here", F.lag(_LOCAL).over(within).isNull())
-        .withColumn("_cont", F.col("_first_here") & (F.col(key) == F.col("_prev_key")))
-        .withColumn(
-            out_col,
-            F.when(F.col("_first_here"), F.when(F.col("_cont"), F.col("_prev_value"))).otherwise(
-                F.lag(value_col).over(within)
-            ),
-        )
-        .withColumn(has_prev_col, ~F.col("_first_here") | F.coalesce(F.col("_cont"), F.lit(False)))
-    )
-    extra = []
-    if pos_col:
-        out = out.withColumn(pos_col, F.col("_n_before") + F.col(_LOCAL) + 1)
-        extra = [pos_col]
-    return out.select(*df.columns, out_col, has_prev_col, *extra)
+    rows = df.withColumn(_BLOCK, F.floor(F.col(order_col) / block))
+    value = F.struct(F.col(value_col).alias("value"))
+    blocks = rows.groupBy(key, _BLOCK).agg(F.max_by(value, order_col).alias("_last"))
+    blocks = blocks.select(key, _BLOCK, F.lag("_last").over(Window.partitionBy(key).orderBy(_BLOCK)).alias("_last_before"))
+    within = Window.partitionBy(key, _BLOCK).orderBy(order_col)
+    marked = rows.withColumn("_previous", F.lag(value).over(within)).join(blocks, [key, _BLOCK])
+    previous = F.coalesce("_previous", "_last_before")
+    return marked.select(*df.columns, previous["value"].alias(out_col), previous.isNotNull().alias(has_prev_col))

@@ -88,11 +88,11 @@ def daily_first_visit_arrival(log: DataFrame) -> DataFrame:
 
     Output ``(seq, mid, day)``; a device's first entry always passes, so
     entries arriving as day 1, day 2, day 1 all pass. The previous entry is
-    found by a range-partitioned lag, which splits a hot device's entries.
+    found in blocks, which split a hot device's entries.
     """
     entries = valid_records(log.where(is_entry_page()), F.col("common.mid").alias("mid"), "ts")
     entries = entries.select("seq", "mid", utc_day("ts").alias("day"))
-    with_prev = lag_within_key(entries, "mid", ["seq"], "day", "prev_day")
+    with_prev = lag_within_key(entries, "mid", "seq", "day", "prev_day")
     passing = with_prev.where(~F.col("has_prev") | (F.col("day") != F.col("prev_day")))
     return passing.select("seq", "mid", "day")
 

@@ -52,19 +52,6 @@ def test_approx_top_devices(spark, name):
         assert abs(c - truth[mid]) <= 0.001 * total
 
 
-def test_top_devices_sketch_bound_with_few_counters(spark):
-    # A made-up column of device ids with one hot device and a long tail.
-    from clickpulse.operators.approx import _misra_gries
-    import pandas as pd
-
-    mids = ["hot"] * 3000 + [f"d{i % 700}" for i in range(7000)]
-    batches = [pd.DataFrame({"mid": mids[i : i + 997]}) for i in range(0, len(mids), 997)]
-    out = next(_misra_gries(50)(iter(batches)))
-    est = dict(zip(out["mid"], out["cnt"]))
-    assert est[None] == len(mids)
-    assert 3000 - len(mids) / 51 <= est["hot"] <= 3000
-
-
 @pytest.mark.parametrize("name", DIRS)
 def test_approx_quantiles(spark, name):
     base = str(data_root() / name)

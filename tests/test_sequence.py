@@ -1,7 +1,7 @@
-"""Range-partitioned order helpers against brute-force pandas results.
+"""Order helpers against brute-force pandas results.
 
 The input has one key holding a third of the rows, so its rows span several
-ranges, plus ranges that end up empty when partitions outnumber rows.
+ranges and blocks, plus ranges that end up empty when partitions outnumber rows.
 """
 
 from __future__ import annotations
@@ -36,27 +36,23 @@ def test_number_rows_with_running_sum(spark, partitions):
     assert got["running"].tolist() == want["running"].tolist()
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 64])
-def test_prefix_max_before(spark, partitions):
+@pytest.mark.parametrize("block", [1, 60, 1_000])
+def test_prefix_max_before(spark, block):
     pdf = _frame(500, 2)
-    out = prefix_max_before(spark.createDataFrame(pdf), ["seq"], "v", "m", partitions=partitions).toPandas()
+    out = prefix_max_before(spark.createDataFrame(pdf), "seq", "v", "m", block=block).toPandas()
     want = pdf.sort_values("seq").reset_index(drop=True)
     want["m"] = want["v"].cummax().shift(1)
     got = out.sort_values("seq").reset_index(drop=True)
     assert got["m"].fillna(-999).tolist() == want["m"].fillna(-999).tolist()
 
 
-@pytest.mark.parametrize("partitions", [1, 7, 64])
-def test_lag_within_key_and_positions(spark, partitions):
+@pytest.mark.parametrize("block", [1, 60, 1_000])
+def test_lag_within_key(spark, block):
     pdf = _frame(700, 3)
-    out = lag_within_key(
-        spark.createDataFrame(pdf), "key", ["t", "seq"], "v", "prev_v", partitions=partitions, pos_col="pos"
-    ).toPandas()
-    want = pdf.sort_values(["key", "t", "seq"]).reset_index(drop=True)
+    out = lag_within_key(spark.createDataFrame(pdf), "key", "seq", "v", "prev_v", block=block).toPandas()
+    want = pdf.sort_values(["key", "seq"]).reset_index(drop=True)
     want["prev_v"] = want.groupby("key")["v"].shift(1)
     want["has_prev"] = want.groupby("key").cumcount() > 0
-    want["pos"] = np.arange(1, len(want) + 1)
-    got = out.sort_values(["key", "t", "seq"]).reset_index(drop=True)
+    got = out.sort_values(["key", "seq"]).reset_index(drop=True)
     assert got["has_prev"].tolist() == want["has_prev"].tolist()
     assert got["prev_v"].fillna(-999).tolist() == want["prev_v"].fillna(-999).tolist()
-    assert got["pos"].tolist() == want["pos"].tolist()
