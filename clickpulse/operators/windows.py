@@ -163,6 +163,11 @@ def count_with_idle_expiry(log: DataFrame, idle_ms: int = DAY_MS) -> DataFrame:
     stretches = recs.groupBy("mid", F.floor(F.col("ts") / idle_ms).alias("stretch")).agg(
         F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")
     )
+    return current_runs(stretches, idle_ms)
+
+
+def current_runs(stretches: DataFrame, idle_ms: int) -> DataFrame:
+    """``(mid, cnt, since_ts)`` from ``(mid, stretch, first, last, n)``, counts per device and ``idle_ms``."""
     device = Window.partitionBy("mid")
     before = F.lag("last").over(device.orderBy("stretch"))
     marked = stretches.withColumn("restart", F.when(before.isNull() | (F.col("first") - before > idle_ms), F.col("first")))

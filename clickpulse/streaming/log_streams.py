@@ -6,25 +6,20 @@ restart resumes without double counting. ``out_dir`` holds the result
 tables and checkpoints; by default a fresh folder under the session's
 shared checkpoint folder is used.
 
-Redelivered copies are removed with a streaming ``dropDuplicates`` on
-``seq``, whose state holds every ``seq`` seen (the RocksDB state store
-keeps it off-heap); jobs whose result cannot change under copies skip it.
+Redelivered copies are removed by ``seq``. Jobs with a watermark forget each
+``seq`` behind it; the others hold every ``seq`` seen (the RocksDB state store
+keeps them off-heap). Jobs whose result cannot change under copies skip it.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from clickpulse.functions.columns import is_entry_page, is_page_record, is_valid_record, utc_day
+from clickpulse.functions.columns import is_entry_page, is_page_record, is_valid_record, utc_day, utc_text
 from clickpulse.operators.distinct import WANDOUJIA_CHANNEL, WEB_CHANNEL
 from clickpulse.operators.visitors import first_flags
+from clickpulse.operators.windows import DAY_MS, current_runs, rolling_pane_sum_ms
 from clickpulse.schemas import LOG_DDL
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import BATCH_COL, KeyedResultTable
@@ -32,10 +27,6 @@ from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 from clickpulse.streaming.uv_state import RunningUvTable
 
-# Ship this module's pandas functions with each task, so executors need not
-# have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
     return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
@@ -63,6 +54,12 @@ def valid_stream_records(log: DataFrame, *columns) -> DataFrame:
     return log.where(is_valid_record()).select("seq", *columns).dropDuplicates(["seq"])
 
 
+def timely_records(log: DataFrame, delay: str, *columns) -> DataFrame:
+    """``seq, ts, event_time`` and ``columns``, one per ``seq``, under a watermark that lets state expire."""
+    timed = with_event_time(log.select("seq", "ts", *columns), "ts", delay=delay)
+    return timed.dropDuplicatesWithinWatermark(["seq"])
+
+
 def stream_page_count_by_mid(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
@@ -189,10 +186,8 @@ def stream_tumbling_count_salted(
     per ``(window, mid)``. Both run in append mode under one watermark, so
     each device and window yields one final row. Output ``(mid, cnt, window_end)``.
     """
-    log = log_stream(spark, base_dir)
-    pages = with_event_time(
-        valid_stream_records(log.where(is_page_record()), F.col("common.mid").alias("mid"), "ts"), "ts", delay=delay
-    )
+    log = log_stream(spark, base_dir).where(is_valid_record() & is_page_record())
+    pages = timely_records(log, delay, F.col("common.mid").alias("mid"))
     salted = pages.withColumn("salt", F.pmod(F.xxhash64("seq"), F.lit(salts)))
     partial = salted.groupBy(F.window("event_time", size).alias("w"), "mid", "salt").agg(F.count(F.lit(1)).alias("n"))
     merged = partial.groupBy("w", "mid").agg(F.sum("n").alias("cnt"))
@@ -257,122 +252,69 @@ def stream_fix_new_visitor(
     return spark.read.parquet(path).select("seq", "mid", "ts", "is_new")
 
 
-IDLE_STATE_SCHEMA = "cnt long, since_ts long, last_ts long"
-IDLE_OUTPUT_SCHEMA = "mid string, cnt long, since_ts long"
-
-
-def _idle_counter(idle_ms: int):
-    """Per device: a running record count that restarts after more than ``idle_ms`` without input.
-
-    Records of a micro-batch are taken in ``(ts, seq)`` order; a record whose
-    time is more than ``idle_ms`` after the device's latest time restarts
-    the count. The state times out once the watermark passes the latest
-    time plus ``idle_ms``, after which the device starts afresh.
-    """
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        rows = pd.concat(list(chunks), ignore_index=True).sort_values(["ts", "seq"], kind="stable")
-        cnt, since, last = state.get if state.exists else (0, None, None)
-        ts = rows["ts"].to_numpy()
-        prev = ts[:-1]
-        if last is not None:
-            prev = pd.concat([pd.Series([last]), pd.Series(prev)]).to_numpy()
-            restarts = (ts - prev) > idle_ms
-        else:
-            restarts = pd.concat([pd.Series([True]), pd.Series((ts[1:] - ts[:-1]) > idle_ms)]).to_numpy()
-        if restarts.any():
-            first = int(restarts.nonzero()[0].max())
-            cnt, since = len(ts) - first, int(ts[first])
-        else:
-            cnt = cnt + len(ts)
-        last = int(max(ts.max(), last if last is not None else ts.max()))
-        state.update((int(cnt), int(since), last))
-        state.setTimeoutTimestamp(last + idle_ms + 1)
-        yield pd.DataFrame({"mid": [key[0]], "cnt": [int(cnt)], "since_ts": [int(since)]})
-
-    return step
-
-
 def stream_idle_expiry_count(
-    spark: SparkSession, base_dir: str, out_dir: str | None = None, idle_ms: int = 86_400_000,
-    delay: str = "1 day",
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, idle_ms: int = DAY_MS, delay: str = "1 day",
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
-    """Running per-device record counts over a stream, cleared after a day without input.
+    """Running per-device record counts over a stream, restarted after a day without input.
 
-    Output ``(mid, cnt, since_ts)`` per device, upserted as records arrive.
+    Output ``(mid, cnt, since_ts)`` per device. The stream counts per device and
+    stretch of ``idle_ms``, whose state is cleared once the watermark passes it;
+    reading the result joins the stretches into runs.
     """
-    log = log_stream(spark, base_dir)
-    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts")
-    counted = with_event_time(recs, "ts", delay=delay).groupBy("mid").applyInPandasWithState(
-        _idle_counter(idle_ms), IDLE_OUTPUT_SCHEMA, IDLE_STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
+    log = log_stream(spark, base_dir, max_files_per_trigger).where(is_valid_record())
+    recs = timely_records(log, delay, F.col("common.mid").alias("mid"))
+    stretches = recs.groupBy("mid", F.window("event_time", f"{idle_ms} milliseconds").alias("w")).agg(
+        F.min("ts").alias("first"), F.max("ts").alias("last"), F.count(F.lit(1)).alias("n")
     )
-    return upsert_stream(counted, ["mid"], _folder(spark, "stream_idle_expiry_count", out_dir)).read(spark)
+    stretches = stretches.select("mid", F.unix_millis("w.start").alias("stretch"), "first", "last", "n")
+    table = upsert_stream(stretches, ["mid", "stretch"], _folder(spark, "stream_idle_expiry_count", out_dir))
+    return current_runs(table.read(spark), idle_ms)
 
 
-PANE_STATE_SCHEMA = "starts array<long>, counts array<long>"
-ROLLING_OUTPUT_SCHEMA = "start_ms long, end_ms long, cnt long"
+class RollingPanes:
+    """A ``foreachBatch`` sink that sums every ``n`` panes in a row as closed panes arrive in time order.
 
+    The sums that end in a micro-batch's panes need only these and the ``n - 1``
+    stored last before them. A replayed batch replaces its own panes and sums.
+    """
 
-def _rolling_panes(n: int, pane_ms: int):
-    """Sums over the last ``n`` panes, kept as a bounded list in one state row."""
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        panes = pd.concat(list(chunks), ignore_index=True).sort_values("pane_start")
-        starts, counts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        out = []
-        for start, cnt in zip(panes["pane_start"].tolist(), panes["cnt"].tolist()):
-            starts.append(int(start))
-            counts.append(int(cnt))
-            if len(starts) > n:
-                starts, counts = starts[-n:], counts[-n:]
-            if len(starts) == n:
-                out.append((starts[0], starts[-1] + pane_ms, sum(counts)))
-        state.update((starts, counts))
-        yield pd.DataFrame(out, columns=["start_ms", "end_ms", "cnt"])
+    def __init__(self, path: str, n: int, pane_ms: int):
+        self.panes = f"{path}/panes"
+        self.sums = f"{path}/sums"
+        self.n = n
+        self.pane_ms = pane_ms
 
-    return step
+    def write_batch(self, panes: DataFrame, batch_id: int) -> None:
+        """Store the closed panes ``(pane_start, cnt)`` of one micro-batch and the sums that end in them."""
+        own = f"{BATCH_COL}={batch_id}"
+        panes.write.mode("overwrite").parquet(f"{self.panes}/{own}")
+        stored = panes.sparkSession.read.schema(f"pane_start bigint, cnt bigint, {BATCH_COL} bigint").parquet(self.panes)
+        before = stored.where(F.col(BATCH_COL) < batch_id).orderBy(F.col("pane_start").desc()).limit(self.n - 1)
+        needed = before.unionByName(stored.where(F.col(BATCH_COL) == batch_id)).drop(BATCH_COL)
+        rolling_pane_sum_ms(needed, self.n, self.pane_ms).write.mode("overwrite").parquet(f"{self.sums}/{own}")
 
 
 def stream_rolling_pane_sum(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, n: int = 3_600, pane_ms: int = 1_000,
-    delay: str = "10 minutes",
+    delay: str = "10 minutes", max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Sliding sums over the last ``n`` one-second page-view panes, maintained over a stream.
 
-    A first query counts page views per pane and appends each pane once the
-    watermark closes it; a second query streams the closed panes through a
-    single bounded state row holding the last ``n`` panes. Output
-    ``(window_start, window_end, cnt)`` with UTC text bounds.
+    A pane counts once the watermark closes it. Output ``(window_start,
+    window_end, cnt)`` with UTC text bounds.
     """
-    from clickpulse.functions.columns import utc_text
-    from clickpulse.streaming.runner import stream_folder
-
     folder = _folder(spark, "stream_rolling_pane_sum", out_dir)
-    log = log_stream(spark, base_dir)
-    pages = with_event_time(valid_stream_records(log.where(is_page_record()), "ts"), "ts", delay=delay)
+    log = log_stream(spark, base_dir, max_files_per_trigger).where(is_valid_record() & is_page_record())
     panes = (
-        pages.groupBy(F.window("event_time", f"{pane_ms} milliseconds").alias("w"))
+        timely_records(log, delay).groupBy(F.window("event_time", f"{pane_ms} milliseconds").alias("w"))
         .agg(F.count(F.lit(1)).alias("cnt"))
         .select(F.unix_millis(F.col("w.start")).alias("pane_start"), "cnt")
     )
-    writer = (
-        panes.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/panes").option("checkpointLocation", f"{folder}/checkpoint/panes")
-    )
-    run_until_caught_up(writer)
-    closed = stream_folder(spark, f"{folder}/panes", "pane_start long, cnt long")
-    rolling = closed.withColumn("k", F.lit("all")).groupBy("k").applyInPandasWithState(
-        _rolling_panes(n, pane_ms), ROLLING_OUTPUT_SCHEMA, PANE_STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = (
-        rolling.writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/rolling").option("checkpointLocation", f"{folder}/checkpoint/rolling")
-    )
-    run_until_caught_up(writer)
-    out = spark.read.parquet(f"{folder}/rolling")
-    return out.select(
-        utc_text("start_ms").alias("window_start"), utc_text("end_ms").alias("window_end"), "cnt"
+    sink = RollingPanes(folder, n, pane_ms)
+    run_until_caught_up(
+        panes.writeStream.outputMode("append").foreachBatch(sink.write_batch)
+        .option("checkpointLocation", f"{folder}/checkpoint")
     )
+    sums = spark.read.parquet(sink.sums)
+    return sums.select(utc_text("start_ms").alias("window_start"), utc_text("end_ms").alias("window_end"), "cnt")

@@ -91,6 +91,19 @@ def test_stream_rolling_pane_sum_small_n(spark, tmp_path):
     assert len(spark_rows(got)) > 0.9 * len(spark_rows(want))
 
 
+def test_rolling_panes_over_batches(spark, tmp_path):
+    counts = [3, 1, 4, 1, 5, 9, 2, 6]
+    panes = [(1_000 * (i + i // 3), n) for i, n in enumerate(counts)]
+    sink = s.RollingPanes(str(tmp_path), n=3, pane_ms=1_000)
+    for number, (low, high) in enumerate([(0, 2), (2, 2), (2, 5), (5, 8)]):
+        batch = spark.createDataFrame(panes[low:high], "pane_start long, cnt long")
+        # The second time stands for a batch replayed after a failure.
+        sink.write_batch(batch, number)
+        sink.write_batch(batch, number)
+    got = {(r.start_ms, r.end_ms, r.cnt) for r in spark.read.parquet(sink.sums).collect()}
+    assert got == {(panes[i - 2][0], panes[i][0] + 1_000, sum(counts[i - 2 : i + 1])) for i in range(2, 8)}
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_uv_total_over_many_out_of_order_batches(spark, tmp_path, name):
     from pyspark.sql import functions as F
