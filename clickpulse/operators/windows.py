@@ -16,6 +16,7 @@ from clickpulse.functions.columns import utc_text, window_floor
 from clickpulse.operators.counts import valid_pages
 from clickpulse.operators.records import valid_records
 from clickpulse.operators.sequence import number_rows
+from clickpulse.session import cut_lineage
 
 SECOND_MS = 1_000
 HOUR_S = 3_600
@@ -119,8 +120,9 @@ def sliding_counts(times: DataFrame, size_s: int = HOUR_S) -> DataFrame:
     per_second = times.groupBy(F.floor(F.col("ts") / SECOND_MS).alias("sec")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    per_second = per_second.select(
-        F.floor(F.col("sec") / size_s).alias("block"), F.pmod("sec", F.lit(size_s)).alias("off"), "n"
+    # Read four times below, so the log is counted once and the counts are stored.
+    per_second = cut_lineage(
+        per_second.select(F.floor(F.col("sec") / size_s).alias("block"), F.pmod("sec", F.lit(size_s)).alias("off"), "n")
     )
     # A block needs dense offsets when it or the block after it has records.
     blocks = per_second.select("block").union(per_second.select((F.col("block") - 1).alias("block")))

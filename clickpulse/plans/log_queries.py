@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from clickpulse.operators import approx, arrivals, counts, distinct, people, records, sessions, visitors, windows
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import write_table
-from clickpulse.sources.tables import app_log
+from clickpulse.sources.tables import app_log, visit_log
 
 # Valid records, one per seq: a time, a device, and a launch or a page.
 VALID_RECORDS_SQL = """
@@ -73,7 +73,7 @@ FROM {_V}
 
 def common_with_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """The flat common table of valid records, registered as the SQL view common_table."""
-    return records.common_with_day(app_log(spark, base_dir), view_name="common_table")
+    return records.common_with_day(visit_log(spark, base_dir), view_name="common_table")
 
 
 LOG_SPLIT_SQL = f"""
@@ -167,7 +167,7 @@ SELECT mid, min(other) AS person FROM reach GROUP BY mid
 
 def person_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device with the person that shared logins make it part of."""
-    return people.person_devices(app_log(spark, base_dir))
+    return people.person_devices(visit_log(spark, base_dir))
 
 
 # --- counts --------------------------------------------------------------------
@@ -177,7 +177,7 @@ PAGE_COUNT_BY_MID_SQL = f"SELECT common.mid AS mid, count(*) AS cnt FROM {_V} WH
 
 def page_count_by_mid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per device."""
-    return counts.page_count_by_mid(app_log(spark, base_dir))
+    return counts.page_count_by_mid(visit_log(spark, base_dir))
 
 
 COUNT_BY_DAY_MID_SQL = f"SELECT {_DAY} AS day, common.mid AS mid, count(*) AS mid_count FROM {_V} GROUP BY 1, 2"
@@ -185,7 +185,7 @@ COUNT_BY_DAY_MID_SQL = f"SELECT {_DAY} AS day, common.mid AS mid, count(*) AS mi
 
 def count_by_day_mid(spark: SparkSession, base_dir: str) -> DataFrame:
     """Valid records per day and device, launches included."""
-    return counts.count_by_day_mid(app_log(spark, base_dir))
+    return counts.count_by_day_mid(visit_log(spark, base_dir))
 
 
 PAGE_TRANSITIONS_SQL = f"""
@@ -248,7 +248,7 @@ FROM c ORDER BY cnt DESC, mid LIMIT 10
 
 def top_devices_by_views(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten devices with the most page views and their share of all views."""
-    return counts.top_devices_by_views(app_log(spark, base_dir), k=10)
+    return counts.top_devices_by_views(visit_log(spark, base_dir), k=10)
 
 
 SKU_DAILY_ACTIVITY_SQL = f"""
@@ -287,7 +287,7 @@ FROM {_V} GROUP BY 1
 
 
 def _areas(spark: SparkSession, base_dir: str) -> DataFrame:
-    return distinct.device_areas(app_log(spark, base_dir))
+    return distinct.device_areas(visit_log(spark, base_dir))
 
 
 def distinct_areas(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -324,7 +324,7 @@ FROM {_V}
 
 def fix_new_visitor(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each valid record with its repaired new-visitor flag."""
-    return visitors.fix_new_visitor(app_log(spark, base_dir))
+    return visitors.fix_new_visitor(visit_log(spark, base_dir))
 
 
 NEW_DEVICES_PER_DAY_SQL = f"""
@@ -335,7 +335,7 @@ FROM ({FIX_NEW_VISITOR_SQL}) WHERE is_new = '1' GROUP BY 1
 
 def new_devices_per_day(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices counted as new per day after the flag repair."""
-    return visitors.new_devices_per_day(app_log(spark, base_dir))
+    return visitors.new_devices_per_day(visit_log(spark, base_dir))
 
 
 DAILY_FIRST_VISIT_SQL = f"""
@@ -349,7 +349,7 @@ SELECT mid, day, seq, ts FROM (
 
 def daily_first_visit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Each device's first session entry of each day."""
-    return visitors.daily_first_visit(app_log(spark, base_dir))
+    return visitors.daily_first_visit(visit_log(spark, base_dir))
 
 
 DAILY_FIRST_VISIT_ARRIVAL_SQL = f"""
@@ -363,7 +363,7 @@ SELECT seq, mid, day FROM (
 
 def daily_first_visit_arrival(spark: SparkSession, base_dir: str) -> DataFrame:
     """Entries whose day differs from the device's previous entry in arrival order."""
-    return visitors.daily_first_visit_arrival(app_log(spark, base_dir))
+    return visitors.daily_first_visit_arrival(visit_log(spark, base_dir))
 
 
 RUNNING_UV_SQL = f"""
@@ -373,7 +373,7 @@ SELECT 'uv' AS tag, mid, row_number() OVER (ORDER BY ts, seq) AS uv FROM ({DAILY
 
 def running_uv(spark: SparkSession, base_dir: str) -> DataFrame:
     """For each first visit, its device and the number of first visits so far."""
-    return visitors.running_uv(app_log(spark, base_dir))
+    return visitors.running_uv(visit_log(spark, base_dir))
 
 
 UV_TOTAL_SQL = f"""
@@ -385,7 +385,7 @@ SELECT 'uv' AS tag, (SELECT mid FROM f ORDER BY ts DESC, seq DESC LIMIT 1) AS mi
 
 def uv_total(spark: SparkSession, base_dir: str) -> DataFrame:
     """The latest running daily-visit total and the device that last raised it."""
-    return visitors.uv_total(app_log(spark, base_dir))
+    return visitors.uv_total(visit_log(spark, base_dir))
 
 
 DAILY_UNIQUE_DEVICES_SQL = f"SELECT {_DAY} AS day, count(DISTINCT common.mid) AS devices FROM {_V} WHERE {_ENTRY} GROUP BY 1"
@@ -393,7 +393,7 @@ DAILY_UNIQUE_DEVICES_SQL = f"SELECT {_DAY} AS day, count(DISTINCT common.mid) AS
 
 def daily_unique_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct visiting devices per day."""
-    return visitors.daily_unique_devices(app_log(spark, base_dir))
+    return visitors.daily_unique_devices(visit_log(spark, base_dir))
 
 
 DAILY_UNIQUE_DEVICES_BY_CHANNEL_SQL = f"""
@@ -404,7 +404,7 @@ WHERE {_ENTRY} AND common.ch IS NOT NULL GROUP BY 1, 2
 
 def daily_unique_devices_by_channel(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distinct visiting devices per day and install channel."""
-    return visitors.daily_unique_devices_by_channel(app_log(spark, base_dir))
+    return visitors.daily_unique_devices_by_channel(visit_log(spark, base_dir))
 
 
 DEVICE_RETENTION_SQL = f"""
@@ -421,7 +421,7 @@ FROM j GROUP BY 1
 
 def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices first seen per day and how many return exactly 1, 3 and 7 days later."""
-    return visitors.device_retention(app_log(spark, base_dir))
+    return visitors.device_retention(visit_log(spark, base_dir))
 
 
 # --- windows ------------------------------------------------------------------------
@@ -434,12 +434,12 @@ FROM {_V} WHERE {_PAGE} GROUP BY 1, 3
 
 def tumbling_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per device per 10-second event-time window."""
-    return windows.tumbling_count(app_log(spark, base_dir), size_ms=10_000)
+    return windows.tumbling_count(visit_log(spark, base_dir), size_ms=10_000)
 
 
 def tumbling_count_salted(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 10-second counts computed over 5 salts per device and merged."""
-    return windows.tumbling_count_salted(app_log(spark, base_dir), size_ms=10_000, salts=5)
+    return windows.tumbling_count_salted(visit_log(spark, base_dir), size_ms=10_000, salts=5)
 
 
 _FMT = "'%Y-%m-%d %H:%M:%S'"
@@ -452,7 +452,7 @@ FROM (SELECT ts - (ts % 1000) AS p FROM {_V} WHERE {_PAGE}) GROUP BY p
 
 def pane_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views per one-second pane, labelled with formatted bounds."""
-    return windows.pane_counts(app_log(spark, base_dir), pane_ms=1_000)
+    return windows.pane_counts(visit_log(spark, base_dir), pane_ms=1_000)
 
 
 def _rolling_sql(panes_sql: str, n: int = 3600) -> str:
@@ -476,7 +476,7 @@ ROLLING_PANE_SUM_SQL = _rolling_sql(
 
 
 def _page_panes(spark: SparkSession, base_dir: str) -> DataFrame:
-    pages = counts.valid_pages(app_log(spark, base_dir), "ts")
+    pages = counts.valid_pages(visit_log(spark, base_dir), "ts")
     return windows.pane_starts(pages, 1_000)
 
 
@@ -498,7 +498,7 @@ FROM w WHERE cnt > 0
 
 def rolling_pane_sum_timed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views in every one-hour window sliding by one second."""
-    return windows.rolling_pane_sum_timed(app_log(spark, base_dir), size_s=3_600)
+    return windows.rolling_pane_sum_timed(visit_log(spark, base_dir), size_s=3_600)
 
 
 UV_PANE_COUNTS_SQL = f"""
@@ -509,7 +509,7 @@ FROM (SELECT ts - (ts % 1000) AS p FROM ({DAILY_FIRST_VISIT_SQL})) GROUP BY p
 
 
 def _uv_panes(spark: SparkSession, base_dir: str) -> DataFrame:
-    firsts = visitors.daily_first_visit(app_log(spark, base_dir))
+    firsts = visitors.daily_first_visit(visit_log(spark, base_dir))
     return windows.pane_starts(firsts, 1_000)
 
 
@@ -544,7 +544,7 @@ FROM g JOIN last_run USING (mid, run) GROUP BY g.mid
 
 def count_with_idle_expiry(spark: SparkSession, base_dir: str) -> DataFrame:
     """A running record count per device that restarts after more than a day idle."""
-    return windows.count_with_idle_expiry(app_log(spark, base_dir), idle_ms=86_400_000)
+    return windows.count_with_idle_expiry(visit_log(spark, base_dir), idle_ms=86_400_000)
 
 
 LATE_ARRIVALS_SQL = """
@@ -572,17 +572,17 @@ def late_arrivals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def approx_distinct_areas(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct areas per device."""
-    return approx.approx_distinct_areas(app_log(spark, base_dir))
+    return approx.approx_distinct_areas(visit_log(spark, base_dir))
 
 
 def approx_daily_unique_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Estimated distinct visiting devices per day."""
-    return approx.approx_daily_unique_devices(app_log(spark, base_dir))
+    return approx.approx_daily_unique_devices(visit_log(spark, base_dir))
 
 
 def approx_top_devices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Devices with at least 1% of page views, with estimated counts."""
-    return approx.approx_top_devices(app_log(spark, base_dir), share=0.01)
+    return approx.approx_top_devices(visit_log(spark, base_dir), share=0.01)
 
 
 def approx_during_time_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -38,6 +38,9 @@ LOG_FIELDS = [
 ]
 LOG_COLUMNS = [name for name, _ in LOG_FIELDS]
 LOG_DDL = ", ".join(f"{name} {ddl}" for name, ddl in LOG_FIELDS)
+VISIT_LOG_DDL = (
+    f"seq bigint, ts bigint, common {COMMON_DDL}, page struct<last_page_id: string>, start struct<entry: string>"
+)
 
 COMMON_TABLE_COLUMNS = ["seq", *COMMON_FIELDS, "day"]
 

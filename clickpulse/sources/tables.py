@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from clickpulse.schemas import VISIT_LOG_DDL
+
 
 def table_path(base_dir: str, name: str) -> str:
     """Path of table ``name`` under ``base_dir``."""
@@ -21,6 +23,15 @@ def app_log(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "app_log")
 
 
+def visit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The app log with what visits and views need: time, context, previous page, and which records are launches.
+
+    Testing a struct for null reads all of its fields, so ``page`` and ``start``
+    are declared with one field each.
+    """
+    return spark.read.schema(VISIT_LOG_DDL).parquet(table_path(base_dir, "app_log"))
+
+
 def log_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     return read_table(spark, base_dir, "log_lines")
 

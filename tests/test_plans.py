@@ -30,3 +30,15 @@ def test_scan_prunes_columns(spark):
     df = q.distinct_areas(spark, str(data_root() / "sf0.001"))
     plan = df._jdf.queryExecution().sparkPlan().toString()
     assert "displays" not in plan and "actions" not in plan and "err" not in plan
+
+
+@pytest.mark.parametrize("name", ["page_count_by_mid", "distinct_areas"])
+def test_scan_reads_one_field_to_tell_pages_from_launches(spark, name):
+    df = getattr(q, name)(spark, str(data_root() / "sf0.001"))
+    plan = df._jdf.queryExecution().sparkPlan().toString()
+    assert "page_id:string,item_type" not in plan and "open_ad_id" not in plan
+
+
+@pytest.mark.parametrize("name", ["late_arrivals", "daily_first_visit_arrival", "count_with_idle_expiry"])
+def test_ordered_queries_store_no_log_rows(spark, name):
+    assert "ExistingRDD" not in _plan(getattr(q, name)(spark, str(data_root() / "sf0.001")))
