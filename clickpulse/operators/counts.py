@@ -131,27 +131,26 @@ def sku_daily_activity(log: DataFrame) -> DataFrame:
     Output ``(day, sku_id, page_views, impressions, cart_adds)``. A page
     naming several comma-joined SKUs counts a view for each; impressions are
     displayed items of type ``sku_id``; cart adds are ``cart_add`` actions on
-    a SKU. The three kinds are exploded into one narrow stream, copies are
-    removed per ``(seq, kind, position)``, and a hot SKU is absorbed by the
-    partial aggregate.
+    a SKU. Each page record lists its own, so the log is read and copies are
+    removed once; a hot SKU is absorbed by the partial aggregate.
     """
-    pages = log.where(is_valid_record() & is_page_record()).select(
-        "seq", utc_day("ts").alias("day"), "page", "displays", "actions"
-    )
-    viewed = pages.where(F.col("page.item_type").isin("sku_id", "sku_ids")).select(
-        "seq", "day", F.lit("view").alias("kind"),
-        F.posexplode(F.split(F.col("page.item"), ",")).alias("pos", "sku_id"),
-    )
-    shown = pages.select("seq", "day", F.lit("impression").alias("kind"), F.posexplode("displays").alias("pos", "d"))
-    shown = shown.where(F.col("d.item_type") == "sku_id").select("seq", "day", "kind", "pos", F.col("d.item").alias("sku_id"))
-    carted = pages.select("seq", "day", F.lit("cart_add").alias("kind"), F.posexplode("actions").alias("pos", "a"))
-    carted = carted.where((F.col("a.action_id") == "cart_add") & (F.col("a.item_type") == "sku_id")).select(
-        "seq", "day", "kind", "pos", F.col("a.item").alias("sku_id")
+
+    def listed(kind: str, items: F.Column) -> F.Column:
+        named = F.transform(items, lambda item: F.struct(F.lit(kind).alias("kind"), item.alias("sku_id")))
+        return F.coalesce(named, F.array())
+
+    viewed = F.when(F.col("page.item_type").isin("sku_id", "sku_ids"), F.split("page.item", ","))
+    shown = F.filter("displays", lambda d: d["item_type"] == "sku_id")
+    carted = F.filter("actions", lambda a: (a["action_id"] == "cart_add") & (a["item_type"] == "sku_id"))
+    events = F.concat(
+        listed("view", viewed),
+        listed("impression", F.transform(shown, lambda d: d["item"])),
+        listed("cart_add", F.transform(carted, lambda a: a["item"])),
     )
-    events = viewed.unionByName(shown).unionByName(carted)
-    events = events.where(F.col("sku_id").isNotNull() & (F.col("sku_id") != "")).distinct()
-    return events.groupBy("day", "sku_id").agg(
-        F.count(F.when(F.col("kind") == "view", 1)).alias("page_views"),
-        F.count(F.when(F.col("kind") == "impression", 1)).alias("impressions"),
-        F.count(F.when(F.col("kind") == "cart_add", 1)).alias("cart_adds"),
+    pages = valid_pages(log, utc_day("ts").alias("day"), events.alias("events"))
+    each = pages.select("day", F.explode("events").alias("event")).select("day", "event.*").where(F.col("sku_id") != "")
+    return each.groupBy("day", "sku_id").agg(
+        F.count_if(F.col("kind") == "view").alias("page_views"),
+        F.count_if(F.col("kind") == "impression").alias("impressions"),
+        F.count_if(F.col("kind") == "cart_add").alias("cart_adds"),
     )
