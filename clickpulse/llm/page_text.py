@@ -26,7 +26,7 @@ SILENT_TAGS = frozenset(
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Log-odds that the text inside an element belongs to the article.
 TAG_ODDS = {"article": 5.0, "main": 3.0, "nav": -12.0, "footer": -12.0, "aside": -12.0, "form": -12.0, "menu": -12.0,
-            "header": -12.0, "dialog": -12.0}
+            "header": -12.0, "dialog": -12.0, "h1": 1.0}
 #: The same for words in an element's class, id or role.
 BOILERPLATE = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|comment-?list|complementary|consent|contentinfo|cookies?|disqus"
@@ -35,6 +35,25 @@ BOILERPLATE = re.compile(
     re.IGNORECASE,
 )
 ARTICLE = re.compile(r"(?:^|[\s_-])(?:article|body|content|entry|main|post|story|text)(?:$|[\s_-])", re.IGNORECASE)
+#: Names that describe the layout around an element, such as ``with-sidebar``, and say nothing of its text.
+LAYOUT = re.compile(r"(?:no|has|with|without)[_-].*", re.IGNORECASE)
+#: Names that do so on an element that is named as an article too, such as ``post comments-open``.
+ARTICLE_STATE = re.compile(r".*[_-](?:left|right|none|open|closed|on|off|enabled|disabled)", re.IGNORECASE)
+HIDDEN = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+
+
+def _naming_odds(tag: str, attrs: dict[str, str | None]) -> float:
+    """Log-odds that an element's class, id, role and style give its text."""
+    if "hidden" in attrs or HIDDEN.search(attrs.get("style") or ""):
+        return -12.0
+    if tag in ("html", "body"):
+        return 0.0
+    names = [x for k in ("class", "id", "role") for x in (attrs.get(k) or "").split() if not LAYOUT.fullmatch(x)]
+    if tag in ("article", "main") or any(ARTICLE.fullmatch(x) for x in names):
+        names = [x for x in names if not ARTICLE_STATE.fullmatch(x)]
+    if any(BOILERPLATE.search(x) for x in names):
+        return -12.0
+    return 2.0 * any(ARTICLE.search(x) for x in names)
 
 
 class _Blocks(HTMLParser):
@@ -52,7 +71,7 @@ class _Blocks(HTMLParser):
         text = " ".join("".join(self.parts).split())
         if text:
             odds = sum(x[2] for x in self.open) - 4 * self.link_chars / len(text)
-            odds += min(text.count(" ") / 10, 1.5) + (text[-1] in ".!?:;\"'”") - 1
+            odds += min(text.count(" ") / 10, 1.5) + (text[-1] in ".!?:;\"'”")
             self.found.append((text, odds, tuple(x[1] for x in self.open if x[0] in BLOCK_TAGS)))
         self.parts, self.link_chars = [], 0
 
@@ -65,13 +84,10 @@ class _Blocks(HTMLParser):
         if tag in VOID_TAGS:
             return
         self.elements += 1
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         odds = TAG_ODDS.get(tag, 0.0)
-        if tag == "header" and any(x[0] == "article" for x in self.open):
+        if tag == "header" and any(x[0] in ("article", "main") for x in self.open):
             odds = 0.0
-        if tag not in ("html", "body") and names:
-            odds += -12.0 if BOILERPLATE.search(names) else 2.0 * bool(ARTICLE.search(names))
-        self.open.append((tag, self.elements, odds))
+        self.open.append((tag, self.elements, odds + _naming_odds(tag, dict(attrs))))
         self.silent += tag in SILENT_TAGS
         self.linked += tag == "a"
 
@@ -177,7 +193,7 @@ def main_text(html: str | None) -> str:
         if at:
             before = blocks[at - 1][2]
             common = sum(a == b for a, b in zip(path, before, strict=False))
-            ties.append((at - 1, at, 100 + 400 * common // max(len(path), len(before), 1)))
+            ties.append((at - 1, at, 100 + 900 * common // max(len(path), len(before), 1)))
         parent = path[:-1]
         if last_of.get(parent, at) < at - 1:
             ties.append((last_of[parent], at, 200))

@@ -94,6 +94,20 @@ def test_minimum_cut_equals_cheapest_labelling():
         assert cost(source_side(pull, ties)) == min(map(cost, itertools.product([False, True], repeat=n)))
 
 
+def test_main_text_of_other_layouts():
+    # Pages made up for the test.
+    said = "This sentence tells the reader about the rivers and bridges of the old town."
+    story = f"<h1>Old bridges</h1><p>{said}</p><ul><li>first</li><li>second</li></ul><table><tr><td>one cell</td></tr></table>"
+    wanted = f"Old bridges {said} first second one cell"
+    menu = "<ul><li><a href='/a'>Home</a></li><li><a href='/b'>About us</a></li></ul>"
+    comments = f"<div id='comments'><article class='comment-body'><p>{said}</p></article></div>"
+    assert main_text(f"<body><div><div>{menu}</div><div>{story}</div>{comments}</div></body>") == wanted
+    assert main_text(f"<div class='with-sidebar'><div class='content sidebar-right'>{story}</div></div>") == wanted
+    assert main_text(f"<article class='post comments-open'>{story}{comments}</article>") == wanted
+    assert main_text(f"<article>{story}<p style='display: none'>{said}</p></article>") == wanted
+    assert main_text(f"<main><header>{story}</header></main><div class='sidebar'><p>{said}</p></div>") == wanted
+
+
 def test_main_text(spark):
     page = """<html><head><title>T</title><style>p{}</style></head><body><header>Site name</header>
     <nav><ul><li><a href="/">Home</a><li><a href="/x">News</a></ul></nav><div class="cookie-notice">We use cookies.</div>
