@@ -74,20 +74,22 @@ def daily_buyers(orders: DataFrame) -> DataFrame:
     )
 
 
-def orders_event_time(orders: DataFrame) -> DataFrame:
+def orders_event_time(orders: DataFrame, watermark_us: int | None = None) -> DataFrame:
     """Per-minute orders under a zero-delay watermark that advances after every order.
 
     Orders are taken in ``id`` order; an order is dropped when its minute
-    ends at or before the latest ``create_time`` of any earlier order. This
-    is the exact outcome of replaying the stream one order per trigger, and
+    ends at or before the latest ``create_time`` of any earlier order, or
+    ``watermark_us``, the latest one before these orders in epoch microseconds.
+    This is the exact outcome of replaying the stream one order per trigger, and
     is computed with a running maximum taken in blocks.
     """
     o = one_per_order(orders, "total_amount", "create_time")
     o = o.withColumn("_t", F.unix_micros("create_time"))
     marked = prefix_max_before(o, "id", "_t", "_watermark")
+    watermark = F.greatest("_watermark", F.lit(watermark_us).cast("bigint"))
     minute_us = 60 * 1_000_000
     window_end = F.col("_t") - F.pmod(F.col("_t"), F.lit(minute_us)) + minute_us
-    kept = marked.where(F.col("_watermark").isNull() | (window_end > F.col("_watermark")))
+    kept = marked.where(watermark.isNull() | (window_end > watermark))
     return kept.groupBy(F.window("create_time", "1 minute").alias("w")).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
     ).select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "amount")

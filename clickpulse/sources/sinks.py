@@ -58,24 +58,34 @@ class KeyedResultTable:
     """An upsert sink keyed by ``keys``; use ``write_batch`` as a ``foreachBatch`` function.
 
     ``merge_every`` batches are merged at a time; keep it the same for one
-    ``path``. Read the table between micro-batches: a reader that meets a folder
-    just being replaced has to read again.
+    ``path``. Files are sorted by ``sort_by``, so that readers of a few of its
+    values skip the rest. Read the table between micro-batches: a reader that
+    meets a folder just being replaced has to read again.
     """
 
-    def __init__(self, path: str, keys: Sequence[str], merge_every: int = 10):
+    def __init__(self, path: str, keys: Sequence[str], merge_every: int = 10, sort_by: Sequence[str] = ()):
         self.path = path
         self.keys = list(keys)
         self.merge_every = merge_every
+        self.sort_by = list(sort_by)
+
+    def _write(self, rows: DataFrame, part: str) -> None:
+        if self.sort_by:
+            rows = rows.sortWithinPartitions(*self.sort_by)
+        rows.write.mode("overwrite").parquet(f"{self.path}/{PART_COL}={part}")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Write one micro-batch's changed rows; a replayed batch replaces its own."""
         turn, place = divmod(batch_id, self.merge_every)
-        rows = batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint"))
-        rows.write.mode("overwrite").parquet(f"{self.path}/{PART_COL}=batch-{place}")
+        self._write(batch.withColumn(BATCH_COL, F.lit(batch_id).cast("bigint")), f"batch-{place}")
         if place == self.merge_every - 1:
             target = f"merged-{turn % 2}"
             stored = batch.sparkSession.read.parquet(self.path).where(F.col(PART_COL) != target)
-            self._latest(stored).drop(PART_COL).write.mode("overwrite").parquet(f"{self.path}/{PART_COL}={target}")
+            self._write(self._latest(stored).drop(PART_COL), target)
+
+    def written(self, spark: SparkSession, batch_id: int) -> DataFrame:
+        """The rows that the latest micro-batch, ``batch_id``, wrote."""
+        return spark.read.parquet(f"{self.path}/{PART_COL}=batch-{batch_id % self.merge_every}").drop(BATCH_COL)
 
     def upsert(self, df: DataFrame, version: int) -> None:
         """Upsert a batch of rows outside a stream, as version ``version``."""
@@ -90,6 +100,9 @@ class KeyedResultTable:
         newest = Window.partitionBy(*self.keys).orderBy(F.col(BATCH_COL).desc())
         return rows.withColumn("_rank", F.row_number().over(newest)).where(F.col("_rank") == 1).drop("_rank")
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The current table."""
-        return self._latest(spark.read.parquet(self.path)).drop(BATCH_COL, PART_COL)
+    def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
+        """The current table, or with ``before`` the table as it was before that latest micro-batch."""
+        rows = spark.read.parquet(self.path)
+        if before is not None:
+            rows = rows.where(F.col(BATCH_COL) < before)
+        return self._latest(rows).drop(BATCH_COL, PART_COL)

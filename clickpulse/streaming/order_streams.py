@@ -5,40 +5,67 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.operators import orders as batch
 from clickpulse.schemas import ORDER_INFO_SCHEMA
 from clickpulse.session import scratch_path
+from clickpulse.sources.sinks import BATCH_COL
 from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 
+MINUTE_COLUMNS = ["window_start", "window_end", "orders", "amount"]
 
-def _folder(spark: SparkSession, name: str, out_dir: str | None) -> str:
-    return f"{out_dir.rstrip('/')}/{name}" if out_dir else scratch_path(spark, name)
 
+class MinuteTable:
+    """A ``foreachBatch`` sink that appends each minute's orders once the watermark has passed it.
 
-def minute_counts_with_watermark(orders: DataFrame, delay: str = "0 seconds") -> DataFrame:
-    """Orders and amount per UTC minute of ``create_time`` under an event-time watermark.
-
-    Copies of an order are dropped while the watermark still covers them;
-    rows whose minute has already closed are dropped by the watermark.
+    Spark moves a stream's watermark between micro-batches only. This sink
+    moves it on with every order, in ``id`` order, so that the result doesn't
+    depend on how the stream was cut into batches. Each batch writes one folder:
+    the minutes it closed, and those still open with the watermark so far, which
+    the next batch takes over. A replayed batch replaces its own folder.
     """
-    timed = with_event_time(orders, "create_time", "create_time", delay).dropDuplicatesWithinWatermark(["id"])
-    counts = timed.groupBy(F.window("create_time", "1 minute").alias("w")).agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("total_amount").alias("amount")
-    )
-    return counts.select(
-        F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "orders", "amount"
-    )
 
+    def __init__(self, path: str):
+        self.received = f"{path}/received"
+        self.minutes = f"{path}/minutes"
+
+    def write_batch(self, orders: DataFrame, batch_id: int) -> None:
+        """Count one micro-batch of orders, each of which comes once in the whole stream."""
+        spark = orders.sparkSession
+        orders.write.mode("overwrite").parquet(self.received)
+        orders = spark.read.parquet(self.received)
+        latest = orders.select(F.max(F.unix_micros("create_time"))).first()[0]
+        before = None
+        if batch_id:
+            still_open = spark.read.parquet(f"{self.minutes}/{BATCH_COL}={batch_id - 1}").where("not closed")
+            before = still_open.select(F.max("watermark_us")).first()[0]
+        counts = batch.orders_event_time(orders, before)
+        if batch_id:
+            counts = counts.union(still_open.select(*MINUTE_COLUMNS)).groupBy("window_start", "window_end")
+            counts = counts.agg(F.sum("orders").alias("orders"), F.sum("amount").alias("amount"))
+        watermark = F.lit(max((t for t in (before, latest) if t is not None), default=None)).cast("bigint")
+        counts = counts.select(*MINUTE_COLUMNS, watermark.alias("watermark_us"))
+        closed = (F.unix_micros("window_end") <= F.col("watermark_us")).alias("closed")
+        counts.select("*", closed).write.mode("overwrite").parquet(f"{self.minutes}/{BATCH_COL}={batch_id}")
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """All closed minutes, and those still open as they stand."""
+        rows = spark.read.parquet(self.minutes)
+        last = rows.select(F.max(BATCH_COL)).first()[0]
+        return rows.where(F.col("closed") | (F.col(BATCH_COL) == last)).select(*MINUTE_COLUMNS)
 
-def orders_event_time_stream(
+
+def orders_event_time(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Stream orders with a zero-delay watermark, appending each minute once it closes."""
-    folder = _folder(spark, "orders_event_time_stream", out_dir)
+    """Orders and amount per minute of order time, streamed under a zero-delay watermark.
+
+    An order whose minute has already closed is dropped; a repeated one counts
+    once. Run again with the same ``out_dir``, it takes in only new orders.
+    """
+    table = MinuteTable(f"{out_dir.rstrip('/')}/orders_event_time" if out_dir else scratch_path(spark, "orders_event_time"))
     orders = stream_table(spark, base_dir, "order_info", ORDER_INFO_SCHEMA, max_files_per_trigger)
-    writer = (
-        minute_counts_with_watermark(orders).writeStream.format("parquet").outputMode("append")
-        .option("path", f"{folder}/table").option("checkpointLocation", f"{folder}/checkpoint")
-    )
-    run_until_caught_up(writer)
-    return spark.read.parquet(f"{folder}/table")
+    once = with_event_time(orders, "create_time", "create_time", "0 seconds").dropDuplicates(["id"])
+    writer = once.writeStream.foreachBatch(table.write_batch).outputMode("append")
+    run_until_caught_up(writer.option("checkpointLocation", f"{table.minutes}-checkpoint"))
+    return table.read(spark)

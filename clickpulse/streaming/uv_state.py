@@ -2,63 +2,42 @@
 
 A streaming ``groupBy(mid, day).agg(min(ts, seq))`` in update mode emits
 every device-day whose first visit appeared or moved earlier. This sink
-folds those changes into two tables under one folder:
+folds those changes into two keyed tables under one folder:
 
-* ``first_visits``: one row per device-day (latest batch wins), stored by
-  batch and day, so a batch only reads the days it touches;
+* ``first_visits``: one row per device-day, sorted by day, so a batch only
+  reads the days it touches;
 * ``total``: the tag ``uv``, the number of device-days and the device whose
   first visit is last in ``(ts, seq)`` order.
 
 A batch adds its new device-days to the total and raises the last visit if
 it has a later one. Only when a late entry moves the current last visit
-earlier is the last visit looked up again over all device-days. Reads
+earlier is the last visit looked up again, among those of the last day. Reads
 ignore the batch being written, so a replayed batch gives the same result.
 """
 
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.sources.sinks import BATCH_COL
+from clickpulse.sources.sinks import KeyedResultTable
 
 UV_TAG = "uv"
 TOTAL_COLUMNS = ["tag", "mid", "uv"]
-# Stored columns, with the folder-encoded batch and day typed explicitly.
-FIRSTS_SCHEMA = f"mid string, ts bigint, seq bigint, {BATCH_COL} bigint, day string"
-TOTAL_SCHEMA = f"tag string, mid string, uv bigint, day string, ts bigint, seq bigint, {BATCH_COL} bigint"
+TOTAL_SCHEMA = "tag string, mid string, uv bigint, day string, ts bigint, seq bigint"
+
+
+def _last(visits: DataFrame) -> Row | None:
+    return visits.orderBy(F.col("ts").desc(), F.col("seq").desc()).first()
 
 
 class RunningUvTable:
     """A ``foreachBatch`` sink turning first-visit changes into the running total."""
 
     def __init__(self, path: str):
-        self.firsts_path = f"{path}/first_visits"
-        self.total_path = f"{path}/total"
-
-    def _read(self, spark: SparkSession, path: str, schema: str) -> DataFrame | None:
-        try:
-            return spark.read.schema(schema).parquet(path)
-        except AnalysisException:
-            return None
-
-    def _latest_firsts(self, spark: SparkSession, before: int, days: list[str] | None) -> DataFrame | None:
-        rows = self._read(spark, self.firsts_path, FIRSTS_SCHEMA)
-        if rows is None:
-            return None
-        rows = rows.where(F.col(BATCH_COL) < before)
-        if days is not None:
-            rows = rows.where(F.col("day").isin(days))
-        newest = Window.partitionBy("mid", "day").orderBy(F.col(BATCH_COL).desc())
-        return rows.withColumn("_r", F.row_number().over(newest)).where("_r = 1").drop("_r", BATCH_COL)
-
-    def _total_before(self, spark: SparkSession, before: int):
-        rows = self._read(spark, self.total_path, TOTAL_SCHEMA)
-        if rows is None:
-            return None
-        rows = rows.where(F.col(BATCH_COL) < before)
-        return rows.orderBy(F.col(BATCH_COL).desc()).limit(1).first()
+        self.firsts = KeyedResultTable(f"{path}/first_visits", ["mid", "day"], sort_by=["day"])
+        self.total = KeyedResultTable(f"{path}/total", ["tag"])
 
     def write_batch(self, changed: DataFrame, batch_id: int) -> None:
         """Fold one micro-batch of ``(mid, day, ts, seq)`` first-visit changes into the tables.
@@ -67,50 +46,33 @@ class RunningUvTable:
         files, so the batch is never recomputed.
         """
         spark = changed.sparkSession
-        folder = f"{self.firsts_path}/{BATCH_COL}={batch_id}"
-        changed.select("mid", "ts", "seq", "day").write.mode("overwrite").partitionBy("day").parquet(folder)
-        written = self._read(spark, self.firsts_path, FIRSTS_SCHEMA)
-        changed = written.where(F.col(BATCH_COL) == batch_id).drop(BATCH_COL)
+        self.firsts.write_batch(changed.select("mid", "ts", "seq", "day"), batch_id)
+        changed = self.firsts.written(spark, batch_id)
         days = [r.day for r in changed.select("day").distinct().collect()]
+        held = self.total.read(spark, before=batch_id).first() if batch_id else None
         if not days:
+            total = held or Row(tag=UV_TAG, mid=None, uv=0, day=None, ts=None, seq=None)
+            self.total.write_batch(spark.createDataFrame([tuple(total)], TOTAL_SCHEMA), batch_id)
             return
-        prev = self._latest_firsts(spark, batch_id, days)
-        if prev is None:
-            fresh = changed.count()
-        else:
-            known = prev.select("mid", "day").withColumn("_known", F.lit(True))
-            fresh = changed.join(known, ["mid", "day"], "left").where(F.col("_known").isNull()).count()
-        last_in_batch = changed.orderBy(F.col("ts").desc(), F.col("seq").desc()).first()
-        total = self._total_before(spark, batch_id)
-
-        uv = fresh + (total.uv if total else 0)
-        best = (last_in_batch.mid, last_in_batch.day, last_in_batch.ts, last_in_batch.seq)
-        if total is not None:
-            held = (total.mid, total.day, total.ts, total.seq)
-            held_ts, held_seq = F.lit(held[2]).cast("bigint"), F.lit(held[3]).cast("bigint")
-            earlier = (F.col("ts") < held_ts) | ((F.col("ts") == held_ts) & (F.col("seq") < held_seq))
-            moved = changed.where((F.col("mid") == held[0]) & (F.col("day") == held[1]) & earlier).count()
-            if moved:
-                top = self._latest_firsts(spark, batch_id + 1, None)
-                row = top.orderBy(F.col("ts").desc(), F.col("seq").desc()).first()
-                best = (row.mid, row.day, row.ts, row.seq)
-            elif (held[2], held[3]) > (best[2], best[3]):
-                best = held
-        out = spark.createDataFrame(
-            [(UV_TAG, best[0], uv, best[1], best[2], best[3])],
-            "tag string, mid string, uv long, day string, ts long, seq long",
-        )
-        out.write.mode("overwrite").parquet(f"{self.total_path}/{BATCH_COL}={batch_id}")
+        known = self.firsts.read(spark, before=batch_id).where(F.col("day").isin(days)).select("mid", "day")
+        fresh = changed.join(known, ["mid", "day"], "left_anti").count()
+        last = _last(changed)
+        if held is not None and held.mid is not None:
+            same = changed.where((F.col("mid") == held.mid) & (F.col("day") == held.day)).first()
+            if same is not None and (same.ts, same.seq) < (held.ts, held.seq):
+                last = _last(self.firsts.read(spark).where(F.col("day") == max(held.day, *days)))
+            elif (held.ts, held.seq) > (last.ts, last.seq):
+                last = held
+        total = (UV_TAG, last.mid, fresh + (held.uv if held else 0), last.day, last.ts, last.seq)
+        self.total.write_batch(spark.createDataFrame([total], TOTAL_SCHEMA), batch_id)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current total ``(tag, mid, uv)``: 0 and no device before the first visit."""
-        rows = self._read(spark, self.total_path, TOTAL_SCHEMA)
-        if rows is None:
+        try:
+            return self.total.read(spark).select(*TOTAL_COLUMNS)
+        except AnalysisException:
             return spark.createDataFrame([(UV_TAG, None, 0)], "tag string, mid string, uv bigint")
-        latest = rows.where(F.col(BATCH_COL) == rows.select(F.max(BATCH_COL)).scalar())
-        return latest.select(*TOTAL_COLUMNS)
 
     def first_visits(self, spark: SparkSession) -> DataFrame:
         """The current first visit of every device-day: ``(mid, day, ts, seq)``."""
-        rows = self._latest_firsts(spark, 1 << 62, None)
-        return rows.select("mid", "day", "ts", "seq")
+        return self.firsts.read(spark).select("mid", "day", "ts", "seq")

@@ -8,6 +8,7 @@ from helpers import spark_rows
 
 from clickpulse.plans import log_queries as batch
 from clickpulse.streaming import log_streams as s
+from clickpulse.streaming.uv_state import RunningUvTable
 
 PAIRS = {
     "stream_page_count_by_mid": "page_count_by_mid",
@@ -104,6 +105,24 @@ def test_rolling_panes_over_batches(spark, tmp_path):
     assert got == {(panes[i - 2][0], panes[i][0] + 1_000, sum(counts[i - 2 : i + 1])) for i in range(2, 8)}
 
 
+def test_uv_total_keeps_few_folders_over_replayed_batches(spark, tmp_path):
+    schema = "mid string, day string, ts long, seq long"
+    table = RunningUvTable(str(tmp_path))
+    firsts = {}
+    for number in range(23):
+        # Every third batch moves the last visit so far to an earlier time.
+        key = (f"m{number}", f"2026050{4 + number % 3}") if number % 3 else max(firsts, key=firsts.get, default=("m", "20260504"))
+        time = firsts.get(key, (1000 * int(key[1]) + 50, 0))[0] - 7
+        rows = [] if number == 5 else [(*key, time, number)]
+        firsts |= {(mid, day): (ts, seq) for mid, day, ts, seq in rows}
+        for _ in range(1 + (number % 10 in (0, 9))):
+            table.write_batch(spark.createDataFrame(rows, schema), number)
+        if number % 10 in (0, 2, 9):
+            last = max(firsts, key=firsts.get)
+            assert [tuple(r) for r in table.read(spark).collect()] == [("uv", last[0], len(firsts))]
+    assert len(list((tmp_path / "first_visits").iterdir())) == len(list((tmp_path / "total").iterdir())) == 12
+
+
 @pytest.mark.parametrize("name", ["sf0.001", "odd"])
 def test_uv_total_over_many_out_of_order_batches(spark, tmp_path, name):
     from pyspark.sql import functions as F
