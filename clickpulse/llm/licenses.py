@@ -35,18 +35,21 @@ NOTICES = [
     ("public-domain", "This work is in the public domain."),
     ("all-rights-reserved", "All rights reserved."),
 ]
-#: Words without which a line states no license.
-CUES = r"(?i)licen[cs]|copyright|rights|permission|permitted|public\W+domain"
+#: Words of which each license notice has one on its first or second line.
+CUES = re.compile(r"licen[cs]|copyright|rights|permission|permitted|public\W+domain|redistribution", re.IGNORECASE)
 
 
 def _plain(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def differences(notice: list[str], block: list[str]) -> int:
-    """Words to add, drop or change so that the notice stands in the block, other text around it aside."""
+def differences(notice: list[str], block: list[str], start: int | None = None) -> int:
+    """Words to add, drop or change so that the notice stands in the block, other text around it aside.
+
+    With ``start`` the notice has to begin in that many first words of the block.
+    """
     same = [m for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
-    if not same:
+    if not same or (start is not None and same[0].b >= start):
         return len(notice)
     span = same[-1].b + same[-1].size - same[0].b
     matched = sum(m.size for m in same)
@@ -61,49 +64,69 @@ class NoticeRanking:
         raw = [zstandard.ZstdCompressionDict(" ".join(w).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, w in self.notices]
         self.with_notice = [zstandard.ZstdCompressor(level=19, dict_data=d) for d in raw]
         self.alone = zstandard.ZstdCompressor(level=19)
+        self.longest = 1 + max((len(w) * 11 // 10 for _, w in self.notices), default=0)
 
-    def best(self, text: str, confirmed: int = 5) -> tuple[str, float, int] | None:
-        """``(license, saved share, wording differences)`` of the notice that a text holds.
+    def best(self, block: list[str], start: int | None = None, confirmed: int = 5) -> tuple[str, float, int] | None:
+        """``(license, saved share, wording differences)`` of the notice that a block of words holds.
 
         Of the ``confirmed`` notices that save most bytes, the one with the fewest
         differing words wins, and counts if under a tenth of its words differ.
+        With ``start`` it has to begin in that many first words.
         """
-        block = _plain(text)
         raw = " ".join(block).encode()
         if not raw:
             return None
         size = len(self.alone.compress(raw))
         saved = sorted(((1 - len(c.compress(raw)) / size, -i) for i, c in enumerate(self.with_notice)), reverse=True)
-        checked = [(differences(self.notices[-i][1], block), -share, -i) for share, i in saved[:confirmed]]
+        checked = [(differences(self.notices[-i][1], block, start), -share, -i) for share, i in saved[:confirmed]]
         differing, share, at = min(checked)
         name, notice = self.notices[at]
         return (name, -share, differing) if 10 * differing < len(notice) else None
 
+    def in_text(self, text: str) -> list[tuple[int, str, float, int, str]]:
+        """``(line number, license, saved share, differences, line)`` of the lines where notices begin.
+
+        A line is looked at alone, then with the lines after it, up to an empty
+        one, as far as the longest notice reaches.
+        """
+        lines, found, wrapped = text.split("\n"), [], -2
+        cued = [bool(CUES.search(line)) for line in lines] + [False]
+        for at, line in enumerate(lines):
+            if not (cued[at] or cued[at + 1]):
+                continue
+            block = _plain(line)
+            own, best = len(block), self.best(block) if cued[at] else None
+            if best is None and wrapped != at - 1:
+                for below in lines[at + 1 :]:
+                    more = _plain(below)
+                    if not more or len(block) >= own + self.longest:
+                        break
+                    block += more[: self.longest]
+                best = self.best(block, own) if len(block) > own else None
+                wrapped = at if best else wrapped
+            if best is not None:
+                found.append((at, *best, line))
+        return found
+
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``(doc_id, line_no, license, saved, differences, line)`` for each line that states a license.
+    """``(doc_id, line_no, license, saved, differences, line)`` for each line where a license notice begins.
 
-    Letter case, punctuation and white space don't count. Lines are numbered
-    from 0. Null and empty texts state none; each of several repeated rows is
-    reported; further columns are ignored.
+    Letter case, punctuation, white space and line breaks within a notice don't
+    count; an empty line ends it. Lines are numbered from 0. Null and empty texts
+    state none; each of several repeated rows is reported; further columns are ignored.
     """
 
-    def run(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         ranking = NoticeRanking(notices)
-        for lines in batches:
-            found = [ranking.best(x) or (None, None, None) for x in lines]
-            yield pd.DataFrame(found, columns=["license", "saved", "differences"]).astype({"differences": "Int32"})
+        for texts in batches:
+            yield texts.map(ranking.in_text)
 
-    best = F.pandas_udf(run, "license string, saved double, differences int").asNondeterministic()
-    lines = docs.filter(F.col("text").rlike(CUES)).select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")
-    )
-    return (
-        lines.filter(F.col("line").rlike(CUES))
-        .withColumn("found", best("line"))
-        .filter("found.license is not null")
-        .select("doc_id", "line_no", "found.*", "line")
+    found = F.pandas_udf(
+        run, "array<struct<line_no int, license string, saved double, differences int, line string>>"
     )
+    stated = docs.filter(F.col("text").rlike(f"(?i){CUES.pattern}"))
+    return stated.select("doc_id", F.inline(found("text")))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

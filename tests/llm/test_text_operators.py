@@ -72,10 +72,14 @@ def test_licenses(spark):
         4: None,
         5: "",
         6: f"{'word ' * 20_000}\n(Released under the MIT License.)",
+        7: "# Copyright (c) Jane Roe\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+           "# of this software and associated documentation files, to deal\n# in the Software without restriction, and more.",
+        9: "Some text.\nThis work is\nlicensed under the GNU General\nPublic License, version 3.\nReleased under the MIT License.",
+        8: "Redistribution and use in source and binary forms, with or\n\nwithout modification, are permitted",
     }
     docs = spark.createDataFrame([(i, t, None, None, None) for i, t in texts.items()], DOCS)
     found = {(r.doc_id, r.line_no, r.license, r.differences) for r in find_licenses(docs).collect()}
-    assert found == {(1, 1, "CC-BY-NC-4.0", 0), (2, 0, "GPL-2.0", 0), (6, 1, "MIT", 0)}
+    assert found == {(1, 1, "CC-BY-NC-4.0", 0), (2, 0, "GPL-2.0", 0), (6, 1, "MIT", 0), (7, 1, "MIT", 0), (9, 1, "GPL-3.0", 0), (9, 4, "MIT", 0)}
     assert find_licenses(docs.limit(0)).count() == 0
     assert differences("a b c d".split(), "x a b q d y".split()) == 1
 
