@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm import decontamination, language, near_copies, source_mix, token_store
+from clickpulse.llm.files import open_folder
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import read_table, table_path
 
@@ -56,10 +57,16 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table, each result written before the next stage reads it."""
-    path = table_path(sf_dir, "documents")
+    """All stages over the ``documents`` table, each result written before the next stage reads it.
+
+    A stage's table is deleted once the next one is complete, so at most two take up space.
+    """
+    path, done = table_path(sf_dir, "documents"), None
     for name, stage in STAGES:
         out = scratch_path(spark, name.replace(" ", "-"))
         stage(spark, spark.read.parquet(path), sf_dir).write.parquet(out)
-        path = out
+        if done:
+            files, folder = open_folder(done)
+            files.delete_dir(folder)
+        path = done = out
     return spark.read.parquet(path)
