@@ -10,6 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickpulse.llm.files import written_once
 from clickpulse.llm.text import bit_majority
 from clickpulse.operators.components import connected_components
 from clickpulse.session import cut_lineage
@@ -143,9 +144,15 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> D
 
     Of repeated rows one stays; rows without a ``doc_id`` are left out.
     """
-    groups = near_copy_groups(docs, shingle, max_bits)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id").dropDuplicates(["doc_id"]).select(*docs.columns)
+    first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
+    ids = near_copy_groups(docs, shingle, max_bits).groupBy("doc_id").agg(first, F.count("*").alias("rows"))
+    special = ids.filter("doc_id is not null and (rows > 1 or not first)")
+    # As a table of known size, the few ids are broadcast if small enough, and the texts stay where they are.
+    special = written_once(docs.sparkSession, special, "near-copies")
+    repeated = special.filter("first").select("doc_id")
+    alone = docs.filter("doc_id is not null").join(special.select("doc_id"), "doc_id", "left_anti")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    return alone.select(*docs.columns).union(once.select(*docs.columns))
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:
