@@ -1,10 +1,13 @@
-"""License notices in documents, found by compressing text with each notice as dictionary."""
+"""License notices in documents, found by their wording and ranked by compressing text with each notice as dictionary."""
 
 from __future__ import annotations
 
 import re
+from bisect import bisect_right
+from collections import defaultdict
 from collections.abc import Iterator
-from difflib import SequenceMatcher
+from itertools import accumulate
+from typing import NamedTuple
 
 import pandas as pd
 import zstandard
@@ -35,86 +38,119 @@ NOTICES = [
     ("public-domain", "This work is in the public domain."),
     ("all-rights-reserved", "All rights reserved."),
 ]
-#: Words of which each license notice has one on its first or second line.
-CUES = re.compile(r"licen[cs]|copyright|rights|permission|permitted|public\W+domain|redistribution", re.IGNORECASE)
+#: More than any number of words in a text; a difference weighs as much where places are compared.
+FAR = 1 << 40
 
 
 def _plain(text: str) -> list[str]:
     return re.findall(r"[^\W_]+", text.lower())
 
 
-def differences(notice: list[str], block: list[str], start: int | None = None) -> int:
-    """Words to add, drop or change so that the notice stands in the block, other text around it aside.
+class Notice(NamedTuple):
+    """A wording as words; ``phrase`` numbers the unchangeable phrase that each is in, 0 for none."""
 
-    With ``start`` the notice has to begin in that many first words of the block.
+    license: str
+    words: list[str]
+    phrase: list[int]
+
+    @classmethod
+    def of(cls, name: str, wording: str) -> Notice:
+        parts = [(_plain(part), i if i % 2 else 0) for i, part in enumerate(re.split(r"[{}]", wording))]
+        return cls(name, [w for words, _ in parts for w in words], [i for words, i in parts for _ in words])
+
+    @property
+    def allowed(self) -> int:
+        """Differing words with which it still counts: under a tenth."""
+        return (len(self.words) - 1) // 10
+
+    def anchors(self) -> list[tuple[int, list[str]]]:
+        """Runs of words with their places, of which every text that holds the notice has one unchanged."""
+        if any(self.phrase):
+            first = max(self.phrase, key=lambda i: (i > 0) * self.phrase.count(i))
+            at = self.phrase.index(first)
+            return [(at, self.words[at : at + self.phrase.count(first)])]
+        pieces = self.allowed + 1
+        cuts = [len(self.words) * i // pieces for i in range(pieces + 1)]
+        return [(a, self.words[a:b]) for a, b in zip(cuts, cuts[1:], strict=False) if a < b]
+
+
+def placed(notice: list[str], block: list[str], phrase: list[int] | None = None) -> tuple[int, int, int]:
+    """``(differences, start, end)`` of the place in the block that is nearest to the notice.
+
+    Words are added, dropped or changed, but not within a phrase. Costs hold the
+    differences times ``FAR``, less the start, so that the shortest place wins.
     """
-    same = [m for m in SequenceMatcher(None, notice, block, autojunk=False).get_matching_blocks() if m.size]
-    if not same or (start is not None and same[0].b >= start):
-        return len(notice)
-    span = same[-1].b + same[-1].size - same[0].b
-    matched = sum(m.size for m in same)
-    return max(len(notice), span) - matched
+    phrase = phrase or [0] * len(notice)
+    costs = [-at for at in range(len(block) + 1)]
+    for i, word in enumerate(notice):
+        change = FAR * FAR if phrase[i] else FAR
+        add = FAR * FAR if phrase[i] and phrase[i : i + 2] == [phrase[i]] * 2 else FAR
+        before, costs = costs, [costs[0] + change]
+        for at, other in enumerate(block):
+            costs.append(min(before[at] + (0 if word == other else change), before[at + 1] + change, costs[at] + add))
+    least = min(costs)
+    return -(-least // FAR), -least % FAR, costs.index(least)
+
+
+def differences(notice: list[str], block: list[str]) -> int:
+    """Words to add, drop or change so that the notice stands in the block, other text around it aside."""
+    return placed(notice, block)[0]
 
 
 class NoticeRanking:
-    """Ranks notices by how much better a text compresses after them."""
+    """Finds notices in texts and ranks those in one place by how much better it compresses after them."""
 
     def __init__(self, notices: list[tuple[str, str]]) -> None:
-        self.notices = [(name, _plain(wording)) for name, wording in notices]
-        raw = [zstandard.ZstdCompressionDict(" ".join(w).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT) for _, w in self.notices]
-        self.with_notice = [zstandard.ZstdCompressor(level=19, dict_data=d) for d in raw]
+        self.anchors = defaultdict(list)
+        for notice in (Notice.of(*n) for n in notices):
+            for offset, words in notice.anchors():
+                self.anchors[words[0]].append((words, offset, notice))
         self.alone = zstandard.ZstdCompressor(level=19)
-        self.longest = 1 + max((len(w) * 11 // 10 for _, w in self.notices), default=0)
-
-    def best(self, block: list[str], start: int | None = None, confirmed: int = 5) -> tuple[str, float, int] | None:
-        """``(license, saved share, wording differences)`` of the notice that a block of words holds.
 
-        Of the ``confirmed`` notices that save most bytes, the one with the fewest
-        differing words wins, and counts if under a tenth of its words differ.
-        With ``start`` it has to begin in that many first words.
-        """
+    def saved(self, notice: Notice, block: list[str]) -> tuple[int, float]:
+        """Bytes, and share of them, that a block saves when compressed after the notice."""
         raw = " ".join(block).encode()
-        if not raw:
-            return None
-        size = len(self.alone.compress(raw))
-        saved = sorted(((1 - len(c.compress(raw)) / size, -i) for i, c in enumerate(self.with_notice)), reverse=True)
-        checked = [(differences(self.notices[-i][1], block, start), -share, -i) for share, i in saved[:confirmed]]
-        differing, share, at = min(checked)
-        name, notice = self.notices[at]
-        return (name, -share, differing) if 10 * differing < len(notice) else None
-
-    def in_text(self, text: str) -> list[tuple[int, str, float, int, str]]:
-        """``(line number, license, saved share, differences, line)`` of the lines where notices begin.
-
-        A line is looked at alone, then with the lines after it, up to an empty
-        one, as far as the longest notice reaches.
-        """
-        lines, found, wrapped = text.split("\n"), [], -2
-        cued = [bool(CUES.search(line)) for line in lines] + [False]
-        for at, line in enumerate(lines):
-            if not (cued[at] or cued[at + 1]):
-                continue
-            block = _plain(line)
-            own, best = len(block), self.best(block) if cued[at] else None
-            if best is None and wrapped != at - 1:
-                for below in lines[at + 1 :]:
-                    more = _plain(below)
-                    if not more or len(block) >= own + self.longest:
-                        break
-                    block += more[: self.longest]
-                best = self.best(block, own) if len(block) > own else None
-                wrapped = at if best else wrapped
-            if best is not None:
-                found.append((at, *best, line))
-        return found
+        known = zstandard.ZstdCompressionDict(" ".join(notice.words).encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
+        size, after = len(self.alone.compress(raw)), len(zstandard.ZstdCompressor(level=19, dict_data=known).compress(raw))
+        return size - after, 1 - after / size
+
+    def in_words(self, words: list[str]) -> list[tuple[int, str, float, int]]:
+        """``(place, license, saved share, differences)`` of all notices; of overlapping ones, that which saves most bytes."""
+        found = set()
+        for at, word in enumerate(words):
+            for anchor, offset, notice in self.anchors.get(word, ()):
+                if words[at : at + len(anchor)] != anchor:
+                    continue
+                first = max(0, at - offset - notice.allowed)
+                block = words[first : at - offset + len(notice.words) + notice.allowed]
+                differing, start, end = placed(notice.words, block, notice.phrase)
+                if differing <= notice.allowed:
+                    size, share = self.saved(notice, block[start:end])
+                    found.add((-size, differing, first + start, first + end, notice.license, share))
+        kept = []
+        for _, differing, start, end, name, share in sorted(found):
+            near = bisect_right(kept, (start,))
+            if (near == 0 or kept[near - 1][1] <= start) and (near == len(kept) or end <= kept[near][0]):
+                kept.insert(near, (start, end, name, share, differing))
+        return [(start, *rest) for start, _, *rest in kept]
+
+    def in_text(self, text: str | None) -> list[tuple[int, str, float, int, str]]:
+        """``(line number, license, saved share, differences, line)`` of each notice, by the line where it begins."""
+        found = self.in_words(_plain(text or ""))
+        if not found:
+            return []
+        lines = text.split("\n")
+        ends = list(accumulate(len(_plain(line)) for line in lines))
+        return [(line := bisect_right(ends, at), *rest, lines[line]) for at, *rest in found]
 
 
 def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
-    """``(doc_id, line_no, license, saved, differences, line)`` for each line where a license notice begins.
+    """``(doc_id, line_no, license, saved, differences, line)`` for each license notice, with the line where it begins.
 
     Letter case, punctuation, white space and line breaks within a notice don't
-    count; an empty line ends it. Lines are numbered from 0. Null and empty texts
-    state none; each of several repeated rows is reported; further columns are ignored.
+    count. Lines are numbered from 0; one with several notices is returned for
+    each. Null and empty texts state none; each of several repeated rows is
+    reported; further columns are ignored.
     """
 
     def run(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -125,8 +161,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
     found = F.pandas_udf(
         run, "array<struct<line_no int, license string, saved double, differences int, line string>>"
     )
-    stated = docs.filter(F.col("text").rlike(f"(?i){CUES.pattern}"))
-    return stated.select("doc_id", F.inline(found("text")))
+    return docs.select("doc_id", F.inline(found("text")))
 
 
 def document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -84,6 +84,17 @@ def test_licenses(spark):
     assert differences("a b c d".split(), "x a b q d y".split()) == 1
 
 
+def test_every_license_notice_of_a_long_line_is_found(spark):
+    rng = random.Random(4)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefghilmnorstu", k=rng.randint(2, 9))) for _ in range(n))
+    both = "All rights reserved. Licensed under the Apache License, Version 2.0."
+    texts = [both, *(f"{prose(3000)} {both} {prose(3000)} Released under the MIT License. {prose(500)}" for _ in range(20))]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    expected = [(i, x) for i in range(21) for x in ("Apache-2.0", "MIT", "all-rights-reserved") if i or x != "MIT"]
+    assert found == expected
+
+
 def test_minimum_cut_equals_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
