@@ -6,7 +6,7 @@ import re
 from bisect import bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, product
 from typing import NamedTuple
 
 import pandas as pd
@@ -16,34 +16,106 @@ from pyspark.sql import functions as F
 
 from clickpulse.sources.tables import read_table
 
-#: Common wordings by which texts state their license, with the license's short name.
+_GNU = {"GPL": "General", "LGPL": "Lesser General", "AGPL": "Affero General"}
+_GNU_VERSIONS = [("GPL", "2", "2.0"), ("GPL", "3", "3.0"), ("LGPL", "2.1", "2.1"), ("LGPL", "3", "3.0"), ("AGPL", "3", "3.0")]
+_CC_KINDS = {
+    "BY": "Attribution", "BY-SA": "Attribution-ShareAlike", "BY-NC": "Attribution-NonCommercial",
+    "BY-ND": "Attribution-NoDerivatives", "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
+}
+
+#: Names of licenses as texts write them, by short name; one without a version stands for any.
+NAMES = [
+    *(("Apache-2.0", x) for x in ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0", "Apache License v2.0")),
+    *(("MIT", x) for x in ("MIT License", "MIT/X11 License", "Expat License")),
+    *(("ISC", x) for x in ("ISC License",)),
+    *(("BSD-2-Clause", x) for x in ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License")),
+    *(("BSD-3-Clause", x) for x in ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License")),
+    ("BSD", "BSD License"),
+    *(("MPL-2.0", x) for x in ("Mozilla Public License, v. 2.0", "Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0")),
+    *(("EPL-2.0", x) for x in ("Eclipse Public License 2.0", "Eclipse Public License v2.0", "Eclipse Public License, version 2.0")),
+    *(("BSL-1.0", x) for x in ("Boost Software License, Version 1.0", "Boost Software License 1.0")),
+    *(("Unlicense", x) for x in ("Unlicense",)),
+    *(("CC0-1.0", x) for x in ("CC0 1.0", "CC0")),
+    *(
+        (f"{short}-{version}", name.format(v))
+        for short, number, version in _GNU_VERSIONS
+        for v in dict.fromkeys((number, version))
+        for name in (
+            f"GNU {_GNU[short]} Public License version {{}}", f"GNU {_GNU[short]} Public License v{{}}",
+            f"GNU {_GNU[short]} Public License {{}}", f"{short} version {{}}", f"{short} v{{}}", f"{short}v{{}}", f"{short} {{}}",
+        )
+    ),
+    *(
+        (f"CC-{kind}-{version}", name)
+        for (kind, long), version in product(_CC_KINDS.items(), ("1.0", "2.0", "2.5", "3.0", "4.0"))
+        for name in (f"CC {kind} {version}", f"Creative Commons {long} {version}")
+    ),
+    *((short, f"GNU {long} Public License") for short, long in _GNU.items()),
+    *((f"CC-{kind}", f"Creative Commons {long} License") for kind, long in _CC_KINDS.items()),
+    *((f"GFDL-{v}", f"GNU Free Documentation License, Version {v}") for v in ("1.1", "1.2", "1.3")),
+    ("GFDL", "GNU Free Documentation License"),
+    ("Artistic-2.0", "Artistic License 2.0"),
+]
+_BSD = (
+    "{Redistribution and use in source and binary forms}, with or without modification, are permitted provided that"
+    " the following conditions are met"
+)
+_BSD_CLAUSES = (
+    f"{_BSD}: 1. Redistributions of source code must retain the above copyright notice, this list of conditions and the"
+    " following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, this list of"
+    " conditions and the following disclaimer in the documentation and/or other materials provided with the distribution."
+)
+_GNU_HEADER = (
+    "is free software: you can redistribute it and/or modify it under the terms of the {{GNU {} Public License}} as"
+    " published by the Free Software Foundation, either {{version {}}} of the License, or (at your option) any later version."
+)
+#: Wordings by which texts state their license, with its short name. Words in braces have to stand as they are.
 NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and"
+    *(
+        (short, f"{lead} {{{name}}}")
+        for (short, name), lead in product(
+            NAMES,
+            ("Licensed under", "Licensed under the", "Released under the", "This work is licensed under the",
+             "This work is licensed under a", "under the terms of the", "SPDX License Identifier"),
+        )
+    ),
+    ("MIT", "SPDX-License-Identifier: {MIT}"),
+    ("MIT", "is {MIT licensed}"),
+    ("MIT", "{Permission is hereby granted}, free of charge, to any {person obtaining} a copy of this software and"
             " associated documentation files, to deal in the software without restriction."),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"
-                     " provided that the following conditions are met."),
-    ("GPL-2.0", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0", "This work is licensed under the GNU Affero General Public License, version 3."),
-    ("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
-    ("CC0-1.0", "To the extent possible under law, the author has waived all copyright and related rights to this work."),
-    ("public-domain", "This work is in the public domain."),
-    ("all-rights-reserved", "All rights reserved."),
+    ("BSL-1.0", "{Permission is hereby granted}, free of charge, to any {person or organization obtaining} a copy of the"
+                " software and accompanying documentation covered by this license"),
+    ("ISC", "{Permission to use, copy, modify}, and/or distribute this software for any purpose with or without fee is"
+            " hereby granted, provided that the above copyright notice and this permission notice appear in all copies."),
+    ("Zlib", "{Permission is granted to anyone} to use this software for any purpose, including commercial applications,"
+             " and to alter it and redistribute it freely, subject to the following restrictions"),
+    ("Unlicense", "This is {free and unencumbered software} released into the public domain."),
+    ("BSD", f"{_BSD}."),
+    ("BSD-2-Clause", f"{_BSD_CLAUSES} {{This software is provided}} by"),
+    ("BSD-3-Clause", f"{_BSD_CLAUSES} 3. {{Neither the name}} of the copyright holder nor the names of its contributors may be"
+                     " used to endorse or promote products derived from this software without specific prior written permission."),
+    ("BSD-4-Clause", f"{_BSD_CLAUSES} 3. {{All advertising materials}} mentioning features or use of this software must"
+                     " display the following acknowledgement"),
+    *((f"{short}-{version}", _GNU_HEADER.format(_GNU[short], number)) for short, number, version in _GNU_VERSIONS),
+    ("GPL-2.0", "{GNU General Public License Version 2}, June 1991"),
+    ("GPL-3.0", "{GNU General Public License Version 3}, 29 June 2007"),
+    ("LGPL-2.1", "{GNU Lesser General Public License Version 2.1}, February 1999"),
+    ("LGPL-3.0", "{GNU Lesser General Public License Version 3}, 29 June 2007"),
+    ("AGPL-3.0", "{GNU Affero General Public License Version 3}, 19 November 2007"),
+    ("Apache-2.0", "{Apache License Version 2.0}, January 2004"),
+    ("MPL-2.0", "{Mozilla Public License Version 2.0} 1. Definitions"),
+    ("MPL-2.0", "This Source Code Form is subject to the terms of the {Mozilla Public License, v. 2.0}."),
+    ("CC0-1.0", "To the extent possible under law, the author has {waived all copyright} and related rights to this work."),
+    ("public-domain", "This work is in the {public domain}."),
+    ("all-rights-reserved", "{All rights} {reserved}."),
 ]
 #: More than any number of words in a text; a difference weighs as much where places are compared.
 FAR = 1 << 40
 
 
 def _plain(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower())
+    return re.findall(r"[^\W_]+", text.lower().replace("licence", "license"))
 
 
 class Notice(NamedTuple):
@@ -60,8 +132,8 @@ class Notice(NamedTuple):
 
     @property
     def allowed(self) -> int:
-        """Differing words with which it still counts: under a tenth."""
-        return (len(self.words) - 1) // 10
+        """Differing words with which it still counts: a tenth, but one at least, and two beside six free words."""
+        return max(len(self.words) // 10, 1 + (self.phrase.count(0) > 5))
 
     def anchors(self) -> list[tuple[int, list[str]]]:
         """Runs of words with their places, of which every text that holds the notice has one unchanged."""

@@ -95,6 +95,37 @@ def test_every_license_notice_of_a_long_line_is_found(spark):
     assert found == expected
 
 
+def test_license_wordings_in_use(spark):
+    conditions = (
+        "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the"
+        " following conditions are met:\n\n1. Redistributions of source code must retain the above copyright notice, this\n"
+        "list of conditions and the following disclaimer.\n\n2. Redistributions in binary form must reproduce the above"
+        " copyright notice,\nthis list of conditions and the following disclaimer in the documentation\nand/or other"
+        " materials provided with the distribution.\n\n"
+    )
+    disclaimer = 'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"'
+    wordings = [
+        ("MIT", "This project is licensed under the terms of the MIT license."),
+        ("MIT", "Code is available under the MIT Licence"),
+        ("GPL-3.0", "Licensed under the GNU General Public License v3.0"),
+        ("GPL-2.0", "Foo is free software; you can redistribute it and/or modify\nit under the terms of the GNU General Public"
+                    " License as published by\nthe Free Software Foundation; either version 2, or (at your option)\nany later version."),
+        ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\nCopyright (C) 2007 Free Software Foundation, Inc."),
+        ("ISC", "Permission to use, copy, modify, and distribute this software for any\npurpose with or without fee is hereby"
+                " granted, provided that the above\ncopyright notice and this permission notice appear in all copies."),
+        ("Unlicense", "This is free and unencumbered software released into the public domain."),
+        ("BSD-2-Clause", conditions + disclaimer),
+        ("BSD-3-Clause", f"{conditions}3. Neither the name of Foo nor the names of its\ncontributors may be used to endorse or"
+                         f" promote products derived from\nthis software without specific prior written permission.\n\n{disclaimer}"),
+        ("CC-BY-SA-3.0", "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+        (None, "No rights reserved."),
+        (None, "The band released under the bridge a song about the MIT and its many rights."),
+    ]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, (_, t) in enumerate(wordings)], DOCS)
+    found = sorted((r.doc_id, r.license) for r in find_licenses(docs).collect())
+    assert found == [(i, name) for i, (name, _) in enumerate(wordings) if name]
+
+
 def test_minimum_cut_equals_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
