@@ -67,13 +67,14 @@ def _content() -> Column:
     return F.xxhash64("source", F.coalesce("text", F.lit("")))
 
 
-def common_line_words(docs: DataFrame, share: float = 0.005, at_least: int = 20) -> DataFrame:
+def common_line_words(docs: DataFrame, share: float = 0.5, above: int = 20) -> DataFrame:
     """``(content, common_words)``: words on lines that too many documents of a host share.
 
     Lines are compared in lower case with white space evened out. A line is
-    common when more than ``share`` of the distinct texts of its host, and more
-    than ``at_least``, hold it; exact copies count as one text, since removing
-    copies is not this rule's task. ``content`` is a hash of host and text.
+    common when more than ``above`` distinct texts of its host hold it, however
+    large the host is, or, on a small host, three at least and more than
+    ``share`` of all. Exact copies count as one text, since removing copies is
+    not this rule's task. ``content`` is a hash of host and text.
     """
     evened = F.transform(
         _worded_lines(F.col("text")), lambda x: F.trim(F.regexp_replace(F.lower(x), WHITE_SPACE, " "))
@@ -89,16 +90,16 @@ def common_line_words(docs: DataFrame, share: float = 0.005, at_least: int = 20)
     common = (
         lines.groupBy("host", "line")
         .agg(F.count("*").alias("holders"))
-        .filter(F.col("holders") > at_least)
+        .filter(F.col("holders") > min(above, 2))
         .join(hosts, "host")
-        .filter(F.col("holders") > share * F.col("texts"))
+        .filter((F.col("holders") > above) | (F.col("holders") > share * F.col("texts")))
         .select("host", "line")
     )
     return lines.join(common, ["host", "line"]).groupBy("content").agg(F.sum("n").alias("common_words"))
 
 
 def judge_documents(
-    docs: DataFrame, share: float = 0.005, at_least: int = 20, min_words: int = 10, min_left: float = 0.3
+    docs: DataFrame, share: float = 0.5, above: int = 20, min_words: int = 10, min_left: float = 0.3
 ) -> DataFrame:
     """Each document's measures, ``base_failed`` and ``kept``.
 
@@ -113,7 +114,7 @@ def judge_documents(
     left = F.col("n_words") - F.coalesce("common_words", F.lit(0))
     base_failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     return (
-        measured.join(common_line_words(docs, share, at_least), "content", "left")
+        measured.join(common_line_words(docs, share, above), "content", "left")
         .withColumn("base_failed", base_failed)
         .withColumn("kept", ~F.col("base_failed") & (left >= min_words) & (left >= min_left * F.col("n_words")))
         .select(

@@ -45,5 +45,16 @@ def test_documents_made_of_common_lines_are_rejected(spark):
     assert found[0].common_words == 12
 
 
+def test_common_lines_of_tiny_and_very_large_hosts(spark):
+    menu = "Home news sport weather travel contact about us help login and imprint"
+    rows = [(i, "tiny", f"{menu}\nend{i}", None, None) for i in range(5)]
+    rows += [(10 + i, "two pages", f"{menu}\nend{i}", None, None) for i in range(2)]
+    rows += [(100 + i, "large", f"{menu}\nend{i}", None, None) for i in range(30)]
+    rows += [(1000 + i, "large", f"{PROSE} number{i}", None, None) for i in range(20_000)]
+    judged = judge_documents(spark.createDataFrame(rows, SCHEMA))
+    rejected = {r.doc_id for r in judged.filter("not kept").collect()}
+    assert rejected == {*range(5), *range(100, 130)}
+
+
 def test_empty_table(spark):
     assert judge_documents(spark.createDataFrame([], SCHEMA)).count() == 0
