@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.llm.files import written_once
-from clickpulse.llm.text import bit_majority
+from clickpulse.llm.text import bit_majority, row_key
 from clickpulse.operators.components import connected_components
 from clickpulse.session import cut_lineage
 from clickpulse.sources.tables import read_table
@@ -140,18 +140,21 @@ def near_copy_groups(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> Da
 
 
 def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> DataFrame:
-    """``docs`` with only the least ``doc_id`` of each group of near copies.
+    """``docs`` with only one row of each group of near copies: that of the least ``doc_id``.
 
-    Of repeated rows one stays; rows without a ``doc_id`` are left out.
+    Of repeated rows one stays. Rows that share a ``doc_id``, or have none, are
+    told apart by their texts.
     """
+    key, name = row_key(), "_".join(docs.columns) + "_key"
+    groups = near_copy_groups(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
     first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
-    ids = near_copy_groups(docs, shingle, max_bits).groupBy("doc_id").agg(first, F.count("*").alias("rows"))
-    special = ids.filter("doc_id is not null and (rows > 1 or not first)")
+    ids = groups.groupBy("doc_id").agg(first, F.count("*").alias("rows"))
+    special = ids.filter("rows > 1 or not first").select(F.col("doc_id").alias(name), "first")
     # As a table of known size, the few ids are broadcast if small enough, and the texts stay where they are.
     special = written_once(docs.sparkSession, special, "near-copies")
-    repeated = special.filter("first").select("doc_id")
-    alone = docs.filter("doc_id is not null").join(special.select("doc_id"), "doc_id", "left_anti")
-    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    repeated = special.filter("first").select(name)
+    alone = docs.join(special.select(name), key == F.col(name), "left_anti")
+    once = docs.join(repeated, key == F.col(name), "left_semi").withColumn(name, key).dropDuplicates([name])
     return alone.select(*docs.columns).union(once.select(*docs.columns))
 
 

@@ -12,6 +12,15 @@ from pyspark.sql import functions as F
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
 
 
+def row_key() -> Column:
+    """A row's ``doc_id`` with a hash of its text, never null; rows without an id come last, and equal keys are copies."""
+    return F.struct(
+        F.col("doc_id").isNull().alias("unnamed"),
+        F.coalesce("doc_id", F.lit(0)).alias("id"),
+        F.xxhash64("text").alias("text_hash"),
+    )
+
+
 def words(text: Column) -> Column:
     """The words of a text in order; a null text has none."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITE_SPACE), "")

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from clickpulse.llm import decontamination, language, near_copies, source_mix, token_store
 from clickpulse.llm.files import open_folder
+from clickpulse.llm.text import row_key
 from clickpulse.session import scratch_path
 from clickpulse.sources.tables import read_table, table_path
 
@@ -28,18 +29,21 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no passage of the benchmark."""
-    leaks = decontamination.benchmark_leaks(docs, read_table(spark, sf_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    key, name = row_key(), "_".join(docs.columns) + "_key"
+    leaks = decontamination.benchmark_leaks(docs.select(key.alias("doc_id"), "text"), read_table(spark, sf_dir, "benchmark"))
+    leaking = leaks.select(F.col("doc_id").alias(name)).distinct()
+    return docs.join(leaking, key == F.col(name), "left_anti")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix takes them, to the nearest whole time."""
-    taken = source_mix.taken_words(source_mix.sized_documents(docs)).filter("taken > 0")
-    times = taken.select("doc_id", F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
-    times = times.filter("times > 0").groupBy("doc_id").agg(F.max("times").alias("times"))
-    number = "_".join(docs.columns) + "_number"
-    each = F.explode(F.sequence(F.lit(1), times["times"])).alias(number)
-    return docs.join(times, "doc_id").select(*[docs[c] for c in docs.columns], each).drop(number)
+    key, name = row_key(), "_".join(docs.columns)
+    sized = source_mix.sized_documents(docs.select(key.alias("doc_id"), "source", "text"))
+    taken = source_mix.taken_words(sized).filter("taken > 0")
+    times = taken.select(F.col("doc_id").alias(f"{name}_key"), F.round(F.col("taken") / F.col("size")).cast("int").alias("times"))
+    times = times.filter("times > 0").groupBy(f"{name}_key").agg(F.max("times").alias(f"{name}_times"))
+    each = F.explode(F.sequence(F.lit(1), F.col(f"{name}_times"))).alias(f"{name}_number")
+    return docs.join(times, key == F.col(f"{name}_key")).select(*docs.columns, each).drop(f"{name}_number")
 
 
 def token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -42,6 +42,21 @@ def test_stages_keep_clean_documents(spark, docs):
     assert stored == {r.doc_id for r in docs.collect()}
 
 
+def test_stages_keep_clean_documents_without_an_id_of_their_own(spark):
+    # Documents made up for the test.
+    base, rng = str(data_root() / "sf0.001"), random.Random(8)
+    words = [f"{a}{b}" for a in ("ri", "bru", "sto", "ma", "ten") for b in ("ver", "ck", "ne", "rket", "der")]
+    texts = [" ".join(rng.choices(words, k=80)) for _ in range(5)]
+    leak = c.read_table(spark, base, "benchmark").first()["text"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[2]), (7, texts[3]), (8, texts[4]), (None, texts[4])]
+    table = lambda rows: spark.createDataFrame([(*r, "en", "s", "x", "y", 1, 2, 3) for r in rows], SCHEMA)
+    once = c.without_near_copies(spark, table(rows), base)
+    assert {(r.doc_id, r.text) for r in once.collect()} == set(rows[:5]) and once.count() == 5
+    clean = c.without_benchmarks(spark, table([*rows[:5], (None, leak), (7, leak)]), base)
+    assert {(r.doc_id, r.text) for r in clean.collect()} == set(rows[:5])
+    assert {(r.doc_id, r.text) for r in c.mixed_sources(spark, table(rows[:5]), base).collect()} == set(rows[:5])
+
+
 def test_stages_take_an_empty_table(spark, docs):
     for _, stage in c.STAGES:
         assert stage(spark, docs.limit(0), str(data_root() / "sf0.001")).count() == 0
