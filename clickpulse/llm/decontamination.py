@@ -71,7 +71,7 @@ def _windows(docs: DataFrame, items: DataFrame, wanted: list[int], longest: int)
 
 
 def benchmark_leaks(
-    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, max_bits: int = 16
+    docs: DataFrame, benchmark: DataFrame, min_similarity: float = 0.8, max_bits: int = 24
 ) -> DataFrame:
     """``(doc_id, item_id, similarity, first_word, n_words)``: benchmark items found in documents.
 

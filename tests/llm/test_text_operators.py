@@ -64,6 +64,14 @@ def test_leaks_are_found_and_clean_documents_left_alone(spark):
     assert benchmark_leaks(spark.createDataFrame(docs, DOCS), benchmark.limit(0)).count() == 0
 
 
+def test_leak_whose_fingerprint_differs_in_many_bits(spark):
+    rng = random.Random(260)
+    item = ["".join(rng.choices("abcdefghij", k=5)) for _ in range(55)]
+    docs = spark.createDataFrame([(1, " ".join([*item[:20], "changed", *item[21:]]), None, None, None)], DOCS)
+    found = benchmark_leaks(docs, spark.createDataFrame([(0, " ".join(item))], "item_id long, text string")).collect()
+    assert [r.similarity for r in found] == [pytest.approx(46 / 56)]
+
+
 def test_licenses(spark):
     texts = {
         1: "Text.\nlicensed under CC  BY-NC 4.0!\nEnd",
