@@ -149,13 +149,16 @@ def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 3) -> D
     groups = near_copy_groups(docs.select(key.alias("doc_id"), "text"), shingle, max_bits)
     first = F.max(F.col("doc_id") == F.col("component_id")).alias("first")
     ids = groups.groupBy("doc_id").agg(first, F.count("*").alias("rows"))
-    special = ids.filter("rows > 1 or not first").select(F.col("doc_id").alias(name), "first")
-    # As a table of known size, the few ids are broadcast if small enough, and the texts stay where they are.
-    special = written_once(docs.sparkSession, special, "near-copies")
-    repeated = special.filter("first").select(name)
-    alone = docs.join(special.select(name), key == F.col(name), "left_anti")
-    once = docs.join(repeated, key == F.col(name), "left_semi").withColumn(name, key).dropDuplicates([name])
-    return alone.select(*docs.columns).union(once.select(*docs.columns))
+    listed = ids.filter("rows > 1 or not first").select(F.col("doc_id").alias(name), "first", F.expr("rows > 1").alias("repeated"))
+    listed = written_once(docs.sparkSession, listed, "near-copies").select(name, F.struct("first", "repeated").alias(f"{name}_row"))
+    # The list grows with the documents, so it is never broadcast: the texts move once, whatever its size.
+    joined = docs.join(listed.hint("shuffle_hash"), key == F.col(name), "left")
+    kept = joined.filter(F.coalesce(F.col(f"{name}_row.first"), F.lit(True)))
+    repeated = F.coalesce(F.col(f"{name}_row.repeated"), F.lit(False))
+    if listed.filter(repeated).isEmpty():
+        return kept.select(*docs.columns)
+    once = kept.filter(repeated).dropDuplicates([name])
+    return kept.filter(~repeated).union(once).select(*docs.columns)
 
 
 def document_near_copies(spark: SparkSession, base_dir: str) -> DataFrame:

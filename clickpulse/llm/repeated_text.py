@@ -257,4 +257,4 @@ def _without(text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) ->
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
     """What is left of every document once strings of 400 bytes that occur twice are gone."""
-    return remove_repeated_passages(read_table(spark, base_dir, "documents")).drop("kept")
+    return remove_repeated_passages(read_table(spark, base_dir, "documents"))

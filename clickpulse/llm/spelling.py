@@ -31,7 +31,7 @@ PER_BLOCK = 20
 #: Blocks of all filters together, 32 MB. A larger vocabulary lets more edits through to the join, but loses none.
 MOST_BLOCKS = 1 << 19
 #: Words whose edits one task tries.
-PER_TASK = 20_000
+PER_TASK = 5_000
 
 _VALUES = np.random.default_rng(11).integers(1, 2**63, 256, dtype=np.uint64)
 _BASE = 0x9E3779B97F4A7C15
@@ -39,9 +39,9 @@ _BACK = np.uint64(pow(_BASE, -1, 1 << 64))
 _LANES = np.array([0x47B6137B, 0x44974D91, 0x8824AD5B, 0xA2B7289D, 0x705495C7, 0x2DF1424B, 0x9EFC4947, 0x5C6BFB31], np.uint64)
 
 
-def _with_slip(doc_id: object, word: bytes, one_in: int) -> bytes:
-    """``word``, or what is left after a slip of the pen that hits one in ``one_in`` uses by their checksum."""
-    h = zlib.crc32(f"{doc_id}:{word.decode('latin-1')}".encode())
+def _with_slip(start: int, word: bytes, one_in: int) -> bytes:
+    """``word``, or what is left after a slip of the pen, which hits one in ``one_in`` by a checksum begun with ``start``."""
+    h = zlib.crc32(word if word.isascii() else word.decode("latin-1").encode(), start)
     at = h % len(word)
     return word if h % one_in else word[:at] + word[at + 1 :]
 
@@ -57,10 +57,11 @@ def word_counts(docs: DataFrame, shortest: int, slips_one_in: int | None = None)
         for batch in batches:
             found: Counter[bytes] = Counter()
             for doc_id, text in batch.itertuples(index=False):
+                start = zlib.crc32(f"{doc_id}:".encode())
                 words = Counter((text or "").encode("latin-1", "replace").translate(_TO_WORDS).split())
                 for word, n in words.items():
                     if len(word) >= shortest:
-                        found[_with_slip(doc_id, word, slips_one_in) if slips_one_in else word] += n
+                        found[_with_slip(start, word, slips_one_in) if slips_one_in else word] += n
             rows = [(word.decode("latin-1"), n) for word, n in found.items() if len(word) >= shortest]
             yield pd.DataFrame(rows, columns=["word", "n"])
 
