@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import approx, arrivals, counts, distinct, people, records, sessions, visitors, windows
+from clickpulse.operators import approx, arrivals, audience, counts, distinct, people, records, sessions, visitors, windows
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import app_log, visit_log
@@ -424,6 +424,55 @@ def device_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     return visitors.device_retention(visit_log(spark, base_dir))
 
 
+# --- audience -----------------------------------------------------------------------
+
+_VISIT_DAYS = f"SELECT DISTINCT common.mid AS mid, CAST(epoch_ms(ts) AS DATE) AS d FROM {_V} WHERE {_ENTRY}"
+TRAILING_UNIQUE_DEVICES_SQL = f"""
+WITH v AS ({_VISIT_DAYS}),
+c AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day FROM v)
+SELECT strftime(day, '%Y%m%d') AS day, count(DISTINCT mid) AS devices
+FROM c LEFT JOIN v ON v.d BETWEEN c.day - 6 AND c.day GROUP BY c.day
+"""
+
+
+def trailing_unique_devices(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct visiting devices over the last seven days, for each day."""
+    return audience.trailing_unique_devices(visit_log(spark, base_dir), n=7)
+
+
+RETURN_TIME_CURVE_SQL = f"""
+WITH v AS ({_VISIT_DAYS}),
+f AS (SELECT mid, min(d) AS first FROM v GROUP BY mid),
+g AS (SELECT f.mid, (SELECT max(d) FROM v) - any_value(first) AS watched, min(v.d) - any_value(first) AS gap
+      FROM f LEFT JOIN v ON v.mid = f.mid AND v.d > f.first GROUP BY f.mid),
+n AS (SELECT unnest(range(1, 1 + (SELECT max(coalesce(gap, watched)) FROM g))) AS n),
+c AS (SELECT n, count(*) AS at_risk, count(*) FILTER (gap = n) AS returned
+      FROM n JOIN g ON coalesce(gap, watched) >= n GROUP BY n)
+SELECT CAST(n AS INTEGER) AS n, at_risk, returned,
+       (SELECT product(1 - b.returned / b.at_risk) FROM c b WHERE b.n <= c.n) AS share
+FROM c
+"""
+
+
+def return_time_curve(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The share of devices not yet back each number of days after their first visit."""
+    return audience.return_time_curve(visit_log(spark, base_dir))
+
+
+CONCURRENT_SESSIONS_SQL = f"""{_SESSION_PAGES},
+s AS (SELECT min(ts) AS a, max(greatest(ts, ts + coalesce(during_time, 0))) AS b
+      FROM walk JOIN p USING (seq) GROUP BY first_seq),
+t AS (SELECT a AS t FROM s UNION SELECT b - b % 86400000 FROM s WHERE b - b % 86400000 > a),
+o AS (SELECT t, count(*) AS n FROM t JOIN s ON t BETWEEN a AND b GROUP BY t)
+SELECT strftime(epoch_ms(t), '%Y%m%d') AS day, max(n) AS peak, arg_max(t, (n, -t)) AS peak_ts FROM o GROUP BY 1
+"""
+
+
+def concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most sessions open at the same moment on each day."""
+    return audience.concurrent_sessions(app_log(spark, base_dir))
+
+
 # --- windows ------------------------------------------------------------------------
 
 TUMBLING_COUNT_SQL = f"""

@@ -8,7 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from clickpulse.operators import approx, counts, orders
+from clickpulse.operators import approx, counts, orders, profiles
+from clickpulse.plans.log_queries import VALID_RECORDS_SQL
+from clickpulse.session import scratch_path
+from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import app_log, order_info, read_table, spread_for_cpu, user_info
 
 _ORDERS = "(SELECT DISTINCT ON (id) * FROM order_info) o"
@@ -128,3 +131,27 @@ FROM {_ORDERS} LEFT JOIN credited USING (id) GROUP BY 1, 2
 def orders_by_source(spark: SparkSession, base_dir: str) -> DataFrame:
     """Orders, buyers and spend per day and source of the buyer's last product view."""
     return orders.orders_by_source(order_info(spark, base_dir), app_log(spark, base_dir))
+
+
+USER_PROFILE_JOB_SQL = f"""
+WITH a AS (
+  SELECT common.uid AS uid, count(DISTINCT common.mid) AS devices, count(DISTINCT ts // 86400000) AS active_days,
+         count(*) FILTER (start IS NULL AND page IS NOT NULL) AS views,
+         CAST(sum(coalesce(len(list_filter(actions, lambda x: x.action_id = 'cart_add')), 0)) AS BIGINT) AS cart_adds,
+         max(ts) AS last_seen
+  FROM ({VALID_RECORDS_SQL}) GROUP BY common.uid
+), o AS (
+  SELECT user_id, count(*) AS orders, sum(total_amount) AS amount, max(create_time) AS last_order FROM {_ORDERS} GROUP BY user_id
+)
+SELECT u.user_id, age, sex, coalesce(devices, 0) AS devices, coalesce(active_days, 0) AS active_days,
+       coalesce(views, 0) AS views, coalesce(cart_adds, 0) AS cart_adds, last_seen, coalesce(orders, 0) AS orders, amount, last_order
+FROM user_info u LEFT JOIN a ON a.uid = CAST(u.user_id AS VARCHAR) LEFT JOIN o ON o.user_id = u.user_id
+"""
+
+
+def user_profile_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a table with a row per user from profiles, log and orders, and read it back."""
+    path = f"{out_dir.rstrip('/')}/user_profiles" if out_dir else scratch_path(spark, "user_profiles")
+    users, log, placed = user_info(spark, base_dir), app_log(spark, base_dir), order_info(spark, base_dir)
+    write_table(profiles.user_profiles(users, log, placed), path)
+    return spark.read.parquet(path)

@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import is_entry_page, is_page_record, space_words, utc_day, window_floor
 from clickpulse.plans.feed_jobs import COMMON_TABLE_JOB_SQL, FEED_RECORDS_SQL
-from clickpulse.schemas import FEED_SCHEMA
+from clickpulse.schemas import FEED_SCHEMA, LOG_COLUMNS
 from clickpulse.session import scratch_path
-from clickpulse.sources.feed import parse_feed, quarantined_lines, valid_feed_records
+from clickpulse.sources.feed import parse_feed, valid_feed_records
 from clickpulse.sources.tables import log_lines
 from clickpulse.streaming.log_streams import (
     first_visit_changes,
@@ -64,6 +64,7 @@ FROM ({FEED_RECORDS_SQL}) r JOIN ({COMMON_TABLE_JOB_SQL}) c ON r.seq = c.seq
 WHERE r.mid IS NOT NULL GROUP BY r.mid
 """
 
+QUARANTINE_COLUMNS = ["line_id", "value", "reason"]
 REPAIRED_DDL = "seq bigint, ts bigint, mid string, is_new string, day string, entry boolean"
 
 
@@ -81,42 +82,39 @@ def feed_folder_stream(spark: SparkSession, path: str, max_files_per_trigger: in
     return stream_folder(spark, path, FEED_SCHEMA, max_files_per_trigger)
 
 
-def _append(df: DataFrame, path: str, checkpoint: str) -> None:
-    writer = (
-        df.writeStream.format("parquet").outputMode("append")
-        .option("path", path).option("checkpointLocation", checkpoint)
-    )
-    run_until_caught_up(writer)
-
-
-def feed_records_stream(lines: DataFrame, keep: Column | None = None) -> tuple[DataFrame, DataFrame]:
-    """Parsed feed stream split into ``(records one per seq, quarantined lines)``.
+def feed_rows(lines: DataFrame, keep: Column | None = None) -> DataFrame:
+    """Records and quarantined lines of a feed stream in one, so that each line is parsed once.
 
-    ``keep`` is an optional stateless filter on the parsed lines; adding one
-    between runs does not disturb the checkpointed state.
+    Records have the columns of the log, quarantined lines ``line_id``, ``value``
+    and ``reason``; the others are null. ``keep`` is an optional stateless filter
+    on the parsed lines; adding one between runs does not disturb the
+    checkpointed state.
     """
     parsed = parse_feed(lines)
     if keep is not None:
         parsed = parsed.where(keep)
-    records = valid_feed_records(parsed).dropDuplicates(["seq"])
-    return records, quarantined_lines(parsed)
+    valid = F.col("reason").isNull()
+    record = [F.when(valid, F.col(c)).alias(c) for c in LOG_COLUMNS]
+    return parsed.select(*record, *[F.when(~valid, F.col(c)).alias(c) for c in QUARANTINE_COLUMNS])
 
 
 def run_uv_job(lines: DataFrame, folder: str, keep: Column | None = None) -> RunningUvTable:
-    """Run the flagship visitor job on a feed stream until caught up; return its total table."""
+    """Run the flagship visitor job on a feed stream until caught up; return its total table.
+
+    The table of repaired records also holds the quarantined lines, those with a ``reason``.
+    """
     spark = lines.sparkSession
-    records, bad = feed_records_stream(lines, keep)
-    _append(bad, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine")
-    narrow = records.select(
+    narrow = feed_rows(lines, keep).select(
         "seq",
         "ts",
         F.col("common.mid").alias("mid"),
         F.col("common.is_new").alias("is_new"),
         utc_day("ts").alias("day"),
         is_entry_page().alias("entry"),
+        *QUARANTINE_COLUMNS,
     )
-    repaired = stream_folder(spark, repair_new_visitor_stream(narrow, f"{folder}/flags"), REPAIRED_DDL)
-    entries = repaired.where(F.col("entry") & F.col("mid").isNotNull())
+    path = repair_new_visitor_stream(narrow, f"{folder}/flags", keys=["seq", "line_id"])
+    entries = stream_folder(spark, path, REPAIRED_DDL).where(F.col("entry") & F.col("mid").isNotNull())
     return run_uv_totals(first_visit_changes(entries), f"{folder}/visits")
 
 
@@ -129,13 +127,17 @@ def uv_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> Da
 def log_ingest_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Stream the feed into an append-only log table, one record per ``seq``, and quarantine the rest.
 
+    Both are parts of one table, split by ``kind``, so that each line is parsed once.
     Run again with the same ``out_dir``, it appends only what new lines bring.
     """
     folder = _folder(spark, "log_ingest_job", out_dir)
-    records, bad = feed_records_stream(feed_stream(spark, base_dir))
-    _append(bad, f"{folder}/quarantine", f"{folder}/checkpoint/quarantine")
-    _append(records, f"{folder}/log", f"{folder}/checkpoint/log")
-    return spark.read.parquet(f"{folder}/log")
+    once = feed_rows(feed_stream(spark, base_dir)).dropDuplicates(["seq", "line_id"])
+    kind = F.when(F.col("reason").isNull(), "record").otherwise("quarantined")
+    run_until_caught_up(
+        once.withColumn("kind", kind).writeStream.partitionBy("kind").format("parquet")
+        .outputMode("append").option("path", f"{folder}/lines").option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    return spark.read.parquet(f"{folder}/lines").where("kind = 'record'").select(*LOG_COLUMNS)
 
 
 def uv_job_restart(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -156,7 +158,7 @@ def uv_job_restart(spark: SparkSession, base_dir: str, out_dir: str | None = Non
 
 
 def _page_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    records, _ = feed_records_stream(feed_stream(spark, base_dir))
+    records = valid_feed_records(parse_feed(feed_stream(spark, base_dir))).dropDuplicates(["seq"])
     pages = records.where(is_page_record() & F.col("common.mid").isNotNull())
     return pages.select("seq", "ts", F.col("common.mid").alias("mid"))
 

@@ -13,6 +13,8 @@ keeps them off-heap). Jobs whose result cannot change under copies skip it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -201,43 +203,57 @@ def stream_tumbling_count_salted(
     return spark.read.parquet(f"{folder}/table")
 
 
+#: Set on the rows that stand for a device's first flag, beside those of the records.
+FIRST_FLAG = "_first_flag_of"
+
+
+def with_first_flags(records: DataFrame, keys: Sequence[str] = ("seq",)) -> DataFrame:
+    """A stream's records, one for each value of ``keys``, and one more row when a device is first flagged.
+
+    That row has only the device, as ``_first_flag_of``. Both are told apart from
+    earlier ones by one deduplication, whose state has an entry per device.
+    """
+    flagged = (F.col("is_new") == "1") & F.col("mid").isNotNull()
+    rows = F.when(flagged, F.array(F.lit(None), F.col("mid"))).otherwise(F.array(F.lit(None).cast("string")))
+    marked = records.select("*", F.explode(rows).alias(FIRST_FLAG))
+    own = [F.when(F.col(FIRST_FLAG).isNull(), F.col(c)).alias(c) for c in records.columns]
+    return marked.select(*own, FIRST_FLAG).dropDuplicates([*keys, FIRST_FLAG])
+
+
 class FlagRepair:
     """A ``foreachBatch`` sink that leaves ``is_new = "1"`` on each device's first flagged record only.
 
-    Records have ``seq, ts, mid, is_new``, one per ``seq``; other columns and
-    records without a device pass unchanged. Within a micro-batch the least
-    ``(ts, seq)`` is first, across micro-batches the earliest arrival. Three
-    tables under ``path`` hold the received records, the record that keeps the
-    flag of each device, and the repaired records. A replayed batch replaces its own.
+    It takes the rows of ``with_first_flags``. A device keeps its flag in the
+    micro-batch that brings its first one, on the record with the least ``(ts,
+    seq)``; so no earlier batch is read again. Other columns and records without
+    a device pass unchanged. A replayed batch replaces its own repaired records.
     """
 
     def __init__(self, path: str):
         self.received = f"{path}/received"
-        self.flagged = f"{path}/flagged"
         self.repaired = f"{path}/repaired"
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Repair one micro-batch, which is written once and then read from its files."""
-        spark = batch.sparkSession
-        own = f"{BATCH_COL}={batch_id}"
-        batch.write.mode("overwrite").parquet(f"{self.received}/{own}")
-        records = spark.read.schema(batch.schema).parquet(f"{self.received}/{own}")
-        first = first_flags(records.where(F.col("mid").isNotNull())).select("mid", "seq")
-        if batch_id > 0:
-            earlier = spark.read.schema(f"mid string, seq bigint, {BATCH_COL} bigint").parquet(self.flagged)
-            first = first.join(earlier.where(F.col(BATCH_COL) < batch_id), "mid", "left_anti")
-        first.write.mode("overwrite").parquet(f"{self.flagged}/{own}")
-        kept = spark.read.schema("seq bigint").parquet(f"{self.flagged}/{own}").withColumn("_kept", F.lit(True))
+        batch.write.mode("overwrite").parquet(self.received)
+        rows = batch.sparkSession.read.schema(batch.schema).parquet(self.received)
+        records = rows.where(F.col(FIRST_FLAG).isNull()).drop(FIRST_FLAG)
+        free = rows.where(F.col(FIRST_FLAG).isNotNull()).select(F.col(FIRST_FLAG).alias("mid"))
+        first = first_flags(records.where(F.col("mid").isNotNull())).join(free, "mid", "left_semi")
+        records = records.join(first.select("seq", F.lit(True).alias("_kept")), "seq", "left")
         loses = (F.col("is_new") == "1") & F.col("mid").isNotNull() & F.col("_kept").isNull()
-        repaired = records.join(kept, "seq", "left").withColumn("is_new", F.when(loses, "0").otherwise(F.col("is_new")))
-        repaired.select(*batch.columns).write.mode("overwrite").parquet(f"{self.repaired}/{own}")
+        repaired = records.withColumn("is_new", F.when(loses, "0").otherwise(F.col("is_new"))).drop("_kept")
+        repaired.write.mode("overwrite").parquet(f"{self.repaired}/{BATCH_COL}={batch_id}")
+
 
+def repair_new_visitor_stream(records: DataFrame, folder: str, keys: Sequence[str] = ("seq",)) -> str:
+    """Repair the flags of a stream of records until caught up; return the path of the repaired ones.
 
-def repair_new_visitor_stream(records: DataFrame, folder: str) -> str:
-    """Repair the flags of a stream of records until caught up; return the path of the repaired ones."""
-    repair = FlagRepair(folder)
+    Of records that are equal in ``keys``, one is kept.
+    """
+    repair, rows = FlagRepair(folder), with_first_flags(records, keys)
     run_until_caught_up(
-        records.writeStream.foreachBatch(repair.write_batch).option("checkpointLocation", f"{folder}/checkpoint")
+        rows.writeStream.foreachBatch(repair.write_batch).option("checkpointLocation", f"{folder}/checkpoint")
     )
     return repair.repaired
 
@@ -246,8 +262,8 @@ def stream_fix_new_visitor(
     spark: SparkSession, base_dir: str, out_dir: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Repaired new-visitor flags over a stream, written to a table: ``(seq, mid, ts, is_new)``."""
-    log = log_stream(spark, base_dir, max_files_per_trigger)
-    recs = valid_stream_records(log, F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new"))
+    log = log_stream(spark, base_dir, max_files_per_trigger).where(is_valid_record())
+    recs = log.select("seq", F.col("common.mid").alias("mid"), "ts", F.col("common.is_new").alias("is_new"))
     path = repair_new_visitor_stream(recs, _folder(spark, "stream_fix_new_visitor", out_dir))
     return spark.read.parquet(path).select("seq", "mid", "ts", "is_new")
 
@@ -275,24 +291,28 @@ def stream_idle_expiry_count(
 class RollingPanes:
     """A ``foreachBatch`` sink that sums every ``n`` panes in a row as closed panes arrive in time order.
 
-    The sums that end in a micro-batch's panes need only these and the ``n - 1``
-    stored last before them. A replayed batch replaces its own panes and sums.
+    Each micro-batch leaves the last ``n - 1`` panes so far in one of two folders
+    that take turns. The next one reads only these, and a replayed batch gives
+    the same panes and sums.
     """
 
     def __init__(self, path: str, n: int, pane_ms: int):
-        self.panes = f"{path}/panes"
+        self.last = f"{path}/last-panes"
         self.sums = f"{path}/sums"
         self.n = n
         self.pane_ms = pane_ms
 
     def write_batch(self, panes: DataFrame, batch_id: int) -> None:
-        """Store the closed panes ``(pane_start, cnt)`` of one micro-batch and the sums that end in them."""
-        own = f"{BATCH_COL}={batch_id}"
-        panes.write.mode("overwrite").parquet(f"{self.panes}/{own}")
-        stored = panes.sparkSession.read.schema(f"pane_start bigint, cnt bigint, {BATCH_COL} bigint").parquet(self.panes)
-        before = stored.where(F.col(BATCH_COL) < batch_id).orderBy(F.col("pane_start").desc()).limit(self.n - 1)
-        needed = before.unionByName(stored.where(F.col(BATCH_COL) == batch_id)).drop(BATCH_COL)
-        rolling_pane_sum_ms(needed, self.n, self.pane_ms).write.mode("overwrite").parquet(f"{self.sums}/{own}")
+        """Write the sums that end in the closed panes ``(pane_start, cnt)`` of one micro-batch."""
+        spark, received = panes.sparkSession, f"{self.last}-received"
+        panes.write.mode("overwrite").parquet(received)
+        needed = spark.read.schema(panes.schema).parquet(received)
+        if batch_id:
+            needed = needed.unionByName(spark.read.schema(panes.schema).parquet(f"{self.last}-{(batch_id - 1) % 2}"))
+        last = needed.orderBy(F.col("pane_start").desc()).limit(self.n - 1)
+        last.write.mode("overwrite").parquet(f"{self.last}-{batch_id % 2}")
+        sums = rolling_pane_sum_ms(needed, self.n, self.pane_ms)
+        sums.write.mode("overwrite").parquet(f"{self.sums}/{BATCH_COL}={batch_id}")
 
 
 def stream_rolling_pane_sum(

@@ -1,4 +1,4 @@
-"""Structured Streaming jobs over orders: event-time minute counts."""
+"""Structured Streaming jobs over orders: event-time minute counts, and the product views that orders follow."""
 
 from __future__ import annotations
 
@@ -6,12 +6,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickpulse.operators import orders as batch
-from clickpulse.schemas import ORDER_INFO_SCHEMA
+from clickpulse.functions.columns import window_floor
+from clickpulse.schemas import LOG_DDL, ORDER_INFO_SCHEMA
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import BATCH_COL
 from clickpulse.streaming.event_time import with_event_time
 from clickpulse.streaming.runner import run_until_caught_up, stream_table
 
+# Reference SQL for DuckDB.
+VIEW_TO_ORDER_STREAM_SQL = """
+WITH v AS (
+  SELECT DISTINCT ON (seq) seq, ts, common.uid AS uid, page.item AS item FROM app_log
+  WHERE start IS NULL AND page.page_id = 'good_detail' AND ts IS NOT NULL AND common.uid IS NOT NULL
+), o AS (SELECT DISTINCT ON (id) * FROM order_info)
+SELECT id, any_value(user_id) AS user_id, any_value(total_amount) AS total_amount, any_value(create_time) AS create_time,
+       max_by(seq, (ts, seq)) AS view_seq, max(ts) AS view_ts, max_by(struct_pack(item := item), (ts, seq)).item AS item
+FROM o JOIN v ON v.uid = CAST(o.user_id AS VARCHAR)
+  AND ts * 1000 BETWEEN epoch_us(create_time) - 1800000000 AND epoch_us(create_time)
+GROUP BY id
+"""
+DETAIL_PAGE = "good_detail"
+
 MINUTE_COLUMNS = ["window_start", "window_end", "orders", "amount"]
 
 
@@ -65,7 +80,61 @@ def orders_event_time(
     """
     table = MinuteTable(f"{out_dir.rstrip('/')}/orders_event_time" if out_dir else scratch_path(spark, "orders_event_time"))
     orders = stream_table(spark, base_dir, "order_info", ORDER_INFO_SCHEMA, max_files_per_trigger)
-    once = with_event_time(orders, "create_time", "create_time", "0 seconds").dropDuplicates(["id"])
+    # Spark's own watermark would drop late orders whose minute is still open, so copies go before it is declared.
+    once = with_event_time(orders.dropDuplicates(["id"]), "create_time", "create_time", "0 seconds")
     writer = once.writeStream.foreachBatch(table.write_batch).outputMode("append")
     run_until_caught_up(writer.option("checkpointLocation", f"{table.minutes}-checkpoint"))
     return table.read(spark)
+
+
+def views_before_orders(log: DataFrame, orders: DataFrame, within_ms: int, late: str) -> DataFrame:
+    """Streamed pairs of an order and a product view of its buyer at most ``within_ms`` before it.
+
+    Both streams are cut into blocks of ``within_ms``, so that a busy buyer's rows
+    are spread over many keys; a view joins the orders of its own block and of the
+    next. A row is forgotten once what it could match would be more than ``late`` late.
+    """
+    viewed = log.where(
+        F.col("start").isNull() & (F.col("page.page_id") == DETAIL_PAGE) & F.col("ts").isNotNull() & F.col("common.uid").isNotNull()
+    ).select(
+        F.col("common.uid").alias("uid"), F.col("seq").alias("view_seq"), F.col("ts").alias("view_ts"), F.col("page.item").alias("item")
+    )
+    block = window_floor("view_ts", within_ms)
+    viewed = viewed.withColumn("view_block", F.explode(F.array(block, block + within_ms)))
+    viewed = with_event_time(viewed, "view_ts", "view_time", late)
+    placed = with_event_time(orders.where(F.col("user_id").isNotNull()), "create_time", "create_time", late)
+    same_buyer = F.col("uid") == F.col("user_id").cast("string")
+    same_block = F.col("view_block") == window_floor(F.unix_millis("create_time"), within_ms)
+    in_time = (F.col("view_time") <= F.col("create_time")) & (
+        F.col("view_time") >= F.col("create_time") - F.expr(f"interval {within_ms} milliseconds")
+    )
+    return placed.join(viewed, same_buyer & same_block & in_time).select(*orders.columns, "view_seq", "view_ts", "item")
+
+
+def last_views(matches: DataFrame) -> DataFrame:
+    """One row per order of a table of matches: with the last view by ``(view_ts, view_seq)``."""
+    order = ["id", "user_id", "total_amount", "create_time"]
+    view = F.max_by(F.struct("view_seq", "view_ts", "item"), F.struct("view_ts", "view_seq")).alias("view")
+    return matches.groupBy(*order).agg(view).select(*order, "view.*")
+
+
+def view_to_order_stream(
+    spark: SparkSession, base_dir: str, out_dir: str | None = None, within_ms: int = 1_800_000, late: str = "3 days",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Orders with the product page that their buyer last opened in the half hour before, while both streams run.
+
+    Each match is appended to a table as soon as both rows are there, so the end of
+    the streams holds nothing back; reading the table picks each order's last view.
+    Repeated rows repeat matches, which changes nothing. Run again with the same
+    ``out_dir``, it takes in only new rows.
+    """
+    folder = f"{out_dir.rstrip('/')}/view_to_order" if out_dir else scratch_path(spark, "view_to_order")
+    log = stream_table(spark, base_dir, "app_log", LOG_DDL, max_files_per_trigger)
+    orders = stream_table(spark, base_dir, "order_info", ORDER_INFO_SCHEMA, max_files_per_trigger)
+    matches = views_before_orders(log, orders, within_ms, late)
+    run_until_caught_up(
+        matches.writeStream.format("parquet").outputMode("append")
+        .option("path", f"{folder}/matches").option("checkpointLocation", f"{folder}/checkpoint")
+    )
+    return last_views(spark.read.schema(matches.schema).parquet(f"{folder}/matches"))

@@ -44,6 +44,9 @@ EXACT = [
     "session_table",
     "session_funnel",
     "person_devices",
+    "trailing_unique_devices",
+    "return_time_curve",
+    "concurrent_sessions",
 ]
 
 # Queries whose rows must equal another query's SQL result.

@@ -39,21 +39,32 @@ def test_stream_fix_new_visitor_keeps_one_flag_per_device(spark, tmp_path):
     assert per_device.count() == want.where("is_new = '1'").count()
 
 
-def test_flag_repair_remembers_devices_of_earlier_batches(spark, tmp_path):
-    schema = "seq long, mid string, ts long, is_new string"
+def test_flag_repair_needs_no_earlier_batch(spark, tmp_path):
+    schema = f"seq long, mid string, ts long, is_new string, {s.FIRST_FLAG} string"
     batches = [
         [(1, "a", 20, "1"), (2, "a", 10, "1"), (3, "b", 5, "0"), (4, None, 1, "1")],
         [(5, "a", 1, "1"), (6, "b", 9, "1"), (7, "b", 9, "1"), (8, "c", 2, None)],
     ]
     repair = s.FlagRepair(str(tmp_path))
-    for number, rows in enumerate(batches):
+    for number, (rows, device) in enumerate(zip(batches, "ab", strict=True)):
+        made = spark.createDataFrame([*((*r, None) for r in rows), (None, None, None, None, device)], schema)
         # The second time stands for a batch replayed after a failure.
-        repair.write_batch(spark.createDataFrame(rows, schema), number)
-        repair.write_batch(spark.createDataFrame(rows, schema), number)
+        repair.write_batch(made, number)
+        repair.write_batch(made, number)
     got = {r.seq: r.is_new for r in spark.read.parquet(repair.repaired).collect()}
     assert got == {1: "0", 2: "1", 3: "0", 4: "1", 5: "0", 6: "1", 7: "0", 8: None}
 
 
+def test_flags_are_kept_once_over_several_batches(spark, tmp_path):
+    schema, folder = "seq long, mid string, ts long, is_new string", str(tmp_path / "records")
+    batches = [[(1, "a", 20, "1"), (2, "b", 5, "0")], [(1, "a", 20, "1"), (3, "a", 1, "1"), (4, "b", 9, "1")], [(5, "b", 2, "1")]]
+    for rows in batches:
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(folder)
+        path = s.repair_new_visitor_stream(spark.readStream.schema(schema).parquet(folder), str(tmp_path / "out"))
+    got = sorted((r.seq, r.is_new) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "1"), (2, "0"), (3, "0"), (4, "1"), (5, "0")]
+
+
 def test_stream_tumbling_count_salted_closed_windows(spark, tmp_path):
     base = str(data_root() / "sf0.001")
     out = s.stream_tumbling_count_salted(spark, base, out_dir=str(tmp_path))

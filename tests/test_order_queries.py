@@ -17,6 +17,7 @@ EXACT = [
     "document_word_count",
     "text_word_count",
     "orders_by_source",
+    "user_profile_job",
 ]
 
 
