@@ -11,7 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickpulse.operators import approx, arrivals, audience, counts, distinct, people, records, sessions, visitors, windows
+from clickpulse.operators import (
+    approx,
+    arrivals,
+    audience,
+    cohorts,
+    counts,
+    distinct,
+    keywords,
+    people,
+    records,
+    sessions,
+    visitors,
+    windows,
+)
 from clickpulse.session import scratch_path
 from clickpulse.sources.sinks import write_table
 from clickpulse.sources.tables import app_log, visit_log
@@ -473,6 +486,18 @@ def concurrent_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return audience.concurrent_sessions(app_log(spark, base_dir))
 
 
+def cohort_overlap(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Estimated devices that any two days, or any two channels, have in common, from stored sketches."""
+    path = _out(spark, "cohort_sketches", out_dir)
+    write_table(cohorts.cohort_sketches(visit_log(spark, base_dir)), path)
+    return cohorts.cohort_overlaps(spark.read.parquet(path))
+
+
+def keyword_spelling_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Search keywords with the most searched spelling of each."""
+    return keywords.keyword_spelling_groups(app_log(spark, base_dir))
+
+
 # --- windows ------------------------------------------------------------------------
 
 TUMBLING_COUNT_SQL = f"""
