@@ -117,7 +117,9 @@ def language_of(text: Column, model: Centroids) -> Column:
             accepted = scores > np.append(model.floor, 1.0)[picked]
             yield pd.DataFrame({"lang": names[picked], "score": scores.clip(0, 1), "accepted": accepted})
 
-    return F.pandas_udf(run, "lang string, score double, accepted boolean")(_letters(text))
+    # Marks without any letter are no text.
+    letters = F.when(text.rlike(r"\p{L}"), _letters(text)).otherwise("")
+    return F.pandas_udf(run, "lang string, score double, accepted boolean")(letters)
 
 
 def held_out(doc_id: str = "doc_id") -> Column:

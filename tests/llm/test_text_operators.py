@@ -28,11 +28,12 @@ def test_odd_texts_have_no_language(spark):
     rng = random.Random(1)
     rows = [(i, " ".join(rng.choices(words[x].split(), k=30)), x, "f", "n") for i, x in enumerate(["aa", "bb"] * 30)]
     rows += [(100, None, "aa", "f", "n"), (101, "", None, "f", "n"), (102, "12 !? 3", "bb", "f", "n"), (103, "Zwicht, TRRK! schlox", None, "f", "n")]
+    rows += [(104, "\u0301 \u0301\u0300 5", None, "f", "n")]
     docs = spark.createDataFrame(rows, DOCS)
     model = train_centroids(docs)
     found = {r.doc_id: r.x for r in docs.select("doc_id", language_of(F.col("text"), model).alias("x")).collect()}
     assert all(found[i]["lang"] == rows[i][2] and found[i]["accepted"] for i in range(60))
-    assert [tuple(found[i]) for i in (100, 101, 102)] == [("und", 0.0, False)] * 3
+    assert [tuple(found[i]) for i in (100, 101, 102, 104)] == [("und", 0.0, False)] * 4
     assert found[103]["lang"] == "bb" and 0 < found[103]["score"] <= 1
     untrained = train_centroids(docs.limit(0))
     assert {r.x["lang"] for r in docs.select(language_of(F.col("text"), untrained).alias("x")).collect()} == {"und"}
