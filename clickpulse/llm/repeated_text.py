@@ -256,5 +256,9 @@ def _without(text: bytes, starts: np.ndarray | None, ends: np.ndarray | None) ->
 
 
 def document_repeats(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document once strings of 400 bytes that occur twice are gone."""
-    return remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    """What is left of every document once strings of 400 bytes that occur twice are gone.
+
+    ``kept`` is text here; a character that a cut went through shows as U+FFFD.
+    """
+    found = remove_repeated_passages(read_table(spark, base_dir, "documents"))
+    return found.withColumn("kept", F.make_valid_utf8(F.col("kept").cast("string")))
