@@ -1,8 +1,8 @@
-"""Finding benchmark passages in documents: SimHash windows, Hamming blocks, exact check."""
+"""Finding benchmark passages in documents: windows at rare shingles, SimHash distance, exact check."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickpulse.llm.text import held, runs
@@ -10,8 +10,9 @@ from clickpulse.session import cut_lineage
 from clickpulse.sources.tables import read_table
 
 SHINGLE = 5
-#: Benchmark shingles looked for in one pass over the documents; more take further passes.
-PASS_SHINGLES = 50_000
+#: Benchmark shingles looked for in one pass over the documents, which bounds what is broadcast to some 50 MB.
+#: More take further passes.
+PASS_SHINGLES = 5_000_000
 
 
 def _shingles(text: Column) -> Column:
@@ -43,30 +44,40 @@ def _similarity(a: Column, b: Column) -> Column:
     return shared / (F.size(a) + F.size(b) - shared)
 
 
-def _block_masks(max_bits: int) -> Column:
-    cuts = [round(64 * i / (max_bits + 1)) for i in range(max_bits + 2)]
-    masks = [((1 << hi) - (1 << lo)) for lo, hi in zip(cuts, cuts[1:], strict=False)]
-    return F.array(*[F.lit(m - (1 << 64) if m >> 63 else m).cast("long") for m in masks])
+def _rare_shingles(items: DataFrame, min_similarity: float) -> DataFrame:
+    """``(h, offset, item, n)``: so many of each item's rarest shingles that every passage near enough has one of them.
 
-
-def _windows(docs: DataFrame, items: DataFrame, wanted: list[int], longest: int) -> DataFrame:
-    """Item-sized windows of documents, placed where a shingle of an item lines them up."""
-    around = F.transform(
-        F.filter(F.transform("all", lambda h, i: F.struct(h.alias("h"), i.alias("at"))), lambda x: x["h"].isin(wanted)),
-        lambda x: F.struct(
-            x["h"].alias("h"),
-            x["at"].alias("at"),
-            F.greatest(x["at"] - longest, F.lit(0)).alias("from"),
-            F.slice("all", F.greatest(x["at"] - longest, F.lit(0)) + 1, F.lit(2 * longest)).alias("near"),
-        ),
-    )
-    hits = docs.select("doc_id", _shingles(F.col("text")).alias("all")).select("doc_id", F.explode(around).alias("hit"))
-    offsets = items.select(F.posexplode("shingles").alias("offset", "h"), "n").distinct()
-    start = F.greatest(F.col("hit.at") - F.col("offset"), F.lit(0))
-    return (
-        hits.join(offsets, F.col("hit.h") == F.col("h"))
-        .select("doc_id", start.alias("start"), "n", F.slice("hit.near", start - F.col("hit.from") + 1, F.col("n")).alias("found"))
-        .dropDuplicates(["doc_id", "start", "n"])
+    Phrases that many items share, such as those of a task's wording, come last.
+    """
+    parts = items.select("item", "n", F.posexplode("shingles").alias("offset", "h"))
+    times = parts.groupBy("h").agg(F.count(F.lit(1)).alias("times"))
+    place = F.row_number().over(Window.partitionBy("item").orderBy("times", "h", "offset"))
+    may_miss = F.floor(F.col("n") * ((1 - min_similarity) / (1 + min_similarity)) + 1e-6)
+    ranked = parts.join(times, "h").withColumn("place", place)
+    return ranked.where(F.col("place") <= may_miss + 1).select("h", "offset", "item", "n")
+
+
+def _passages(docs: DataFrame, rare: DataFrame) -> DataFrame:
+    """Parts of documents in which an item's rare shingle stands, with room for the whole item on both sides."""
+    # Filters can't be moved below an explode, where they would compute the shingles again.
+    hashed = docs.select("doc_id", F.explode(F.array(_shingles(F.col("text")))).alias("all"))
+    places = hashed.select("doc_id", "all", F.posexplode("all").alias("at", "h")).join(F.broadcast(rare), "h")
+    start = F.col("at") - F.col("offset")
+    first = F.greatest(start - F.col("n"), F.lit(0))
+    near = F.slice("all", first + 1, start + 2 * F.col("n") - first)
+    return places.select("doc_id", "item", first.alias("first"), near.alias("near")).distinct()
+
+
+def _windows(passages: DataFrame, items: DataFrame) -> DataFrame:
+    """Item-sized windows of the passages, laid wherever a shingle lines up with its place in the item."""
+    lined_up = F.transform("near", lambda h, i: i + 1 - F.array_position("shingles", h).cast("int"))
+    shared = F.transform("near", lambda h: F.array_contains("shingles", h))
+    starts = F.filter(F.arrays_zip(lined_up.alias("at"), shared.alias("shared")), lambda x: x["shared"])
+    starts = F.array_distinct(F.transform(starts, lambda x: F.greatest(x["at"], F.lit(0))))
+    laid = passages.join(F.broadcast(items), "item").select("*", F.explode(starts).alias("at"))
+    return laid.select(
+        "doc_id", "item_id", "n", "shingles", "item_bits",
+        (F.col("first") + F.col("at")).alias("start"), F.slice("near", F.col("at") + 1, F.col("n")).alias("found"),
     )
 
 
@@ -76,25 +87,27 @@ def benchmark_leaks(
     """``(doc_id, item_id, similarity, first_word, n_words)``: benchmark items found in documents.
 
     Texts are compared as five-word shingles of lower-cased letters and digits.
-    Windows as long as an item get a SimHash; cutting it into ``max_bits + 1``
-    blocks makes every window within ``max_bits`` of an item of its size share a
-    block with it. Such pairs are confirmed by the exact similarity of their
-    shingles, weighted by count. Windows are only laid where a document and an
-    item of that size share a shingle, without which no similarity is possible.
+    A passage as similar as asked for misses so few of an item's shingles that it
+    has one of the item's rarest; windows as long as the item are laid there. Those
+    whose SimHash is within ``max_bits`` of the item's are confirmed by the exact
+    similarity of their shingles, weighted by count.
 
     Each document and item is returned once, with its best window. Items under
     five words, null and empty texts match nothing; repeated items of one
-    ``item_id`` count as its versions; further columns are ignored.
+    ``item_id`` count as its versions, and rows of one ``doc_id``, which may be
+    null, as parts of one document; further columns are ignored.
     """
-    items = benchmark.select("item_id", _shingles(F.col("text")).alias("shingles")).filter(F.size("shingles") > 0)
-    items = cut_lineage(items.select("item_id", "shingles", F.size("shingles").alias("n")).distinct())
-    total, longest = items.agg(F.coalesce(F.sum("n"), F.lit(0)), F.coalesce(F.max("n"), F.lit(1))).first()
-    passes = total // PASS_SHINGLES + 1
+    if not 0 < min_similarity <= 1:
+        raise ValueError("min_similarity must be above 0 and at most 1")
+    items = benchmark.select("item_id", _shingles(F.col("text")).alias("shingles")).filter(F.size("shingles") > 0).distinct()
+    items = items.withColumn("item", F.xxhash64("item_id", "shingles")).withColumn("n", F.size("shingles"))
+    items = cut_lineage(items.withColumn("item_bits", _simhash(F.col("shingles"))))
+    rare = cut_lineage(_rare_shingles(items, min_similarity))
+    passes = items.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0] // PASS_SHINGLES + 1
     found = None
-    for part in range(passes):
-        own = items.filter(F.pmod(F.xxhash64("item_id", "shingles"), F.lit(passes)) == part)
-        wanted = [r[0] for r in own.select(F.explode("shingles")).distinct().collect()] or [0]
-        leaks = _matches(_windows(docs, own, wanted, longest), own, min_similarity, max_bits)
+    for number in range(passes):
+        own = F.pmod("item", F.lit(passes)) == number
+        leaks = _matches(_windows(_passages(docs, rare.where(own)), items.where(own)), min_similarity, max_bits)
         found = leaks if found is None else found.union(leaks)
     best = F.max(F.struct("similarity", -F.col("start"), "n")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select(
@@ -106,23 +119,12 @@ def benchmark_leaks(
     )
 
 
-def _matches(windows: DataFrame, items: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
-    masks = _block_masks(max_bits)
-
-    def blocks(rows: DataFrame, hashes: str, bits: str) -> DataFrame:
-        marked = rows.withColumn(bits, _simhash(F.col(hashes)))
-        return marked.select("*", F.posexplode(F.transform(masks, lambda m: F.col(bits).bitwiseAND(m))).alias("no", "block"))
-
-    differing = F.col("bits").bitwiseXOR(F.col("item_bits"))
-    first_shared = F.array_position(F.transform(masks, lambda m: differing.bitwiseAND(m) == 0), F.lit(True)) - 1
-    return (
-        blocks(windows, "found", "bits")
-        .join(blocks(items, "shingles", "item_bits"), ["n", "no", "block"])
-        .filter((F.bit_count(differing) <= max_bits) & (F.col("no") == first_shared))
-        .withColumn("similarity", _similarity(F.col("found"), F.col("shingles")))
-        .filter(F.col("similarity") >= min_similarity)
-        .select("doc_id", "item_id", "similarity", "start", "n")
-    )
+def _matches(windows: DataFrame, min_similarity: float, max_bits: int) -> DataFrame:
+    """Windows whose fingerprint, and then whose shingles, are near enough to their item's."""
+    near = F.bit_count(_simhash(F.col("found")).bitwiseXOR(F.col("item_bits"))) <= max_bits
+    similarity = F.when(near, _similarity(F.col("found"), F.col("shingles")))
+    measured = windows.select("doc_id", "item_id", "start", "n", F.explode(F.array(similarity)).alias("similarity"))
+    return measured.where(F.col("similarity") >= min_similarity)
 
 
 def document_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
