@@ -20,6 +20,7 @@ from clickpulse.operators import (
     distinct,
     keywords,
     people,
+    products,
     records,
     sessions,
     visitors,
@@ -287,6 +288,25 @@ def sku_daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     return counts.sku_daily_activity(app_log(spark, base_dir))
 
 
+SIMILAR_SKUS_SQL = f"""
+WITH v AS (
+  SELECT DISTINCT common.mid AS mid, page.item AS sku FROM {_V}
+  WHERE {_PAGE} AND page.page_id = 'good_detail' AND page.item_type = 'sku_id' AND page.item IS NOT NULL
+), n AS (SELECT sku, count(*) AS n FROM v GROUP BY sku HAVING count(*) >= 3),
+p AS (
+  SELECT a.sku AS sku_a, b.sku AS sku_b, count(*) AS shared
+  FROM v a JOIN v b ON a.mid = b.mid AND a.sku < b.sku GROUP BY ALL
+)
+SELECT sku_a, sku_b, shared, shared / (a.n + b.n - shared) AS similarity
+FROM p JOIN n a ON a.sku = sku_a JOIN n b ON b.sku = sku_b WHERE 2 * shared >= a.n + b.n - shared
+"""
+
+
+def similar_skus(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products of which at least half of all viewing devices viewed both."""
+    return products.similar_skus(app_log(spark, base_dir))
+
+
 # --- distinct counts -------------------------------------------------------------
 
 DISTINCT_AREAS_SQL = f"SELECT common.mid AS mid, count(DISTINCT common.ar) AS ar_difcount FROM {_V} GROUP BY 1"

@@ -47,6 +47,7 @@ EXACT = [
     "trailing_unique_devices",
     "return_time_curve",
     "concurrent_sessions",
+    "similar_skus",
 ]
 
 # Queries whose rows must equal another query's SQL result.
