@@ -21,15 +21,16 @@ from clickpulse.session import cut_lineage
 FUNNEL_PAGES = ("good_detail", "cart", "trade", "payment")
 
 
-def linked_pages(log: DataFrame) -> DataFrame:
+def linked_pages(log: DataFrame, fields: Sequence[str] = ()) -> DataFrame:
     """Page records ``(seq, ts, mid, page_id, during_time, up)``; ``up`` is the page that each follows.
 
-    If several pages qualify, the one with the least ``seq`` is followed. A
+    Further ``fields`` of the page may be added. If several pages qualify, the one with the least ``seq`` is followed. A
     page without a time spent is followed by none.
     """
     pages = one_per_seq(
         log.where(is_page_record() & F.col("ts").isNotNull() & F.col("common.mid").isNotNull()).select(
-            "seq", "ts", "common", "page.page_id", "page.last_page_id", "page.during_time"
+            "seq", "ts", "common", "page.page_id", "page.last_page_id", "page.during_time",
+            *[f"page.{f}" for f in fields],
         )
     )
     ended = pages.where((F.col("during_time") > 0) & (F.col("page_id") != ""))
@@ -37,7 +38,7 @@ def linked_pages(log: DataFrame) -> DataFrame:
         "common", F.try_add("ts", "during_time").alias("ts"), F.col("page_id").alias("last_page_id")
     ).agg(F.min("seq").alias("up"))
     linked = pages.join(ended, ["common", "ts", "last_page_id"], "left")
-    return linked.select("seq", "ts", F.col("common.mid").alias("mid"), "page_id", "during_time", "up")
+    return linked.select("seq", "ts", F.col("common.mid").alias("mid"), "page_id", "during_time", "up", *fields)
 
 
 def _steps_after(page: Column, steps: Sequence[str]) -> Column:

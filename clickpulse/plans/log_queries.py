@@ -19,6 +19,7 @@ from clickpulse.operators import (
     counts,
     distinct,
     keywords,
+    paths,
     people,
     products,
     records,
@@ -167,6 +168,50 @@ def session_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.session_funnel(app_log(spark, base_dir))
 
 
+FREQUENT_PAGE_PATHS_SQL = f"""{_SESSION_PAGES},
+s AS (
+  SELECT first_seq, coalesce(list(page_id ORDER BY ts, seq) FILTER (page_id IS NOT NULL), []) AS pages
+  FROM walk JOIN p USING (seq) GROUP BY first_seq
+), grown AS (
+  SELECT first_seq, pages, 0 AS pos, CAST([] AS VARCHAR[]) AS path FROM s
+  UNION
+  SELECT first_seq, pages, n, list_append(path, pages[n])
+  FROM (SELECT *, unnest(range(pos + 1, len(pages) + 1)) AS n FROM grown)
+)
+SELECT array_to_string(path, ' > ') AS path, CAST(len(path) AS INT) AS pages, count(DISTINCT first_seq) AS sessions
+FROM grown WHERE len(path) > 1 GROUP BY grown.path HAVING count(DISTINCT first_seq) >= 0.01 * (SELECT count(*) FROM s)
+"""
+
+
+def frequent_page_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Page sequences that at least one in a hundred sessions contains."""
+    return paths.frequent_page_paths(app_log(spark, base_dir))
+
+
+IMPRESSION_REPORT_JOB_SQL = f"""
+WITH p AS (
+  SELECT DISTINCT ON (seq) * FROM app_log WHERE {_PAGE} AND ts IS NOT NULL AND common.mid IS NOT NULL
+), opened AS (
+  SELECT p.page.item_type AS item_type, p.page.item AS item, min(q.seq) AS seq
+  FROM p JOIN p q ON q.common IS NOT DISTINCT FROM p.common AND q.page.during_time > 0
+    AND q.ts + q.page.during_time = p.ts AND q.page.page_id = p.page.last_page_id AND q.page.page_id <> ''
+  GROUP BY p.seq, 1, 2
+), d AS (SELECT seq, {_DAY} AS day, page.page_id AS page_id, unnest(displays) AS shown FROM p)
+SELECT day, page_id, shown.display_type AS display_type, CAST(shown."order" AS INT) AS place, count(*) AS impressions,
+       count(o.seq) AS clicks
+FROM d LEFT JOIN (SELECT DISTINCT * FROM opened) o
+  ON o.seq = d.seq AND o.item_type = shown.item_type AND o.item = shown.item
+WHERE shown IS NOT NULL GROUP BY 1, 2, 3, 4
+"""
+
+
+def impression_report_job(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the impressions and clicks of each day, page, display type and place as a table."""
+    path = _out(spark, "impression_report", out_dir)
+    write_table(paths.impression_report(app_log(spark, base_dir)), path)
+    return spark.read.parquet(path)
+
+
 PERSON_DEVICES_SQL = f"""
 WITH RECURSIVE d AS (SELECT DISTINCT common.mid AS mid, common.uid AS uid FROM {_V}),
 links AS (SELECT DISTINCT a.mid, b.mid AS other FROM d a JOIN d b ON a.uid = b.uid AND a.uid <> ''),

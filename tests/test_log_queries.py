@@ -48,6 +48,8 @@ EXACT = [
     "return_time_curve",
     "concurrent_sessions",
     "similar_skus",
+    "frequent_page_paths",
+    "impression_report_job",
 ]
 
 # Queries whose rows must equal another query's SQL result.
