@@ -73,14 +73,14 @@ _GNU_HEADER = (
 #: Wordings by which texts state their license, with its short name. Words in braces have to stand as they are.
 NOTICES = [
     *(
-        (short, f"{lead} {{{name}}}")
-        for (short, name), lead in product(
-            NAMES,
-            ("Licensed under", "Licensed under the", "Released under the", "This work is licensed under the",
-             "This work is licensed under a", "under the terms of the", "SPDX License Identifier"),
+        (short, f"{{{verb} under}}{the} {{{name}}}")
+        for (short, name), verb, the in product(
+            NAMES, ("This work is licensed", "licensed", "released", "available", "distributed"), ("", " the", " a")
         )
     ),
-    ("MIT", "SPDX-License-Identifier: {MIT}"),
+    *((short, f"{{under the terms of}} the {{{name}}}") for short, name in NAMES),
+    *((short, f"{{{lead} {name}}}") for (short, name), lead in product([*NAMES, ("MIT", "MIT")], ("License:", "SPDX-License-Identifier:"))),
+    *(("MIT", f"{{{verb} under {the}MIT}}") for verb, the in product(("licensed", "released", "available", "distributed"), ("", "the "))),
     ("MIT", "is {MIT licensed}"),
     ("MIT", "{Permission is hereby granted}, free of charge, to any {person obtaining} a copy of this software and"
             " associated documentation files, to deal in the software without restriction."),
@@ -110,6 +110,8 @@ NOTICES = [
     ("public-domain", "This work is in the {public domain}."),
     ("all-rights-reserved", "{All rights} {reserved}."),
 ]
+#: Words that turn a notice into its opposite where it does not have them itself.
+DENIALS = {"not", "no", "never", "isn", "nor"}
 #: More than any number of words in a text; a difference weighs as much where places are compared.
 FAR = 1 << 40
 
@@ -177,6 +179,9 @@ class NoticeRanking:
         for notice in (Notice.of(*n) for n in notices):
             for offset, words in notice.anchors():
                 self.anchors[words[0]].append((words, offset, notice))
+        self.names = defaultdict(list)
+        for name in (Notice.of(short, f"{{{name}}}") for short, name in [*NAMES, ("MIT", "MIT")]):
+            self.names[name.words[0]].append(name)
         self.alone = zstandard.ZstdCompressor(level=19)
 
     def saved(self, notice: Notice, block: list[str]) -> tuple[int, float]:
@@ -186,9 +191,22 @@ class NoticeRanking:
         size, after = len(self.alone.compress(raw)), len(zstandard.ZstdCompressor(level=19, dict_data=known).compress(raw))
         return size - after, 1 - after / size
 
-    def in_words(self, words: list[str]) -> list[tuple[int, str, float, int]]:
-        """``(place, license, saved share, differences)`` of all notices; of overlapping ones, that which saves most bytes."""
-        found = set()
+    def named_at(self, words: list[str], at: int) -> Notice | None:
+        """The longest name of a license that stands at a place."""
+        names = [n for n in self.names.get(words[at], ()) if words[at : at + len(n.words)] == n.words] if at < len(words) else []
+        return max(names, key=lambda n: len(n.words), default=None)
+
+    def _named(self, name: Notice, at: int) -> tuple[int, int, int, int, str, float]:
+        size, share = self.saved(name, name.words)
+        return -size, 0, at, at + len(name.words), name.license, share
+
+    def in_words(self, words: list[str], headings: list[tuple[int, int]] = ()) -> list[tuple[int, str, float, int]]:
+        """``(place, license, saved share, differences)`` of all notices; of overlapping ones, that which saves most bytes.
+
+        A license's name alone counts as a notice if it fills one of the ``headings``,
+        given by start and end, or is joined to a notice by "or" or "and".
+        """
+        found = {self._named(n, at) for at, end in headings if (n := self.named_at(words, at)) and at + len(n.words) == end > at + 1}
         for at, word in enumerate(words):
             for anchor, offset, notice in self.anchors.get(word, ()):
                 if words[at : at + len(anchor)] != anchor:
@@ -196,9 +214,15 @@ class NoticeRanking:
                 first = max(0, at - offset - notice.allowed)
                 block = words[first : at - offset + len(notice.words) + notice.allowed]
                 differing, start, end = placed(notice.words, block, notice.phrase)
-                if differing <= notice.allowed:
+                if differing <= notice.allowed and not DENIALS.intersection(block[start:end]).difference(notice.words):
                     size, share = self.saved(notice, block[start:end])
                     found.add((-size, differing, first + start, first + end, notice.license, share))
+        ends = {end for _, _, _, end, _, _ in found}
+        while ends:
+            joined = [end + 1 + (words[end + 1 : end + 2] == ["the"]) for end in ends if words[end : end + 1] in (["or"], ["and"])]
+            others = {self._named(n, at) for at in joined if (n := self.named_at(words, at))} - found
+            found |= others
+            ends = {end for _, _, _, end, _, _ in others}
         kept = []
         for _, differing, start, end, name, share in sorted(found):
             near = bisect_right(kept, (start,))
@@ -208,11 +232,9 @@ class NoticeRanking:
 
     def in_text(self, text: str | None) -> list[tuple[int, str, float, int, str]]:
         """``(line number, license, saved share, differences, line)`` of each notice, by the line where it begins."""
-        found = self.in_words(_plain(text or ""))
-        if not found:
-            return []
-        lines = text.split("\n")
+        lines = (text or "").split("\n")
         ends = list(accumulate(len(_plain(line)) for line in lines))
+        found = self.in_words(_plain(text or ""), list(zip([0, *ends], ends, strict=False)))
         return [(line := bisect_right(ends, at), *rest, lines[line]) for at, *rest in found]
 
 
@@ -221,7 +243,7 @@ def find_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES) ->
 
     Letter case, punctuation, white space and line breaks within a notice don't
     count. Lines are numbered from 0; one with several notices is returned for
-    each. Null and empty texts state none; each of several repeated rows is
+    each. A name alone counts where it fills a line. Null and empty texts state none; each of several repeated rows is
     reported; further columns are ignored.
     """
 

@@ -127,6 +127,13 @@ def test_license_wordings_in_use(spark):
         ("BSD-3-Clause", f"{conditions}3. Neither the name of Foo nor the names of its\ncontributors may be used to endorse or"
                          f" promote products derived from\nthis software without specific prior written permission.\n\n{disclaimer}"),
         ("CC-BY-SA-3.0", "Text is available under the Creative Commons Attribution-ShareAlike 3.0 Unported License"),
+        ("MIT", "License: MIT"),
+        ("MIT", '{"name": "foo", "license": "MIT"}'),
+        ("MIT", "# MIT License\n\nCopyright (c) Foo"),
+        ("Apache-2.0", "Published by Foo. Released under the\nApache License 2.0\n"),
+        (None, "This work is not in the public domain."),
+        (None, "He came out under GPL 3 last year."),
+        (None, "The MIT License is short, and many like it."),
         (None, "No rights reserved."),
         (None, "The band released under the bridge a song about the MIT and its many rights."),
     ]
@@ -135,6 +142,12 @@ def test_license_wordings_in_use(spark):
     assert found == [(i, name) for i, (name, _) in enumerate(wordings) if name]
 
 
+def test_all_licenses_of_a_choice_are_found(spark):
+    texts = ["Dual licensed under MIT or Apache-2.0.", "Licensed under the MIT License, the author says, or not.", "MIT License", "MIT License"]
+    found = find_licenses(spark.createDataFrame([(min(i, 2), t, None, None, None) for i, t in enumerate(texts)], DOCS)).collect()
+    assert sorted((r.doc_id, r.license) for r in found) == [(0, "Apache-2.0"), (0, "MIT"), (1, "MIT"), (2, "MIT"), (2, "MIT")]
+
+
 def test_minimum_cut_equals_cheapest_labelling():
     rng = random.Random(3)
     for _ in range(60):
