@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickpulse.functions.columns import is_page_record, is_valid_record
+from clickpulse.session import cut_lineage
 
 #: Keeps rounding from raising a bound that a similarity meets exactly.
 ROUNDING = 1e-6
@@ -47,10 +48,10 @@ def similar_skus(log: DataFrame, min_devices: int = 3, min_similarity: float = 0
     """
     if not 0 < min_similarity <= 1:
         raise ValueError("min_similarity must be above 0 and at most 1")
-    viewers = product_viewers(log)
+    viewers = cut_lineage(product_viewers(log))
     sizes = viewers.groupBy("sku").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= min_devices)
     viewers = viewers.join(sizes, "sku")
-    rare = rarest_viewers(viewers, min_similarity)
+    rare = cut_lineage(rarest_viewers(viewers, min_similarity))
     a, b = (rare.select("mid", F.col("sku").alias(f"sku_{x}"), F.col("n").alias(f"n_{x}")) for x in "ab")
     near_size = F.least("n_a", "n_b") >= min_similarity * F.greatest("n_a", "n_b") - ROUNDING
     pairs = a.join(b, "mid").where((F.col("sku_a") < F.col("sku_b")) & near_size).drop("mid").distinct()
