@@ -219,8 +219,9 @@ def _listed(spans: Column) -> Column:
 def document_personal_data(spark: SparkSession, base_dir: str) -> DataFrame:
     """How many values of each kind every document holds, a digest of their places, and all spans."""
     found = personal_data(read_table(spark, base_dir, "documents"))
+    kinds = F.transform("spans", lambda s: s["kind"])
     counts = [
-        F.size(F.filter("spans", lambda s, i=i: s["kind"] == i)).cast("long").alias(f"n_{kind}") for i, kind in enumerate(PATTERNS)
+        (F.size(kinds) - F.size(F.array_remove(kinds, KINDS.index(kind)))).cast("long").alias(f"n_{kind}") for kind in PATTERNS
     ]
     values = F.filter("spans", lambda s: s["kind"] != KINDS.index(WORD))
     return found.select("doc_id", *counts, F.sha2(_listed(values), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))

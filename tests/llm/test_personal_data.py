@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 import re
 
-from clickpulse.llm.personal_data import KINDS, personal_data, without_personal_data
+from clickpulse.llm.personal_data import KINDS, document_personal_data, personal_data, without_personal_data
 
 SCHEMA = "doc_id long, text string, spans string, row string"
 PATTERNS = {
@@ -94,3 +94,12 @@ def test_stays_in_the_jvm_and_takes_empty_tables(spark):
     found = personal_data(docs)
     assert found.count() == 0 and without_personal_data(docs).count() == 0
     assert "Python" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_counts_of_each_kind(spark, tmp_path):
+    texts = ["a@b.de and c@d.de, call +1 212 555 0100", "4539148803436467 from 1.2.3.4, 1.2.3.5 or 1.2.3.6", None]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    found = document_personal_data(spark, str(tmp_path)).orderBy("doc_id")
+    counts = [tuple(r) for r in found.select("n_email", "n_ip", "n_card", "n_phone").collect()]
+    assert counts == [(2, 0, 0, 1), (0, 3, 1, 0), (0, 0, 0, 0)]
