@@ -7,6 +7,7 @@ from itertools import combinations
 
 import pytest
 
+from clickpulse.operators import products
 from clickpulse.operators.products import similar_skus
 
 
@@ -37,6 +38,23 @@ def test_no_pair_is_missed(spark, min_similarity):
     assert {(r.sku_a, r.sku_b): (r.shared, r.similarity) for r in got} == expected and len(got) == len(expected) > 0
 
 
+def test_popular_products_are_compared_by_shared_devices_only(spark):
+    pairs = [(f"p{i}", f"d{i}-{j}") for i in range(40) for j in range(50)] + [(f"p{i}", "busy") for i in range(40)]
+    pairs += [("p0 copy", mid) for sku, mid in pairs if sku == "p0"]
+    found = similar_skus(views(spark, pairs))
+    assert [tuple(r) for r in found.collect()] == [("p0", "p0 copy", 51, 1.0)]
+    # One join pairs the products; none brings the viewers of both to each pair.
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
+def test_products_of_a_busy_device_are_dealt_to_parts(spark, monkeypatch):
+    monkeypatch.setattr(products, "TOGETHER", 3)
+    log = views(spark, [(f"p{i:02}", mid) for i in range(20) for mid in ("a", "b", "c")])
+    assert {(r.sku_a, r.sku_b, r.shared) for r in similar_skus(log).collect()} == {
+        (f"p{i:02}", f"p{j:02}", 3) for i in range(20) for j in range(i + 1, 20)
+    }
+
+
 def test_similarity_must_be_positive(spark):
     with pytest.raises(ValueError):
         similar_skus(views(spark, [("a", "d")]), min_similarity=0)
