@@ -18,6 +18,10 @@ from clickpulse.functions.columns import (
     utc_day,
 )
 from clickpulse.schemas import COMMON_FIELDS, COMMON_TABLE_COLUMNS, LOG_COLUMNS
+from clickpulse.session import cut_lineage
+
+#: Most repeated record numbers that are sent to every executor.
+MAX_REPEATED = 4_000_000
 
 
 def one_per_seq(df: DataFrame) -> DataFrame:
@@ -32,6 +36,24 @@ def one_per_seq(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def whole_records_once(log: DataFrame) -> DataFrame:
+    """``log`` with one row per ``seq``, for rows that are kept whole.
+
+    A whole record is many times larger than its ``seq``, so only the latter is
+    grouped first. Records whose ``seq`` occurs once pass as they are read; just
+    the others, and those without a ``seq``, are moved and compared as a whole.
+    Above ``MAX_REPEATED`` repeated numbers, all records are.
+    """
+    seqs = log.where(F.col("seq").isNotNull()).groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+    repeated = cut_lineage(seqs.where(F.col("copies") > 1).select("seq"))
+    if repeated.count() > MAX_REPEATED:
+        return one_per_seq(log)
+    known = F.broadcast(repeated)
+    single = log.where(F.col("seq").isNotNull()).join(known, "seq", "left_anti")
+    copied = log.join(known, "seq", "left_semi").unionByName(log.where(F.col("seq").isNull()))
+    return single.unionByName(one_per_seq(copied))
+
+
 def valid_records(log: DataFrame, *columns: str | F.Column) -> DataFrame:
     """Valid records, one per ``seq``, projected to ``seq`` plus ``columns``.
 
@@ -47,7 +69,7 @@ def valid_records(log: DataFrame, *columns: str | F.Column) -> DataFrame:
 
 def dedup_log(log: DataFrame) -> DataFrame:
     """The log with one row per distinct ``seq``, invalid records included."""
-    return one_per_seq(log).select(*LOG_COLUMNS)
+    return whole_records_once(log).select(*LOG_COLUMNS)
 
 
 def page_events(log: DataFrame) -> DataFrame:
