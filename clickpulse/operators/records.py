@@ -74,7 +74,7 @@ def dedup_log(log: DataFrame) -> DataFrame:
 
 def page_events(log: DataFrame) -> DataFrame:
     """Page records (no launch block, a page block), whole, one per ``seq``."""
-    return one_per_seq(log.where(is_page_record())).select(*LOG_COLUMNS)
+    return whole_records_once(log.where(is_page_record())).select(*LOG_COLUMNS)
 
 
 def entry_pages(log: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ def entry_pages(log: DataFrame) -> DataFrame:
 
     A previous page of one or more spaces is not empty.
     """
-    return one_per_seq(log.where(is_entry_page())).select(*LOG_COLUMNS)
+    return whole_records_once(log.where(is_entry_page())).select(*LOG_COLUMNS)
 
 
 def flatten_common(records: DataFrame) -> DataFrame:

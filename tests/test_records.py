@@ -18,14 +18,14 @@ def made_log(spark):
 
 
 @pytest.mark.parametrize("limit", [records.MAX_REPEATED, 1])
-@pytest.mark.parametrize("step", [records.dedup_log])
+@pytest.mark.parametrize("step", [records.dedup_log, records.page_events, records.entry_pages])
 def test_one_record_per_number(spark, monkeypatch, step, limit):
     monkeypatch.setattr(records, "MAX_REPEATED", limit)
     log = made_log(spark)
     assert spark_rows(step(log)) == spark_rows(log.distinct())
 
 
-@pytest.mark.parametrize("step", [records.dedup_log])
+@pytest.mark.parametrize("step", [records.dedup_log, records.page_events])
 def test_only_repeated_records_are_moved(spark, step, mid_dir):
     log = spark.read.parquet(f"{mid_dir}/app_log.parquet")
     plan = step(log)._jdf.queryExecution().optimizedPlan()
