@@ -1,9 +1,9 @@
-"""Personal data in texts: values found by their form, and words near them that give them away.
+"""Personal data in texts: values found by their form, and words of the same texts that give them away.
 
 E-mail and IP addresses, card and phone numbers are found by patterns. A word
-that stands near such a value may reveal it as well, as a name beside its
-owner's address does. How much it reveals is estimated from the whole corpus: a
-word that occurs ``total`` times, ``near`` of them beside the value, leaves
+anywhere in a text with such a value may reveal it as well, as its owner's name
+does. How much it reveals is estimated from the whole corpus: a word that occurs
+``total`` times, ``near`` of them in texts with the value, leaves
 ``log2(total / near)`` bits of the value's information hidden. Words that leave
 next to nothing are personal data too.
 """
@@ -31,7 +31,7 @@ PATTERNS = {
 #: The kind of words that give a value away.
 WORD = "word"
 KINDS = [*PATTERNS, WORD]
-#: Code points on each side of a value in which words are judged.
+#: Code points on each side of a value that make up its surroundings, by which copied passages are known.
 REACH = 80
 #: Parts that a word and value found together all over the corpus are split into.
 SALTS = 16
@@ -41,10 +41,7 @@ _SPACE = r"\x20\x09-\x0D"
 _PLAIN_WORD = rf"(?<![^{_SPACE}])[^{_SPACE}@0-9]++(?![^{_SPACE}])"
 _LEADING_SIGNS = r"^[^\p{L}\p{M}]+"
 _OUTER_SIGNS = _LEADING_SIGNS + r"|(?<![^\p{L}\p{M}])[^\p{L}\p{M}]++$"
-_VALUES = (
-    "array<struct<start: int, kind: int, end: int, value: string, context: bigint, "
-    "beside: array<struct<word: string, start: int, end: int>>>>"
-)
+_VALUES = "array<struct<start: int, kind: int, end: int, value: string, context: bigint>>"
 _BYTE = "0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
@@ -96,57 +93,67 @@ def _placed(text: Column, pattern: str, use: Callable[[Column, Column, Column, C
     return held(F.struct(F.split(text, pattern, -1).alias("gaps"), matches.alias("matches")), joined)
 
 
-def _words(side: Column, start: Column, is_whole: Callable[[Column, Column], Column]) -> Column:
-    """The words of a text beside a value that ``is_whole(start, end)`` accepts, lower-cased and without outer signs."""
-    found = _placed(side, _PLAIN_WORD, lambda m, at, *_: F.struct(m.alias("m"), at.alias("at")))
-    whole = F.filter(found, lambda w: is_whole(w["at"], w["at"] + F.length(w["m"])))
+def _words(text: Column) -> Column:
+    """The words of a text with their places, lower-cased and without outer signs."""
 
-    def trimmed(w: Column) -> Column:
-        core = F.regexp_replace(w["m"], _OUTER_SIGNS, "")
-        at = start + w["at"] + F.length(w["m"]) - F.length(F.regexp_replace(w["m"], _LEADING_SIGNS, ""))
-        return F.struct(F.lower(core).alias("word"), at.alias("start"), (at + F.length(core)).alias("end"))
+    def trimmed(m: Column, at: Column, *_: Column) -> Column:
+        core = F.regexp_replace(m, _OUTER_SIGNS, "")
+        start = at + F.length(m) - F.length(F.regexp_replace(m, _LEADING_SIGNS, ""))
+        return F.struct(F.lower(core).alias("word"), start.alias("start"), (start + F.length(core)).alias("end"))
 
-    return F.filter(F.transform(whole, trimmed), lambda w: w["word"] != "")
+    return F.filter(_placed(text, _PLAIN_WORD, trimmed), lambda w: w["word"] != "")
 
 
 def _values_of(kind: str, text: Column) -> Column:
-    """The valid values of one kind in a text, with the words within reach on both sides.
+    """The valid values of one kind in a text, each with a hash of its surroundings."""
 
-    Words that touch the value or that the reach cuts through are left out.
-    """
-
-    def beside(v: Column) -> Column:
-        left, right, end = v["before"], v["after"], v["start"] + F.length(v["match"])
-        words = F.concat(
-            _words(left, v["start"] - F.length(left), lambda a, b: ((a > 0) | (F.length(left) <= REACH)) & (b < F.length(left))),
-            _words(right, end, lambda a, b: (a > 0) & ((b <= REACH) | (F.length(right) <= REACH))),
-        )
+    def described(v: Column) -> Column:
         value = _digits(v["match"]) if kind in ("card", "phone") else F.lower(v["match"])
-        return F.struct(v["start"], F.lit(KINDS.index(kind)), end, value, F.xxhash64(left, right), words)
+        end = v["start"] + F.length(v["match"])
+        return F.struct(v["start"], F.lit(KINDS.index(kind)), end, value, F.xxhash64(v["before"], v["after"]))
 
-    # One code point more on each side shows whether a text goes on beyond the reach.
     matches = _placed(text, PATTERNS[kind], lambda m, start, before, after: F.struct(
         m.alias("match"),
         start.alias("start"),
-        F.right(before, F.lit(REACH + 1)).alias("before"),
-        F.substring(after, 1, REACH + 1).alias("after"),
+        F.right(before, F.lit(REACH)).alias("before"),
+        F.substring(after, 1, REACH).alias("after"),
     ))
-    found = F.transform(F.filter(matches, lambda v: _is_valid(kind, v["match"])), beside).cast(_VALUES)
+    found = F.transform(F.filter(matches, lambda v: _is_valid(kind, v["match"])), described).cast(_VALUES)
     possible = {"email": "@", "ip": r"[0-9]\.[0-9]", "card": "[0-9][ -]?[0-9]", "phone": r"\+[0-9]"}
     return F.when(text.rlike(possible[kind]), found).otherwise(F.array().cast(_VALUES))
 
 
-def _revealing(beside: DataFrame, docs: DataFrame, hidden_bits: float, contexts: int) -> DataFrame:
-    """``(kind, value, word)`` for words that hide at most ``hidden_bits`` of what a value near them says."""
-    pair = ["kind", "value", "word"]
-    near = beside.groupBy(*pair, "context").agg(F.count("*").alias("near"))
-    near = near.groupBy(*pair).agg(F.sum("near").alias("near"), F.count("*").alias("contexts"))
-    near = near.filter(F.col("contexts") >= contexts)
-    raw = docs.select(F.explode(F.split("text", f"[{_SPACE}]+")).alias("raw")).groupBy("raw").count()
-    plain = raw.filter((F.length("raw") <= REACH) & F.col("raw").rlike(f"^{_PLAIN_WORD}$"))
+def _word_counts(texts: DataFrame, *keys: str) -> DataFrame:
+    """``(*keys, word, n)``: how often each word occurs for each combination of ``keys``."""
+    raw = texts.select(*keys, F.explode(F.split("text", f"[{_SPACE}]+")).alias("raw")).groupBy(*keys, "raw").count()
     word = F.lower(F.regexp_replace("raw", _OUTER_SIGNS, "")).alias("word")
-    total = plain.groupBy(word).agg(F.sum("count").alias("total"))
-    return near.join(total, "word").filter(F.log2(F.col("total") / F.col("near")) <= hidden_bits).select(*pair)
+    plain = raw.where(F.col("raw").rlike(f"^{_PLAIN_WORD}$")).select(*keys, word, "count").where("word <> ''")
+    return plain.groupBy(*keys, "word").agg(F.sum("count").alias("n"))
+
+
+def _revealing_words(found: DataFrame, docs: DataFrame, hidden_bits: float, contexts: int) -> DataFrame:
+    """``(row, words)``: the words of a text that hide at most ``hidden_bits`` of what one of its values says."""
+    pair = ["kind", "value", "word"]
+
+    def hides_little(near: str) -> Column:
+        return F.log2(F.col("total") / F.col(near)) <= hidden_bits
+
+    held_values = found.select("row", F.inline("values")).groupBy("row", "kind", "value").agg(F.min("context").alias("context"))
+    # Only values and words found in enough surroundings can pass, and only words that hardly occur in texts without values.
+    known = held_values.groupBy("kind", "value", "context").agg(F.lit(1)).groupBy("kind", "value").agg(F.count("*").alias("contexts"))
+    known = held_values.join(known.where(F.col("contexts") >= contexts).drop("contexts"), ["kind", "value"])
+    words = _word_counts(found.join(known, "row", "left_semi"), "row")
+    possible = words.groupBy("word").agg(F.sum("n").alias("held"), F.count("*").alias("texts")).where(F.col("texts") >= contexts)
+    total = _word_counts(docs).withColumnRenamed("n", "total")
+    possible = possible.join(total, "word").where(hides_little("held")).select("word", "total")
+    pairs = written_once(docs.sparkSession, words.join(possible, "word").join(known, "row"), "personal-data-words")
+
+    near = pairs.groupBy(*pair, "total", "context").agg(F.sum("n").alias("near"))
+    near = near.groupBy(*pair, "total").agg(F.sum("near").alias("near"), F.count("*").alias("contexts"))
+    revealing = near.where((F.col("contexts") >= contexts) & hides_little("near")).select(*pair)
+    salted = revealing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    kept = pairs.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int")).join(salted, [*pair, "salt"], "left_semi")
+    return kept.groupBy("row").agg(F.collect_set("word").alias("words"))
 
 
 def personal_data(docs: DataFrame, hidden_bits: float = 1.0, contexts: int = 3) -> DataFrame:
@@ -154,32 +161,30 @@ def personal_data(docs: DataFrame, hidden_bits: float = 1.0, contexts: int = 3)
 
     ``kind`` is a place in ``KINDS``. E-mail addresses, IP addresses with parts up
     to 255, card numbers with a right check digit and phone numbers of 10 to 15
-    digits are found by their form; spans of different kinds may overlap. Near
-    them stand spans of kind ``word``: words that leave at most ``hidden_bits`` of
-    the value's information hidden, over all texts, and that stand near it in at
-    least ``contexts`` different surroundings, so that mere copies prove nothing.
+    digits are found by their form; spans of different kinds may overlap. Spans of
+    kind ``word`` are words, anywhere in a text, that leave at most ``hidden_bits``
+    of the information of one of its values hidden, over all texts, and that share
+    texts with it in at least ``contexts`` different surroundings of the value, so
+    that mere copies prove nothing.
 
     Null and empty texts hold nothing; repeated rows are all returned; an empty
     table gives an empty result; other columns are ignored.
     """
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     values = F.concat(*[_values_of(kind, F.col("text")) for kind in PATTERNS])
-    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), values.alias("values"))
+    found = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.xxhash64("text").alias("text_hash"), values.alias("values"), "text")
+    found = found.withColumn("text", F.when(F.size("values") > 0, F.col("text")))
     found = written_once(docs.sparkSession, found, "personal-data")
-    beside = found.select("row", F.explode("values").alias("v")).select("row", "v.kind", "v.value", "v.context", F.inline("v.beside"))
-    # A word between two places of one value counts once.
-    beside = beside.groupBy("row", "kind", "value", "word", "start", "end").agg(F.min("context").alias("context"))
-    revealing = _revealing(beside, docs, hidden_bits, contexts)
-    salted = revealing.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    words = (
-        beside.withColumn("salt", F.pmod("row", F.lit(SALTS)).cast("int"))
-        .join(salted, ["kind", "value", "word", "salt"], "left_semi")
-        .groupBy("row")
-        .agg(F.collect_set(F.struct("start", F.lit(KINDS.index(WORD)).alias("kind"), "end")).alias("words"))
-    )
-    spans = F.transform("values", lambda v: F.struct(v["start"].alias("start"), v["kind"].alias("kind"), v["end"].alias("end")))
-    more = F.coalesce("words", F.array().cast("array<struct<start: int, kind: int, end: int>>"))
-    return found.join(words, "row", "left").select("doc_id", "text_hash", F.array_sort(F.concat(spans, more)).alias("spans"))
+    words = _revealing_words(found, docs, hidden_bits, contexts)
+
+    def span(place: Column, kind: Column) -> Column:
+        return F.struct(place["start"].alias("start"), kind.alias("kind"), place["end"].alias("end"))
+
+    spans = F.transform("values", lambda v: span(v, v["kind"]))
+    revealing = F.filter(_words(F.col("text")), lambda w: F.array_contains("words", w["word"]))
+    more = F.transform(revealing, lambda w: span(w, F.lit(KINDS.index(WORD))))
+    spans = F.when(F.col("words").isNull(), spans).otherwise(F.concat(spans, more))
+    return found.join(words, "row", "left").select("doc_id", "text_hash", F.array_sort(spans).alias("spans"))
 
 
 def without_personal_data(docs: DataFrame, hidden_bits: float = 1.0, contexts: int = 3) -> DataFrame:

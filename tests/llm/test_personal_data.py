@@ -78,6 +78,15 @@ def test_words_that_give_a_value_away(spark):
     assert personal_data(docs).count() == docs.count()
 
 
+def test_words_far_from_the_value_are_judged_too(spark):
+    rng = random.Random(5)
+    gap = lambda: " ".join(rng.choices(["rain", "sun", "wind", "snow", "and"], k=400))
+    texts = [f"Ossian {gap()} oq@mail.example {gap()} Quill, {gap()}" for _ in range(4)] + [gap() for _ in range(30)]
+    docs = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    for t, found in zip(texts, spans(personal_data(docs).orderBy("doc_id"))):
+        assert [t[start:end] for start, _, end in found] == (["Ossian", "oq@mail.example", "Quill"] if "@" in t else [])
+
+
 def test_replaced_texts(spark):
     docs = made_docs(spark)
     got = without_personal_data(docs)
