@@ -26,8 +26,7 @@ def test_one_record_per_number(spark, monkeypatch, step, limit):
 
 
 @pytest.mark.parametrize("step", [records.dedup_log, records.page_events])
-def test_only_repeated_records_are_moved(spark, step, mid_dir):
-    log = spark.read.parquet(f"{mid_dir}/app_log.parquet")
-    plan = step(log)._jdf.queryExecution().optimizedPlan()
+def test_only_repeated_records_are_moved(spark, step):
+    plan = step(made_log(spark))._jdf.queryExecution().optimizedPlan()
     assert plan.nodeName() == "Union"
     assert "LeftAnti" in plan.children().head().toString() and "Aggregate" not in plan.children().head().toString()
